@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,16 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_document"
 
 
+def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns behind a generator.
+
+    From a plain projection, the optimizer would copy their expressions into every filter and
+    field access that refers to them.
+    """
+    struct = F.struct(*[column.alias(name) for name, column in columns.items()])
+    return frame.select("*", F.inline(F.array(struct)))
+
+
 def csv_fields(line: Column) -> Column:
     """The fields of one CSV line as an array, quotes still on.
 

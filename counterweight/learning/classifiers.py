@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
+from itertools import pairwise
 
 import numpy as np
-from pyspark.ml import PipelineModel, Transformer, classification
+from pyspark.ml import Transformer, classification
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterweight.runtime import map_concurrently
 from counterweight.sources import files
 
-# Only the probability is computed; Spark ML skips an output whose column name is empty.
-OUTPUT_COLUMNS = {"probabilityCol": "_probability", "rawPredictionCol": "", "predictionCol": ""}
+# The one output column of the Spark ML models inside a classifier.
+PROBABILITY = "_probability"
 
 
 class Scorer(ABC):
@@ -53,8 +55,7 @@ class Classifier(Scorer):
         kind, stage_names = kinds[state.pop("kind")], state.pop("stages")
 
         def load_stage(index: int) -> Transformer:
-            model_class = getattr(classification, stage_names[index], PipelineModel)
-            return model_class.load(f"{path}/stage_{index}")
+            return getattr(classification, stage_names[index]).load(f"{path}/stage_{index}")
 
         stages = map_concurrently(spark, load_stage, range(len(stage_names)))
         return kind(stages=tuple(stages), **state)
@@ -128,15 +129,18 @@ class Committee(Scorer):
 
 def with_bin_indicators(rows: DataFrame, cuts: Sequence[Sequence[float]]) -> DataFrame:
     """Replace ``features`` by a 0/1 entry per feature and bin; a bin includes its upper cut."""
-    indicators = []
-    for index, edges in enumerate(cuts):
-        above = ["true", *[f"_values[{index}] > {edge!r}D" for edge in edges], "false"]
-        indicators += [f"double({low} AND NOT {high})" for low, high in zip(above, above[1:])]
-    vector: Column = array_to_vector(F.expr(f"array({', '.join(indicators)})"))
+    bins = ", ".join(
+        f"named_struct('feature', {index}, 'low', double('{low!r}'), 'high', double('{high!r}'))"
+        for index, edges in enumerate(cuts)
+        for low, high in pairwise([-math.inf, *edges, math.inf])
+    )
+    # A loop over a constant array; one expression per bin would outgrow a compiled method.
+    inside = "double(_values[bin.feature] > bin.low AND _values[bin.feature] <= bin.high)"
+    vector = array_to_vector(F.expr(f"transform(array({bins}), bin -> {inside})"))
     unpacked = rows.withColumn("_values", vector_to_array("features"))
     return unpacked.withColumn("features", vector).drop("_values")
 
 
 def _apply(stage: Transformer, rows: DataFrame, output: str) -> DataFrame:
-    probability = vector_to_array(OUTPUT_COLUMNS["probabilityCol"]).alias(output)
+    probability = vector_to_array(PROBABILITY).alias(output)
     return stage.transform(rows).select(*rows.columns, probability)

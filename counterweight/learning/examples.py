@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field, replace
 from threading import Semaphore
@@ -13,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterweight.functions.randomness import DEFAULT_SEED, random_fraction
+from counterweight.learning.classifiers import PROBABILITY
+from counterweight.operators.cleaning import present
 from counterweight.operators.features import Preprocessor
 from counterweight.operators.labels import require_known_labels
 from counterweight.operators.sampling import with_stratified_folds
@@ -25,6 +28,9 @@ SET_ASIDE_SHARE = 0.1
 _MAX_CATEGORIES = 32
 _LARGEST_FLOAT = 3.4e38
 
+# Training takes hundreds of passes; in smaller tasks, starting them costs more than their work.
+_ROWS_WORTH_A_TASK = 80_000
+
 
 @dataclass(frozen=True)
 class FeatureLayout:
@@ -103,19 +109,21 @@ class Examples:
             )
         )
         counted = rows.groupBy("fold", "label_code", "set_aside").count().collect()
-        if not counted:
+        tallies = tuple(Tally(*row) for row in counted)
+        if not tallies:
             raise ValueError("There are no rows to train on")
 
+        n_rows = sum(tally.n_rows for tally in tallies)
+        n_tasks = min(math.ceil(n_rows / _ROWS_WORTH_A_TASK), rows.rdd.getNumPartitions())
         # Every running fit caches its own copy of the rows: overlap only enough to fill the cores.
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        slots = Semaphore(max(2, 8 * cores // rows.rdd.getNumPartitions()))
-        return cls(rows, layout, classes, seed, tuple(Tally(*row) for row in counted), slots)
+        slots = Semaphore(max(2, 3 * rows.sparkSession.sparkContext.defaultParallelism // n_tasks))
+        return cls(rows.coalesce(n_tasks), layout, classes, seed, tallies, slots)
 
     @classmethod
     def of(cls, records: DataFrame, preprocessor: Preprocessor, seed: int) -> Examples:
         """The examples of raw labelled records, keeping their ``fold`` if they have one."""
         spec = preprocessor.spec
-        matrix = preprocessor.labelled_matrix(records, ["fold"] if "fold" in records.columns else [])
+        matrix = preprocessor.labelled_matrix(records, keep=present(records, ["fold"]))
         return cls.build(matrix, spec.key, FeatureLayout.of(preprocessor), spec.classes, seed)
 
     @property
@@ -155,14 +163,16 @@ class Examples:
         return self._subset("set_aside", [set_aside])
 
     def fit(self, estimator: Estimator, weight: Column) -> Transformer:
-        """Fit a Spark ML estimator on the columns ``features``, ``label`` and ``weight``."""
+        """Fit a Spark ML classifier, setting its weight column and seed, for probabilities only."""
         return self._fit(estimator, F.col("label_code"), len(self.classes), weight)
 
     def fit_one_against_rest(self, estimator: Estimator, code: int, weight: Column) -> Transformer:
         """As :meth:`fit`, with label 1 for the class ``code`` and 0 for all others."""
         return self._fit(estimator, F.col("label_code") == code, 2, weight)
 
-    def _fit(self, estimator: Estimator, label: Column, n_labels: int, weight: Column) -> Transformer:
+    def _fit(
+        self, estimator: Estimator, label: Column, n_labels: int, weight: Column
+    ) -> Transformer:
         label_metadata = {"ml_attr": {"type": "nominal", "num_vals": n_labels}}
         training = self.rows.select(
             F.col("features").alias("features", metadata=self.layout.metadata(self.n_rows)),
@@ -170,12 +180,17 @@ class Examples:
             weight.alias("weight"),
             "set_aside",
         )
+        estimator.setWeightCol("weight")
+        if estimator.hasParam("seed"):
+            estimator.setSeed(self.seed)
         with self.fit_slots:
-            return estimator.fit(training)
+            model = estimator.fit(training)
+        # Spark ML skips the outputs whose column name is empty.
+        return model.setProbabilityCol(PROBABILITY).setRawPredictionCol("").setPredictionCol("")
 
     def _subset(self, column: str, values: Collection[Any]) -> Examples:
         tallies = tuple(tally for tally in self.tallies if getattr(tally, column) in values)
-        return replace(self, rows=self.rows.where(F.col(column).isin(list(values))), tallies=tallies)
+        return replace(self, rows=self.rows.where(F.col(column).isin(*values)), tallies=tallies)
 
 
 def prepare_examples(

@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -18,7 +18,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from counterweight.learning.classifiers import (
-    OUTPUT_COLUMNS,
     BinnedClassifier,
     ChainedClassifier,
     Classifier,
@@ -29,7 +28,7 @@ from counterweight.learning.examples import Examples, FeatureLayout
 from counterweight.operators.labels import balanced_weight
 from counterweight.runtime import map_concurrently
 
-_COLUMNS = {"weightCol": "weight", **OUTPUT_COLUMNS}
+_TREES_PER_CHECKPOINT = 20
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -42,13 +41,17 @@ class Learner(ABC):
     def fit(self, examples: Examples) -> Classifier:
         """Train on the examples."""
 
-    def with_trees(self, trees: int) -> Learner:
-        """The same learner with another number of trees, if it is an ensemble of trees."""
-        return replace(self, trees=trees) if hasattr(self, "trees") else self
+    def with_trees(self, trees: int | None) -> Learner:
+        """The same learner with that many trees, if a number is given and it grows several."""
+        return replace(self, trees=trees) if trees is not None and hasattr(self, "trees") else self
 
     def _weight(self, examples: Examples) -> Column:
         return balanced_weight(examples.class_sizes) if self.balanced else F.lit(1.0)
 
+    def _fit_multiclass(self, estimator: Estimator, examples: Examples) -> Classifier:
+        model = examples.fit(estimator, self._weight(examples))
+        return MulticlassClassifier(len(examples.classes), (model,))
+
 
 @dataclass(frozen=True, kw_only=True)
 class DecisionTree(Learner):
@@ -59,19 +62,14 @@ class DecisionTree(Learner):
     min_leaf_rows: int = 20
 
     def fit(self, examples: Examples) -> Classifier:
-        return self._fit_multiclass(DecisionTreeClassifier(**self._tree_params(examples)), examples)
-
-    def _fit_multiclass(self, estimator: Estimator, examples: Examples) -> Classifier:
-        model = examples.fit(estimator, self._weight(examples))
-        return MulticlassClassifier(len(examples.classes), (model,))
+        return self._fit_multiclass(DecisionTreeClassifier(**self._tree_params), examples)
 
-    def _tree_params(self, examples: Examples) -> dict[str, Any]:
+    @property
+    def _tree_params(self) -> dict[str, int]:
         return {
             "maxDepth": self.depth,
             "maxBins": self.bins,
             "minInstancesPerNode": self.min_leaf_rows,
-            "seed": examples.seed,
-            **_COLUMNS,
         }
 
 
@@ -79,17 +77,16 @@ class DecisionTree(Learner):
 class RandomForest(DecisionTree):
     """Bagged trees. All grow in the same passes, so more trees cost work but no more jobs."""
 
-    trees: int = 12
-    depth: int = 8
-    row_share: float = 0.5
-    feature_share: float = 0.5
+    trees: int = 10
+    row_share: float = 1.0
+    feature_share: float = 0.7
 
     def fit(self, examples: Examples) -> Classifier:
         forest = RandomForestClassifier(
             numTrees=self.trees,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
-            **self._tree_params(examples),
+            **self._tree_params,
         )
         return self._fit_multiclass(forest, examples)
 
@@ -114,13 +111,18 @@ class BoostedTrees(DecisionTree):
         sizes, weight = examples.class_sizes, self._weight(examples)
         order = sorted((code for code, size in enumerate(sizes) if size), key=lambda c: -sizes[c])
 
-        def fit_link(link: int):
+        def fit_link(link: int) -> Transformer:
             remaining = examples.of_classes(order[link:])
-            booster = GBTClassifier(maxIter=self.trees, stepSize=self.learning_rate)
-            params = self._tree_params(examples)
+            booster = GBTClassifier(
+                maxIter=self.trees,
+                stepSize=self.learning_rate,
+                validationTol=self.min_improvement,
+                checkpointInterval=_TREES_PER_CHECKPOINT,
+                **self._tree_params,
+            )
             if self.early_stop and remaining.can_validate:
-                params.update(validationIndicatorCol="set_aside", validationTol=self.min_improvement)
-            return remaining.fit_one_against_rest(_configured(booster, params), order[link], weight)
+                booster.setValidationIndicatorCol("set_aside")
+            return remaining.fit_one_against_rest(booster, order[link], weight)
 
         links = map_concurrently(examples.spark, fit_link, range(len(order) - 1))
         return ChainedClassifier(len(sizes), tuple(links), order)
@@ -144,10 +146,8 @@ class Logistic(Learner):
             standardization=False,
             maxIter=self.max_iterations,
             tol=self.tolerance,
-            **_COLUMNS,
         )
-        model = examples.fit(regression, self._weight(examples))
-        return MulticlassClassifier(len(examples.classes), (model,))
+        return self._fit_multiclass(regression, examples)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -180,10 +180,7 @@ class SparkEstimator(Learner):
     estimator: Estimator
 
     def fit(self, examples: Examples) -> Classifier:
-        seeded = {"seed": examples.seed} if self.estimator.hasParam("seed") else {}
-        estimator = _configured(self.estimator, {**_COLUMNS, **seeded})
-        model = examples.fit(estimator, self._weight(examples))
-        return MulticlassClassifier(len(examples.classes), (model,))
+        return self._fit_multiclass(self.estimator.copy(), examples)
 
 
 LEARNER_KINDS: dict[str, type[Learner]] = {
@@ -200,7 +197,3 @@ def build_learner(kind: str, **settings: Any) -> Learner:
     if kind not in LEARNER_KINDS:
         raise ValueError(f"Unknown learner kind {kind!r}; choose from {list(LEARNER_KINDS)}")
     return LEARNER_KINDS[kind](**settings)
-
-
-def _configured(estimator: Estimator, params: dict[str, Any]) -> Estimator:
-    return estimator.copy({estimator.getParam(name): value for name, value in params.items()})

@@ -49,7 +49,7 @@ def category_association(frame: DataFrame, spec: TableSpec) -> DataFrame:
     )
     observed, totals = [F.col(name) for name in names], [F.col(name) for name in total_names]
     expected = [F.try_divide(total(observed).cast("double") * t, total(totals)) for t in totals]
-    terms = [F.when(e > 0, (o - e) * (o - e) / e).otherwise(0.0) for o, e in zip(observed, expected)]
+    terms = [F.when(e > 0, (o - e) ** 2 / e).otherwise(0.0) for o, e in zip(observed, expected)]
     tested = (
         counts.join(F.broadcast(class_totals), "feature")
         .groupBy("feature")
@@ -102,11 +102,13 @@ def correlation_matrix(frame: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def target_correlations(matrix: DataFrame, spec: TableSpec) -> DataFrame:
-    """The label's row of a :func:`correlation_matrix`, from most positive to most negative."""
-    with_label = (F.col("variable_b") == spec.target) & (F.col("variable_a") != spec.target)
+def target_correlations(frame: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each numeric feature's correlation with the coded label, the most positive first."""
+    values = melt(frame.select(spec.label_code(), *spec.numeric), spec.numeric, ["label_code"])
+    correlation = pearson(F.col("value"), F.col("label_code")).alias("target_correlation")
     return (
-        matrix.where(with_label)
-        .select(F.col("variable_a").alias("feature"), F.col("correlation").alias("target_correlation"))
+        values.groupBy("position")
+        .agg(correlation)
+        .select(feature_name(spec.numeric), "target_correlation")
         .orderBy(F.desc("target_correlation"), "feature")
     )

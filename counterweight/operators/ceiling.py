@@ -8,7 +8,7 @@ what label noise costs, and on all records what missing values cost on top.
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -44,8 +44,8 @@ class Rule:
 
     def band(self) -> Column:
         """The band's name, such as '<6', '6-7' or '>=7', and 'NA' for null."""
-        value = F.col(self.banded)
-        named = F.when(value.isNull(), NOT_AVAILABLE).when(value < self.cuts[0], f"<{self.cuts[0]:g}")
+        value, lowest = F.col(self.banded), self.cuts[0]
+        named = F.when(value.isNull(), NOT_AVAILABLE).when(value < lowest, f"<{lowest:g}")
         for low, high in pairwise(self.cuts):
             named = named.when(value < high, f"{low:g}-{high:g}")
         return named.otherwise(f">={self.cuts[-1]:g}")
@@ -55,7 +55,8 @@ class Rule:
         values = {self.banded: self.band(), **{name: F.col(name) for name in self.categorical}}
         verdict = F.when(F.col(self.banded).isNull(), None)
         for label, needs in self.cases.items():
-            verdict = verdict.when(_all(values[name] == need for name, need in needs.items()), label)
+            holds = _all(values[name] == needed for name, needed in needs.items())
+            verdict = verdict.when(holds, label)
         return verdict.otherwise(self.default)
 
     def complete(self) -> Column:
@@ -76,7 +77,8 @@ class Rule:
 def rule_accuracy(frame: DataFrame, spec: TableSpec, rule: Rule, complete_only: bool) -> DataFrame:
     """One row: how many records are checked and how many follow the rule; no verdict is wrong."""
     checked = rule.complete() if complete_only else F.lit(True)
-    n_checked, n_correct = F.count_if(checked), F.count_if(checked & (rule.label() == frame[spec.target]))
+    n_checked = F.count_if(checked)
+    n_correct = F.count_if(checked & (rule.label() == F.col(spec.target)))
     return frame.agg(
         F.count("*").alias("n_rows"),
         n_checked.alias("n_checked"),
@@ -124,7 +126,9 @@ def score_ceiling(
     )
 
 
-def model_headroom(aligned: DataFrame, classes: Classes, rule: Rule, best_known: float) -> DataFrame:
+def model_headroom(
+    aligned: DataFrame, classes: Classes, rule: Rule, best_known: float
+) -> DataFrame:
     """Per model: its score beside the floor and ceiling of the very records it predicted.
 
     ``aligned`` has ``model``, ``label_code``, ``predicted_code`` and the rule's features.
@@ -146,7 +150,8 @@ def _optima(cells: DataFrame, classes: Classes, keys: Sequence[str]) -> DataFram
     """Per group of cells: size and optimum of all its records and of its complete ones."""
     counts, totals = classes.columns("n"), classes.columns("total")
     scope = [*keys, "complete_only"]
-    scoped = cells.withColumn("complete_only", F.explode(F.array_distinct(F.array(F.lit(False), "complete"))))
+    counts_in = F.when(F.col("complete"), F.lit([False, True])).otherwise(F.lit([False]))
+    scoped = cells.withColumn("complete_only", F.explode(counts_in))
     class_totals = scoped.groupBy(*scope).agg(*[F.sum(n).alias(t) for n, t in zip(counts, totals)])
     gain = F.greatest(*[F.try_divide(n, t) for n, t in zip(counts, totals)])
     share = gain / total((F.col(t) > 0).cast("int") for t in totals)
@@ -163,5 +168,5 @@ def _optima(cells: DataFrame, classes: Classes, keys: Sequence[str]) -> DataFram
     )
 
 
-def _all(conditions) -> Column:
+def _all(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)

@@ -29,7 +29,7 @@ def present(frame: DataFrame, features: Iterable[str]) -> list[str]:
 def with_missing_flags(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``<feature>_missing``: 1 where the feature is null, else 0."""
     return frame.withColumns(
-        {f"{name}_missing": F.col(name).isNull().cast("tinyint") for name in present(frame, features)}
+        {f"{name}_missing": F.isnull(name).cast("tinyint") for name in present(frame, features)}
     )
 
 
@@ -62,11 +62,12 @@ def fold_safe_fill_statistics(frame: DataFrame, spec: TableSpec) -> DataFrame:
     The records are counted once; only the value counts are repeated for the other folds.
     """
     frame = checkpoint(frame.select("fold", *spec.features))
-    folds = [row.fold for row in collect_bounded(frame.select("fold").distinct(), MAX_FOLDS, "folds")]
+    found = collect_bounded(frame.select("fold").distinct(), MAX_FOLDS, "folds")
+    folds = F.lit([row.fold for row in found]).cast("array<int>")
 
     def from_other_folds(features: Sequence[str]) -> DataFrame:
         counts = value_counts(frame, features, ["fold"]).withColumnRenamed("fold", "own_fold")
-        repeated = counts.withColumn("fold", F.explode(F.lit(folds).cast("array<int>")))
+        repeated = counts.withColumn("fold", F.explode(folds))
         elsewhere = F.when(F.col("fold") != F.col("own_fold"), F.col("n")).otherwise(0)
         return repeated.groupBy("fold", "feature", "value").agg(F.sum(elsewhere).alias("n"))
 

@@ -82,9 +82,10 @@ class Vocabulary:
             else:
                 joined = _salted_lookup(joined, frame, entries, feature, key)
 
-        n_unseen = total([F.lit(0), *[code.isNull().cast("int") for code in codes.values()]])
-        encoded = {feature: F.coalesce(code, F.lit(0)) for feature, code in codes.items()}
-        return joined.withColumns({**encoded, "n_unseen": n_unseen}).select(*frame.columns, "n_unseen")
+        zero = F.lit(0)
+        encoded = {feature: F.coalesce(code, zero) for feature, code in codes.items()}
+        encoded["n_unseen"] = total([zero, *[F.nvl2(c, zero, F.lit(1)) for c in codes.values()]])
+        return joined.withColumns(encoded).select(*frame.columns, "n_unseen")
 
     def save(self, path: str) -> None:
         self.table.write.parquet(f"{path}/entries")
@@ -102,7 +103,7 @@ class Vocabulary:
 
 
 def vocabulary_table(frame: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The entries of a :class:`Vocabulary`. A feature without values has the one entry 'missing'."""
+    """The entries of a :class:`Vocabulary`. A feature without values gets just 'missing'."""
     return _coded_counts(frame, features).select("feature", "category", "code")
 
 

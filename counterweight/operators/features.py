@@ -68,7 +68,9 @@ class Preprocessor:
         """Flag the informative gaps, then fill all gaps."""
         return fill_nulls(with_missing_flags(frame, self.spec.flagged), self.fills)
 
-    def matrix(self, frame: DataFrame, keep: Sequence[str] = (), key: str | None = None) -> DataFrame:
+    def matrix(
+        self, frame: DataFrame, keep: Sequence[str] = (), key: str | None = None
+    ) -> DataFrame:
         """The key, the spec's matrix columns in order and then the ``keep`` columns.
 
         Columns are matched by name: extra ones are dropped, and a feature that the table lacks is
@@ -78,9 +80,9 @@ class Preprocessor:
         encoded = self.vocabulary.encode(self.impute(frame), key)
         derived = with_interactions(encoded, spec.interactions)
         types = {**dict.fromkeys(spec.categorical, "int"), **dict.fromkeys(spec.flags, "tinyint")}
-        available = set(derived.columns)
+        sources = {name: f"`{name}`" for name in derived.columns}
         columns = [
-            (F.col(name) if name in available else F.lit(0)).cast(types.get(name, "float")).alias(name)
+            F.expr(f"CAST({sources.get(name, 0)} AS {types.get(name, 'float')}) AS `{name}`")
             for name in spec.matrix_columns
         ]
         return derived.select(key, *columns, *keep)

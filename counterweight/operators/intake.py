@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from counterweight.functions.parsing import (
     csv_fields,
+    evaluate_once,
     null_if_marked,
     parse_decimal,
     parse_key,
@@ -32,42 +33,34 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Add the typed columns of the spec's labelled schema and the line's ``status``.
 
     The status is 'header', 'blank', one of :data:`REJECTIONS` or 'valid'. Nothing is trimmed or
-    case-folded. Repeated lines stay, so this also serves streams.
+    case-folded. Repeated lines stay, so that each user removes them among the fewest bytes.
     """
-    names = spec.labelled_schema.names
-    split = _evaluate_once(lines, lines.columns, [csv_fields(F.col("raw_line")).alias("_fields")])
-    texts = [null_if_marked(unquote(F.get("_fields", i))).alias(n) for i, n in enumerate(names)]
-    text = _evaluate_once(split, lines.columns, [F.size("_fields").alias("_width"), *texts])
-
-    numbers = {name: parse_decimal(F.col(name)) for name in spec.numeric}
-    typed = {spec.key: parse_key(F.col(spec.key)), **numbers}
-    converted = _evaluate_once(text, text.columns, [v.alias(f"_{n}") for n, v in typed.items()])
-
-    unreadable = [F.col(name).isNotNull() & F.col(f"_{name}").isNull() for name in numbers]
+    names, n_numeric = spec.labelled_schema.names, len(spec.numeric)
+    line = F.col("raw_line")
+    texts = F.transform(csv_fields(line), lambda field: null_if_marked(unquote(field)))
+    number_texts = F.slice("_texts", 2, n_numeric)
+    converted = evaluate_once(
+        evaluate_once(lines, _texts=texts),
+        _key=parse_key(F.get("_texts", 0)),
+        _numbers=F.transform(number_texts, parse_decimal),
+    )
+    values = [
+        F.col("_key"),
+        *[F.get("_numbers", index) for index in range(n_numeric)],
+        *[F.get("_texts", index) for index in range(1 + n_numeric, len(names))],
+    ]
+    lost_a_number = F.size(F.array_compact("_numbers")) < F.size(F.array_compact(number_texts))
     status = (
         F.when(F.col("line_no") <= 1, "header")
-        .when(F.col("raw_line").isNull() | (F.col("raw_line") == ""), "blank")
-        .when(F.col("_width") != len(names), "bad_width")
-        .when(F.col(f"_{spec.key}").isNull(), "bad_id")
-        .when(F.array_contains(F.array(F.lit(False), *unreadable), True), "bad_number")
+        .when(line.isNull() | (line == ""), "blank")
+        .when(F.size("_texts") != len(names), "bad_width")
+        .when(F.isnull("_key"), "bad_id")
+        .when(lost_a_number, "bad_number")
         .when(spec.label_code().isNull(), "bad_label")
         .otherwise("valid")
     )
-    values = [F.col(f"_{name}" if name in typed else name).alias(name) for name in names]
-    return converted.select(*lines.columns, *values, status.alias("status"))
-
-
-def _evaluate_once(frame: DataFrame, keep: Sequence[str], columns: Sequence[Column]) -> DataFrame:
-    """Add columns through a generator, so that filters on them cannot copy their expressions."""
-    return frame.select(*keep, F.inline(F.array(F.struct(*columns))))
-
-
-def parse_distinct_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
-    """:func:`parse_lines` with every delivered line once, however often it was repeated."""
-    # A stream keeps its keys as state, so they must be short. In a batch, comparing whole rows
-    # needs no aggregate over text, which Spark could only compute by sorting.
-    once = lines.dropDuplicates(LINE_KEY) if lines.isStreaming else lines.distinct()
-    return parse_lines(once, spec)
+    typed = converted.withColumns(dict(zip(names, values, strict=True)))
+    return typed.select(*lines.columns, *names, status.alias("status"))
 
 
 def valid_lines(parsed: DataFrame) -> DataFrame:
@@ -81,9 +74,10 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def reject_audit(parsed: DataFrame) -> DataFrame:
-    """Per file: its lines after the header, counted by status."""
+    """Per file: its distinct lines after the header, counted by status."""
     statuses = ("blank", *REJECTIONS, "valid")
-    return parsed.groupBy("file_name").agg(
+    distinct = parsed.select(*LINE_KEY, "status").distinct()
+    return distinct.groupBy("file_name").agg(
         F.count_if(F.col("status") != "header").alias("n_lines"),
         *[F.count_if(F.col("status") == status).alias(f"n_{status}") for status in statuses],
     )
@@ -92,7 +86,8 @@ def reject_audit(parsed: DataFrame) -> DataFrame:
 def unknown_label_audit(parsed: DataFrame, spec: TableSpec) -> DataFrame:
     """Per label outside the classes: its lines of the right width, and the files holding them."""
     whole = parsed.where((F.col("line_no") > 1) & ~F.col("status").isin("blank", "bad_width"))
-    per_file = unknown_labels(whole, spec).groupBy(spec.target, "file_name").count()
+    distinct = unknown_labels(whole, spec).select(spec.target, *LINE_KEY).distinct()
+    per_file = distinct.groupBy(spec.target, "file_name").count()
     return per_file.groupBy(F.col(spec.target).alias("label")).agg(
         F.sum("count").alias("n_lines"), F.count("*").alias("n_files")
     )

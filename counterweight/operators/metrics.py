@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -31,32 +31,32 @@ class Confusion:
 
     def count(self, predictions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """One matrix per group of rows that have ``label_code`` and ``predicted_code``."""
-        cell = F.col("label_code") * len(self.classes) + F.col("predicted_code")
+        cell = F.expr(f"label_code * {len(self.classes)} + predicted_code")
         counts = [
-            F.count_if(F.col("_cell") == number).alias(self.name(*pair))
+            F.expr(f"count_if(_cell = {number}) AS {self.name(*pair)}")
             for number, pair in enumerate(self.pairs)
         ]
         return predictions.withColumn("_cell", cell).groupBy(*keys).agg(*counts)
 
     def pooled(self) -> list[Column]:
         """Aggregates that add up several matrices."""
-        return [F.sum(self.name(*pair)).alias(self.name(*pair)) for pair in self.pairs]
+        return [F.expr(f"sum({self.name(*pair)}) AS {self.name(*pair)}") for pair in self.pairs]
 
     def cell(self, actual: int, predicted: int) -> Column:
-        return F.col(self.name(actual, predicted))
+        return self._sum([(actual, predicted)])
 
     def flattened(self) -> Column:
         """All counts as an array, by true class and then by predicted class."""
         return F.array(*[self.name(*pair) for pair in self.pairs])
 
     def n_rows(self) -> Column:
-        return total(self.cell(*pair) for pair in self.pairs)
+        return self._sum(self.pairs)
 
     def support(self, code: int) -> Column:
-        return total(self.cell(code, other) for other in self.classes.codes)
+        return self._sum((code, other) for other in self.classes.codes)
 
     def n_predicted(self, code: int) -> Column:
-        return total(self.cell(other, code) for other in self.classes.codes)
+        return self._sum((other, code) for other in self.classes.codes)
 
     def recall(self, code: int) -> Column:
         return F.try_divide(self.cell(code, code), self.support(code))
@@ -70,14 +70,15 @@ class Confusion:
         return F.try_divide(self.cell(code, code), self.n_predicted(code))
 
     def specificity(self, code: int) -> Column:
-        false_alarms = self.n_predicted(code) - self.cell(code, code)
-        return 1 - F.try_divide(false_alarms, self.n_rows() - self.support(code))
+        others = [other for other in self.classes.codes if other != code]
+        cleared, negatives = product(others, others), product(others, self.classes.codes)
+        return F.try_divide(self._sum(cleared), self._sum(negatives))
 
     def f1(self, code: int) -> Column:
         return F.try_divide(2 * self.cell(code, code), self.support(code) + self.n_predicted(code))
 
     def accuracy(self) -> Column:
-        hits = total(self.cell(code, code) for code in self.classes.codes)
+        hits = self._sum((code, code) for code in self.classes.codes)
         return F.try_divide(hits, self.n_rows())
 
     def balanced_accuracy(self) -> Column:
@@ -93,6 +94,9 @@ class Confusion:
         areas = [(self.recall(code) + self.specificity(code)) / 2 for code in self.classes.codes]
         return total(areas) / len(areas)
 
+    def _sum(self, pairs: Iterable[tuple[int, int]]) -> Column:
+        return F.expr(" + ".join(self.name(*pair) for pair in pairs))
+
 
 METRICS: dict[str, Callable[[Confusion], Column]] = {
     "accuracy": Confusion.accuracy,

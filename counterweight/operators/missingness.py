@@ -41,8 +41,9 @@ def missing_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     def count(name: str, frame: DataFrame) -> DataFrame:
         present = F.array(*[F.count(column) for column in frame.columns])
         totals = frame.agg(F.count("*").alias("n_rows"), present.alias("present"))
+        per_column = totals.select("n_rows", F.posexplode("present").alias("position", "n_present"))
         n_missing = F.col("n_rows") - F.col("n_present")
-        return totals.select("n_rows", F.posexplode("present").alias("position", "n_present")).select(
+        return per_column.select(
             F.lit(name).alias("dataset"),
             feature_name(frame.columns),
             n_missing.alias("n_missing"),

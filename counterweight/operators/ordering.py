@@ -33,7 +33,8 @@ def with_running_totals(
     ranged = checkpoint(ranged)
     piece = [*keys, "_range"]
     if ranged.rdd.getNumPartitions() <= 1:
-        return ranged.withColumns(_window_sums(piece, order, amounts)).drop("_range")
+        # Spark measured the rows and found them few enough for one task: nothing to carry over.
+        return ranged.withColumns(_window_sums(keys or piece, order, amounts)).drop("_range")
 
     pieces = ranged.groupBy(*piece).agg(*[F.sum(amount).alias(amount) for amount in amounts])
     carried = pieces.withColumns(_window_sums(keys, ["_range"], amounts)).drop(*amounts)

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from counterweight.functions.probabilities import normalize_weights, total, unpack
+from counterweight.functions.probabilities import normalize_weights, probabilities, total, unpack
 from counterweight.operators.predictions import distinct_fold_vectors
 from counterweight.runtime import checkpoint
 from counterweight.spec import Classes
@@ -41,7 +41,11 @@ class Panel:
 
     @classmethod
     def scoring(
-        cls, scores: DataFrame, models: Sequence[str], classes: Classes, ids: DataFrame | None = None
+        cls,
+        scores: DataFrame,
+        models: Sequence[str],
+        classes: Classes,
+        ids: DataFrame | None = None,
     ) -> Panel:
         """The panel of the records to label, or of those among ``ids``.
 
@@ -77,10 +81,10 @@ class Panel:
 
     def combine(self, weights: Sequence[Sequence[float]]) -> DataFrame:
         """The rows with ``p_<class>`` as the plain sum under one weight per model and class."""
-        sums = {
-            name: total(p * float(w[code]) for p, w in zip(self.of_class(code), weights, strict=True))
-            for code, name in enumerate(self.classes.columns("p"))
-        }
+        sums = {}
+        for code, name in enumerate(self.classes.columns("p")):
+            terms = zip(self.of_class(code), weights, strict=True)
+            sums[name] = total(p * float(by_class[code]) for p, by_class in terms)
         return self.rows.withColumns(sums).drop(*self.columns)
 
 
@@ -91,10 +95,11 @@ def _pivot(
     aggregate: Callable[[Column], Column],
     extra: Column,
 ) -> DataFrame:
+    probs, of_model = probabilities(classes), [F.col("model") == model for model in models]
     cells = [
-        aggregate(F.when(F.col("model") == model, F.col(name))).alias(panel_column(index, code))
-        for index, model in enumerate(models)
-        for code, name in enumerate(classes.columns("p"))
+        aggregate(F.when(chosen, p)).alias(panel_column(index, code))
+        for index, chosen in enumerate(of_model)
+        for code, p in enumerate(probs)
     ]
     pivoted = vectors.groupBy("id").agg(*cells, extra)
     return pivoted.dropna(subset=[panel_column(index, 0) for index in range(len(models))])

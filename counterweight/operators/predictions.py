@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterweight.functions.probabilities import predicted_code, probabilities, total, unpack
+from counterweight.operators.labels import count_by_class
 from counterweight.spec import Classes, TableSpec
 
 SUM_TOLERANCE = 1e-5
@@ -23,7 +24,7 @@ def truth_of(records: DataFrame, spec: TableSpec, extra: Sequence[Column | str]
 
 
 def with_prediction(vectors: DataFrame, classes: Classes) -> DataFrame:
-    """Add the ``p_<class>`` columns of ``proba`` and the most probable class's ``predicted_code``."""
+    """Add ``proba`` as ``p_<class>`` columns, and the most probable class as ``predicted_code``."""
     unpacked = vectors.select("*", *unpack("proba", classes))
     return unpacked.withColumn("predicted_code", predicted_code(classes))
 
@@ -64,6 +65,12 @@ def fold_means(scores: DataFrame, classes: Classes) -> DataFrame:
     return per_record.agg(F.count("*").cast("int").alias("n_folds"), *means)
 
 
+def predicted_distribution(scores: DataFrame, classes: Classes) -> DataFrame:
+    """Per model: how many of the records it scored go to each class, its folds averaged."""
+    predicted = fold_means(scores, classes).withColumn("label_code", predicted_code(classes))
+    return predicted.groupBy("model").agg(*count_by_class(classes))
+
+
 def coverage_audit(oof: DataFrame, truth: DataFrame, classes: Classes) -> DataFrame:
     """Per model: its repeats, unknown and missing ids, folds, and vectors that do not sum to 1."""
     bad_sum = F.abs(total(unpack("proba", classes)) - 1) > SUM_TOLERANCE

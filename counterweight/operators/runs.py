@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from counterweight.functions.kernels import SCORE_TOLERANCE
-from counterweight.functions.parsing import parse_json_object
+from counterweight.functions.parsing import evaluate_once, parse_json_object
 
 SOFT_FLOOR = 0.94
 PASSED, BELOW_BAR, SCORE_MISSING = 0, 1, 2
@@ -44,9 +44,7 @@ def metrics_files(run_files: DataFrame) -> DataFrame:
 
 def typed_metrics(writes: DataFrame) -> DataFrame:
     """Every write's body as typed columns, which are null unless it is ``readable``."""
-    # Behind a generator the body is parsed once, however many fields are taken from it.
-    document = F.explode(F.array(parse_json_object(F.col("body"), _METRICS_SCHEMA)))
-    return writes.select(*WRITE_KEY, document.alias("doc")).select(
+    return evaluate_once(writes, doc=parse_json_object(F.col("body"), _METRICS_SCHEMA)).select(
         *WRITE_KEY,
         F.col("doc").isNotNull().alias("readable"),
         F.coalesce("doc.oof_ba", "doc.oof_ba_tuned").alias("oof_ba"),
@@ -69,7 +67,8 @@ def leaderboard(run_files: DataFrame) -> DataFrame:
     """Per run: its base models by name, then its blend and the two outside bars, with ``place``."""
     base_models = F.coalesce(F.array_sort(F.map_entries("per_model")), F.array())
     closing = [
-        F.struct(F.lit(name).alias("key"), F.col(f"{name}_ba").alias("value")) for name in CONTENDERS
+        F.struct(F.lit(name).alias("key"), F.col(f"{name}_ba").alias("value"))
+        for name in CONTENDERS
     ]
     entries = F.posexplode(F.concat(base_models, F.array(*closing))).alias("position", "entry")
     listed = _run_scores(run_files).select("run_id", entries)
@@ -113,8 +112,8 @@ def _run_scores(run_files: DataFrame) -> DataFrame:
         for name, folder in CONTENDERS.items()
     }
     needed = F.col("file_path").isin([path for pair in paths.values() for path in pair])
-    document = F.explode(F.array(F.when(needed, parse_json_object(F.col("body"), _METRICS_SCHEMA))))
-    writes = run_files.select(*WRITE_KEY, document.alias("doc"))
+    document = F.when(needed, parse_json_object(F.col("body"), _METRICS_SCHEMA))
+    writes = evaluate_once(run_files, doc=document)
 
     def latest(path: str, value: Column) -> Column:
         """The value in a struct, which is null only if the path was never written."""

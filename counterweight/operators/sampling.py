@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from counterweight.functions.randomness import DEFAULT_SEED, random_long
 from counterweight.operators.ordering import RANGES_PER_TASK, with_place, with_running_totals
-from counterweight.runtime import broadcast_if_small, checkpoint, shuffle_partitions
+from counterweight.runtime import broadcast_if_small, checkpoint, shuffle_partitions, size_in_bytes
 from counterweight.spec import TableSpec
 
 _BUCKET = ["_stratum", "_bucket"]
@@ -125,12 +125,13 @@ def _with_drawn(shuffled: DataFrame, key: str, size_for: Callable[[int], int]) -
     so_far = Window.partitionBy("_stratum").orderBy("_bucket")
     sizes = shuffled.groupBy(*_BUCKET).agg(F.count("*").alias("_n"))
     sizes = checkpoint(sizes.withColumn("_n_before", F.sum("_n").over(so_far) - F.col("_n")))
-    n_rows = sizes.agg(F.sum("_n")).first()[0] or 0
-    quotas = _quotas(sizes.groupBy("_stratum").agg(F.sum("_n").alias("_n")), size_for(n_rows), n_rows)
+    n_rows, n_bytes = sizes.agg(F.coalesce(F.sum("_n"), F.lit(0)), size_in_bytes(sizes)).first()
+    strata = sizes.groupBy("_stratum").agg(F.sum("_n").alias("_n"))
+    quotas = _quotas(strata, size_for(n_rows), n_rows)
 
     wanted = (F.col("_quota") - F.col("_n_before")).alias("_wanted")
-    buckets = broadcast_if_small(sizes.join(quotas, "_stratum").select(*_BUCKET, "_n", wanted))
-    rows = shuffled.join(buckets, _BUCKET)
+    buckets = checkpoint(sizes.join(quotas, "_stratum").select(*_BUCKET, "_n", wanted))
+    rows = shuffled.join(broadcast_if_small(buckets, n_bytes), _BUCKET)
     is_cut = (F.col("_wanted") > 0) & (F.col("_wanted") < F.col("_n"))
     whole = rows.where(~is_cut).withColumn("_drawn", F.col("_wanted") > 0)
     cut = rows.where(is_cut).withColumn("_drawn", _place_in_bucket(key) <= F.col("_wanted"))

@@ -56,9 +56,9 @@ def approximate_distinct(
 
     summaries = [summary(feature) for feature in features]
     sketches = union_all(
-        melt(frame.agg(*summaries), features).withColumn("dataset", F.explode(F.lit([name, together])))
+        melt(frame.agg(*summaries), features).withColumn("datasets", F.lit([name, together]))
         for name, frame in tables.items()
-    )
+    ).withColumn("dataset", F.explode("datasets"))
     return sketches.groupBy(feature_name(features), "dataset").agg(
         F.sum("value.n").alias("n_values"),
         F.hll_sketch_estimate(F.hll_union_agg("value.sketch")).alias("n_distinct"),

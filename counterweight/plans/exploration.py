@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from counterweight.operators import associations, distributions, labels, missingness
 from counterweight.operators.ceiling import Rule, rule_accuracy, score_ceiling
-from counterweight.runtime import local_frame, map_concurrently, run_concurrently, union_all
+from counterweight.runtime import (
+    checkpoint,
+    local_frame,
+    map_concurrently,
+    run_concurrently,
+    union_all,
+)
 from counterweight.sources import files
 from counterweight.sources.tables import publish
 from counterweight.spec import TableSpec
@@ -31,12 +37,15 @@ def write_table_statistics(
     return local_frame(spark, rows, statistics.schema)
 
 
-def write_profile(train: DataFrame, score: DataFrame, spec: TableSpec, output_dir: str) -> DataFrame:
+def write_profile(
+    train: DataFrame, score: DataFrame, spec: TableSpec, output_dir: str
+) -> DataFrame:
     """Write each part of the profile as a table in ``output_dir``; return a line per feature."""
+    missing = checkpoint(missingness.missing_counts({"train": train, "score": score}))
     parts = {
         "class_distribution": lambda: labels.class_distribution(train, spec),
         "majority_baseline": lambda: labels.majority_baseline(train, spec),
-        "missing_counts": lambda: missingness.missing_counts({"train": train, "score": score}),
+        "missing_rates": lambda: missingness.rank_missing(missing),
         "missing_cooccurrence": lambda: missingness.missing_cooccurrence(train, spec.features),
         "class_medians": lambda: distributions.class_median_deltas(train, spec),
         "class_moments": lambda: distributions.class_mean_std(train, spec),
@@ -44,28 +53,27 @@ def write_profile(train: DataFrame, score: DataFrame, spec: TableSpec, output_di
         "category_classes": lambda: associations.category_class_crosstab(train, spec),
         "category_association": lambda: associations.category_association(train, spec),
         "correlations": lambda: associations.correlation_matrix(train, spec),
+        "label_correlations": lambda: associations.target_correlations(train, spec),
     }
-    spark = train.sparkSession
-    stored = map_concurrently(spark, lambda n: publish(parts[n](), f"{output_dir}/{n}"), parts)
-    profile = dict(zip(parts, stored))
 
-    rankings = {
-        "missing_rates": missingness.rank_missing(profile["missing_counts"]),
-        "label_correlations": associations.target_correlations(profile["correlations"], spec),
-    }
-    stored = map_concurrently(spark, lambda n: publish(rankings[n], f"{output_dir}/{n}"), rankings)
-    return _feature_summary({**profile, **dict(zip(rankings, stored))}, spec)
+    def write_part(name: str) -> DataFrame:
+        return publish(parts[name](), f"{output_dir}/{name}")
+
+    profile = dict(zip(parts, map_concurrently(train.sparkSession, write_part, parts)))
+    return _feature_summary(profile, missing, spec)
 
 
-def _feature_summary(profile: Mapping[str, DataFrame], spec: TableSpec) -> DataFrame:
-    missing = [
+def _feature_summary(
+    profile: Mapping[str, DataFrame], missing: DataFrame, spec: TableSpec
+) -> DataFrame:
+    percentages = [
         F.when(F.col("dataset") == name, F.col("missing_pct")).alias(f"{name}_missing_pct")
         for name in ("train", "score")
     ]
     facts = union_all(
         [
-            profile["missing_counts"].select("feature", *missing),
-            profile["class_medians"].select("feature", F.col("overall_median").alias("median_value")),
+            missing.select("feature", *percentages),
+            profile["class_medians"].selectExpr("feature", "overall_median AS median_value"),
             profile["label_correlations"],
             profile["category_association"].select("feature", "n_categories", "cramers_v"),
         ]
@@ -78,7 +86,9 @@ def _feature_summary(profile: Mapping[str, DataFrame], spec: TableSpec) -> DataF
     )
 
 
-def check_rule(train: DataFrame, source: DataFrame | None, spec: TableSpec, rule: Rule) -> DataFrame:
+def check_rule(
+    train: DataFrame, source: DataFrame | None, spec: TableSpec, rule: Rule
+) -> DataFrame:
     """The rule's accuracy on the complete ``train`` records and, if given, on all of ``source``."""
     checks = {"train": rule_accuracy(train, spec, rule, complete_only=True)}
     if source is not None:

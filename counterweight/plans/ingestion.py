@@ -20,12 +20,12 @@ def ingest_lines(lines: DataFrame, spec: TableSpec, output_dir: str) -> DataFram
 
     Lines are known by file name and line number. Returns all the records loaded so far.
     """
-    parsed = checkpoint(intake.parse_distinct_lines(lines, spec))
+    parsed = checkpoint(intake.parse_lines(lines, spec))
     valid = intake.valid_lines(parsed).select(*intake.LINE_KEY, *spec.labelled_schema.names)
     records = StoredTable(lines.sparkSession, f"{output_dir}/records", valid.schema)
     run_concurrently(
         lines.sparkSession,
-        lambda: records.append_new(valid, intake.LINE_KEY),
+        lambda: records.append_new(valid.distinct(), intake.LINE_KEY),
         lambda: _quarantine(parsed, output_dir),
     )
     return records.read()
@@ -40,7 +40,7 @@ def merge_deliveries(
     repeated, or older than what is stored, therefore changes nothing. Returns the merged records
     with ``merge_action``: 'kept', 'updated' or 'inserted', relative to ``base``.
     """
-    parsed = checkpoint(intake.parse_distinct_lines(lines, spec))
+    parsed = checkpoint(intake.parse_lines(lines, spec))
     columns = spec.labelled_schema.names
     delivered = intake.valid_lines(parsed).select(
         *columns, *intake.VERSION_ORDER, F.lit(False).alias("in_base")
@@ -60,7 +60,7 @@ def merge_deliveries(
 
 
 def _quarantine(parsed: DataFrame, output_dir: str) -> None:
-    rejected = intake.rejected_lines(parsed)
+    rejected = intake.rejected_lines(parsed).distinct()
     table = StoredTable(parsed.sparkSession, f"{output_dir}/quarantine", rejected.schema)
     table.append_new(rejected, intake.LINE_KEY)
 

@@ -24,12 +24,12 @@ from counterweight.sources import files
 from counterweight.sources.artifacts import ArtifactStore
 from counterweight.spec import TableSpec
 
-SAMPLE_LEARNER = RandomForest(trees=24, min_leaf_rows=5, row_share=1.0, balanced=False)
+SAMPLE_LEARNER = RandomForest(trees=20, min_leaf_rows=5, balanced=False)
 _NULL_CATEGORY = "nan"
 
 
 class ScoreBar(NamedTuple):
-    """Held-out ``id``, ``fold``, ``label_code`` and ``proba``, and the contents of ``metrics.json``."""
+    """Held-out ``id``, ``fold``, ``label_code`` and ``proba``, and the published metrics."""
 
     out_of_fold: DataFrame
     metrics: dict[str, Any]

@@ -1,4 +1,4 @@
-"""Runs with a single learner: cross-validated baseline, quick hold-out, and later scoring."""
+"""Runs with a single learner: the cross-validated baseline and the quick hold-out."""
 
 from __future__ import annotations
 
@@ -21,7 +21,6 @@ from counterweight.operators.sampling import with_ordered_split
 from counterweight.plans.reporting import submit
 from counterweight.runtime import checkpoint, run_concurrently
 from counterweight.sources import files
-from counterweight.sources.tables import VersionedFolder
 from counterweight.spec import TableSpec
 
 log = logging.getLogger(__name__)
@@ -144,19 +143,3 @@ def run_holdout(
     latest = latest_metrics_path or f"{output_dir}/latest_metrics.json"
     files.write_json(spark, latest, {**metrics, "model_path": model_dir})
     return metrics
-
-
-def run_batch_prediction(
-    records: DataFrame, model_dir: str | None, output_dir: str, run_dir: str | None = None
-) -> DataFrame:
-    """Label and submit ``records`` with the model in ``model_dir``, or else with ``run_dir``'s."""
-    spark = records.sparkSession
-    places = [place for place in (model_dir, run_dir and f"{run_dir}/{DEFAULT_MODEL_NAME}") if place]
-    found = next((place for place in places if VersionedFolder(spark, place).versions()), None)
-    if found is None:
-        raise FileNotFoundError(f"No saved model found; looked in {places}")
-    log.info("Scoring with the model in %s", found)
-    model = TrainedModel.load(spark, found)
-    predictions = checkpoint(model.predict(records))
-    submit(predictions, model.preprocessor.spec, output_dir)
-    return predictions

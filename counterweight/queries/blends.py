@@ -30,6 +30,11 @@ def fold_mean_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.fold_means(SCORE_PROBS.read(spark, data_dir), CLASSES)
 
 
+def predicted_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each model would divide the unlabelled records among the classes, as a sanity check."""
+    return predictions.predicted_distribution(SCORE_PROBS.read(spark, data_dir), CLASSES)
+
+
 def blend_predict_frozen(
     spark: SparkSession, data_dir: str, blend: Blend = RELEASED_BLEND
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from counterweight.queries.common_sql import (
     BALANCED_ACCURACY,
+    CLASS_COUNTS,
     FOLD_MEANS,
     PLAIN_LABEL,
     PREDICTIONS,
@@ -54,6 +55,11 @@ FOLD_MEAN_PROBABILITIES = f"""
 WITH {FOLD_MEANS}
 SELECT model, id, n_folds, p[1] AS p_fit, p[2] AS p_at_risk, p[3] AS p_unhealthy FROM fold_means"""
 
+PREDICTED_CLASS_COUNTS = f"""
+SELECT model, {CLASS_COUNTS}
+FROM (SELECT model, {PLAIN_LABEL} AS health_condition FROM ({FOLD_MEAN_PROBABILITIES}))
+GROUP BY model"""
+
 BLEND_PREDICT_FROZEN = f"""
 WITH {to_label("abc")}
 SELECT *, {PLAIN_LABEL} AS plain_label, {RELEASED_LABEL} AS health_condition

@@ -37,5 +37,4 @@ def intake_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = INTAKE_LINES.read(spark, data_dir).select(*intake.LINE_KEY, "raw_line")
-    return intake.parse_distinct_lines(lines, RECORDS)
+    return intake.parse_lines(INTAKE_LINES.read(spark, data_dir), RECORDS)

@@ -14,7 +14,7 @@ from counterweight.lifestyle import (
     stored_predictions,
     training_truth,
 )
-from counterweight.operators import metrics, predictions, roc
+from counterweight.operators import labels, metrics, predictions, roc
 from counterweight.sources.inputs import OOF_PROBS
 
 
@@ -24,6 +24,12 @@ def oof_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.coverage_audit(oof, training_truth(spark, data_dir), CLASSES)
 
 
+def fold_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The true classes in each fold of each model, which shows whether its folds are stratified."""
+    per_fold = stored_predictions(spark, data_dir).groupBy("model", "fold")
+    return per_fold.agg(*labels.count_by_class(CLASSES))
+
+
 def oof_predictions_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's prediction for every labelled record, next to the true label."""
     return predictions.describe_predictions(stored_predictions(spark, data_dir), CLASSES)

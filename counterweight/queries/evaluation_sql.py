@@ -1,6 +1,12 @@
 """The exact jobs of ``evaluation`` in DuckDB SQL."""
 
-from counterweight.queries.common_sql import BALANCED_ACCURACY, PREDICTIONS, RECALLS, label_of
+from counterweight.queries.common_sql import (
+    BALANCED_ACCURACY,
+    CLASS_COUNTS,
+    PREDICTIONS,
+    RECALLS,
+    label_of,
+)
 
 OOF_COVERAGE_AUDIT = """
 SELECT model, sum(copies)::BIGINT AS n_rows, n_rows - count(*) AS n_repeats,
@@ -13,6 +19,9 @@ SELECT model, sum(copies)::BIGINT AS n_rows, n_rows - count(*) AS n_repeats,
 FROM (SELECT *, count(*) AS copies FROM oof_probs GROUP BY ALL) o
 LEFT JOIN train_rows t ON o.id = t.id GROUP BY model"""
 
+FOLD_CLASS_BALANCE = f"""
+WITH {PREDICTIONS} SELECT model, fold, {CLASS_COUNTS} FROM predictions GROUP BY model, fold"""
+
 OOF_PREDICTIONS_ALIGNED = f"""
 WITH {PREDICTIONS}
 SELECT model, id, fold, health_condition AS actual, {label_of("guess")} AS predicted,

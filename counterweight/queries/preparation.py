@@ -26,6 +26,11 @@ def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.forward_fill(_measurements(spark, data_dir), RECORDS.key, RECORDS.numeric)
 
 
+def median_fill_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric features with every gap filled by the feature's exact median."""
+    return cleaning.median_fill(_measurements(spark, data_dir), RECORDS.numeric)
+
+
 def winsorize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric features clipped to their exact 1st and 99th percentiles."""
     return cleaning.winsorize(_measurements(spark, data_dir), RECORDS.numeric)
@@ -88,7 +93,9 @@ def train_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix and label codes that learners train on. The fitted preprocessing is saved."""
     train = TRAIN_ROWS.read(spark, data_dir)
     _, preprocessor = run_concurrently(
-        spark, lambda: require_known_labels(train, RECORDS), lambda: Preprocessor.fit(train, RECORDS)
+        spark,
+        lambda: require_known_labels(train, RECORDS),
+        lambda: Preprocessor.fit(train, RECORDS),
     )
     preprocessor.save(new_work_folder(spark, "preprocessor"))
     return preprocessor.labelled_matrix(train)

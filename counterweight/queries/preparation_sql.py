@@ -13,6 +13,9 @@ _DERIVED_NAMES = ("bmi_exercise_interaction", "efficiency_ratio", "heart_bmi_rat
 FORWARD_FILL = f"""
 SELECT id, {each("last_value(@ IGNORE NULLS) OVER (ORDER BY id) AS @", NUMERIC)} FROM train_rows"""
 
+MEDIAN_FILL_FEATURES = f"""
+SELECT id, {each("coalesce(@, median(@) OVER ()) AS @", NUMERIC)} FROM train_rows"""
+
 _CLIPPED = """CASE WHEN @ < @_range[1] THEN @_range[1] WHEN @ > @_range[2] THEN @_range[2]
     ELSE @ END AS @"""
 
@@ -67,7 +70,8 @@ WITH {TEXTS},
 entries AS (
     SELECT DISTINCT feature, value AS category FROM texts WHERE value IS NOT NULL
     UNION ALL SELECT feature, 'missing' FROM texts GROUP BY feature HAVING count(value) = 0)
-SELECT *, row_number() OVER (PARTITION BY feature ORDER BY category)::INT - 1 AS code FROM entries"""
+SELECT *, row_number() OVER (PARTITION BY feature ORDER BY category)::INT - 1 AS code
+FROM entries"""
 
 _CODE = "(SELECT code FROM codes WHERE feature = '@' AND category = filled.@)"
 
@@ -88,7 +92,8 @@ def _matrix(table: str, key: str) -> str:
             SELECT {key}, {each(_FILLED_NUMBER, NUMERIC)}, {each(_FILLED_TEXT, CATEGORICAL)},
                    {_FLAGS}
             FROM {table} t))
-    SELECT {key}, {each("@::FLOAT AS @", NUMERIC)}, {each(f"coalesce({_CODE}, 0) AS @", CATEGORICAL)},
+    SELECT {key}, {each("@::FLOAT AS @", NUMERIC)},
+           {each(f"coalesce({_CODE}, 0) AS @", CATEGORICAL)},
            {each("@_missing", _FLAGGED)}, {each("@::FLOAT AS @", _DERIVED_NAMES)}
     FROM filled"""
 

@@ -87,8 +87,13 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return associations.correlation_matrix(TRAIN_ROWS.read(spark, data_dir), RECORDS)
 
 
+def label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric features sorted by their correlation with the label code."""
+    return associations.target_correlations(TRAIN_ROWS.read(spark, data_dir), RECORDS)
+
+
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five percentiles of every numeric feature, overall and per class, to a rank error of 0.001."""
+    """Five percentiles per numeric feature, overall and by class, to a rank error of 0.001."""
     return sketches.approximate_quantiles(TRAIN_ROWS.read(spark, data_dir), RECORDS)
 
 

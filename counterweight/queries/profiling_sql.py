@@ -142,17 +142,17 @@ SELECT a.name AS variable_a, b.name AS variable_b, count(a.value + b.value) AS n
            AS correlation
 FROM variables a JOIN variables b USING (id) GROUP BY a.name, b.name"""
 
+LABEL_CORRELATIONS = f"""
+SELECT variable_a AS feature, correlation AS target_correlation FROM ({CORRELATION_MATRIX})
+WHERE variable_b = 'health_condition' AND variable_a <> variable_b"""
+
+_MISSING_PCT = "max(100 * n_missing / nullif(n_rows, 0)) FILTER (dataset = '@') AS @_missing_pct"
+
 FEATURE_PROFILE_REPORT = f"""
 WITH {_MISSING}, {NUMBERS}, {_CHI_SQUARED}
 SELECT feature, if(feature IN {NUMERIC}, 'numeric', 'categorical') AS kind, train_missing_pct,
        score_missing_pct, median_value, target_correlation, n_categories, cramers_v
-FROM (SELECT feature, {
-    each(
-        "max(100 * n_missing / nullif(n_rows, 0)) FILTER (dataset = '@') AS @_missing_pct",
-        ("train", "score"),
-    )
-} FROM missing GROUP BY feature)
+FROM (SELECT feature, {each(_MISSING_PCT, ("train", "score"))} FROM missing GROUP BY feature)
 LEFT JOIN (SELECT feature, median(value) AS median_value FROM numbers GROUP BY ALL) USING (feature)
-LEFT JOIN (SELECT variable_a AS feature, correlation AS target_correlation
-           FROM ({CORRELATION_MATRIX}) WHERE variable_b = 'health_condition') USING (feature)
+LEFT JOIN ({LABEL_CORRELATIONS}) USING (feature)
 LEFT JOIN tests USING (feature)"""

@@ -29,7 +29,7 @@ def stratified_sample(
 def stratified_split(
     spark: SparkSession, data_dir: str, stratum: str = "stress_level", seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The source records split 75/25, with the values of ``stratum`` in proportion on both sides."""
+    """The source records split 75/25, the values of ``stratum`` in proportion on both sides."""
     source = SOURCE_ROWS.read(spark, data_dir).select(SOURCE.key, stratum)
     return sampling.with_stratified_split(source, SOURCE.key, stratum, 0.25, seed)
 

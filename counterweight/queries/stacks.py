@@ -45,14 +45,18 @@ def stack_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meta_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fitted weight per model and class, with the score before and after fitting."""
-    fitted, start_ba, tuned_ba = meta.fit_class_weights(held_out_panel(spark, data_dir).checkpointed())
+    panel = held_out_panel(spark, data_dir).checkpointed()
+    fitted, start_ba, tuned_ba = meta.fit_class_weights(panel)
     rows = [
         (model, label, weight, start_ba, tuned_ba)
         for model, weights in zip(STACKED_MODELS, fitted.weights)
         for label, weight in zip(CLASSES.names, weights)
     ]
-    schema = f"model string, {RECORDS.target} string, weight double, start_ba double, tuned_ba double"
-    return local_frame(spark, rows, schema)
+    return local_frame(
+        spark,
+        rows,
+        f"model string, {RECORDS.target} string, weight double, start_ba double, tuned_ba double",
+    )
 
 
 def meta_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,62 +15,59 @@ from counterweight.lifestyle import (
     TRAIN_ROWS,
     training_truth,
 )
-from counterweight.operators.features import Preprocessor
 from counterweight.plans.single_model import train_model
 from counterweight.runtime import new_work_folder
 from counterweight.sources.inputs import INTAKE_LINES, OOF_PROBS, SCORE_PROBS, InputTable
 from counterweight.streaming import deliveries, probabilities, scoring
-from counterweight.streaming.control import replay_table
+from counterweight.streaming.control import StreamRun, backfill
 
 
 def stream_intake_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every delivered record, however late or often its lines came."""
-    lines, output_dir = _replay(spark, INTAKE_LINES, data_dir)
-    deliveries.start_upsert(lines, RECORDS, output_dir).awaitTermination()
-    records = deliveries.current_records(spark, RECORDS, output_dir).read()
+    lines, run = _backfill(spark, INTAKE_LINES, data_dir)
+    deliveries.start_upsert(lines, RECORDS, run).awaitTermination()
+    records = deliveries.current_records(spark, RECORDS, run.output_dir).read()
     return records.select(*RECORDS.labelled_schema.names, "exported_at", "file_name", "n_versions")
 
 
 def stream_daily_intake_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of each day's deliveries: rejects, lateness, class balance and gaps."""
-    lines, output_dir = _replay(spark, INTAKE_LINES, data_dir)
-    deliveries.start_daily_profile(lines, RECORDS, RULE_FEATURE_NAMES, output_dir).awaitTermination()
-    return deliveries.daily_table(spark, output_dir).read()
+    lines, run = _backfill(spark, INTAKE_LINES, data_dir)
+    deliveries.start_daily_profile(lines, RECORDS, RULE_FEATURE_NAMES, run).awaitTermination()
+    return deliveries.daily_table(spark, run.output_dir).read()
 
 
 def stream_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving records as matrix rows, under preprocessing fitted once on the training table."""
-    preprocessor = Preprocessor.fit(TRAIN_ROWS.read(spark, data_dir), RECORDS)
-    records, output_dir = _replay(spark, SCORE_ROWS, data_dir)
-    scoring.start_feature_matrix(records, preprocessor, output_dir).awaitTermination()
-    return scoring.appended_rows(spark, output_dir)
+    train = TRAIN_ROWS.read(spark, data_dir)
+    records, run = _backfill(spark, SCORE_ROWS, data_dir)
+    scoring.start_feature_matrix(records, train, RECORDS, run).awaitTermination()
+    return scoring.appended_rows(spark, run.output_dir)
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving records as labelled by a forest that was trained, saved and loaded beforehand."""
-    records, output_dir = _replay(spark, SCORE_ROWS, data_dir)
-    model_dir = f"{output_dir}/model"
+    records, run = _backfill(spark, SCORE_ROWS, data_dir)
+    model_dir = f"{run.output_dir}/model"
     train_model(TRAIN_ROWS.read(spark, data_dir), RECORDS, RandomForest()).save(spark, model_dir)
-    scoring.start_scoring(records, TrainedModel.load(spark, model_dir), output_dir).awaitTermination()
-    return scoring.appended_rows(spark, output_dir)
+    scoring.start_scoring(records, TrainedModel.load(spark, model_dir), run).awaitTermination()
+    return scoring.appended_rows(spark, run.output_dir)
 
 
 def stream_model_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """A scoreboard of all models, kept up to date while their held-out predictions arrive."""
-    oof, output_dir = _replay(spark, OOF_PROBS, data_dir)
+    oof, run = _backfill(spark, OOF_PROBS, data_dir)
     truth = training_truth(spark, data_dir)
-    probabilities.start_scoreboard(oof, truth, CLASSES, output_dir).awaitTermination()
-    return probabilities.scoreboard_table(spark, output_dir).read()
+    probabilities.start_scoreboard(oof, truth, CLASSES, run).awaitTermination()
+    return probabilities.scoreboard_table(spark, run.output_dir).read()
 
 
 def stream_blend_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The released blend's label for each record, given as soon as its last vector arrives."""
-    scores, output_dir = _replay(spark, SCORE_PROBS, data_dir)
-    probabilities.start_blending(scores, RELEASED_BLEND, RECORDS, output_dir).awaitTermination()
-    return probabilities.blended_labels(spark, output_dir).read()
+    scores, run = _backfill(spark, SCORE_PROBS, data_dir)
+    probabilities.start_blending(scores, RELEASED_BLEND, RECORDS, run).awaitTermination()
+    return probabilities.blended_labels(spark, run.output_dir).read()
 
 
-def _replay(spark: SparkSession, table: InputTable, data_dir: str) -> tuple[DataFrame, str]:
-    """The table as a stream, and a new folder for the job that reads it."""
-    output_dir = new_work_folder(spark, "stream")
-    return replay_table(spark, table, data_dir, f"{output_dir}/landing"), output_dir
+def _backfill(spark: SparkSession, table: InputTable, data_dir: str) -> tuple[DataFrame, StreamRun]:
+    return backfill(spark, table, data_dir, new_work_folder(spark, "stream"))

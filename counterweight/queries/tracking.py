@@ -28,6 +28,11 @@ def baseline_gate(
     return runs.release_gate(RUN_FILES.read(spark, data_dir), soft_floor)
 
 
+def malformed_run_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics files that give no score because their latest write cannot be read."""
+    return runs.malformed_files(RUN_FILES.read(spark, data_dir))
+
+
 def run_metrics_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 2
 ) -> DataFrame:

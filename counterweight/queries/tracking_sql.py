@@ -10,7 +10,8 @@ _LATEST = """
         FROM (SELECT DISTINCT * FROM run_files)
         WINDOW same_file AS (PARTITION BY run_id, file_path)
         QUALIFY written_at = max(written_at) OVER same_file),
-    scored AS (SELECT *, coalesce(doc->>'oof_ba', doc->>'oof_ba_tuned')::DOUBLE AS ba FROM latest)"""
+    scored AS (
+        SELECT *, coalesce(doc->>'oof_ba', doc->>'oof_ba_tuned')::DOUBLE AS ba FROM latest)"""
 
 _FOLDER_SCORES = f"""{_LATEST},
     folder_scores AS (
@@ -52,6 +53,9 @@ SELECT run_id, file_path, written_at, n_writes, doc IS NOT NULL AS readable, ba
        (doc->'fold_scores')::DOUBLE[] AS fold_scores, (doc->'thresholds')::DOUBLE[] AS thresholds
 FROM scored WHERE ends_with(file_path, '/metrics.json')"""
 
+MALFORMED_RUN_FILES = f"""
+SELECT run_id, file_path, written_at FROM ({RUN_METRICS_UPSERT}) WHERE NOT readable"""
+
 _SUMS = f"[{each('sum(p[@]::FLOAT::DOUBLE)', (1, 2, 3))}]"
 
 ARTIFACT_STORE_ROUNDTRIP = f"""

@@ -11,7 +11,7 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -70,15 +70,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(int(configured), spark.sparkContext.defaultParallelism)
 
 
-def broadcast_if_small(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Checkpoint and measure ``frame``; mark it for broadcast only if it fits ``max_bytes``."""
-    frame = checkpoint(frame)
-    row_bytes = F.lit(BYTES_PER_FIELD * len(frame.columns))
-    for name, kind in frame.dtypes:
-        if kind == "string":
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    n_bytes = frame.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(frame) if n_bytes <= max_bytes else frame
+def size_in_bytes(frame: DataFrame) -> Column:
+    """Aggregate: a generous estimate of the memory that a frame of scalar columns takes."""
+    texts = [f"nvl(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{BYTES_PER_FIELD * len(frame.columns)}L", *texts])
+    return F.expr(f"nvl(sum({row_bytes}), 0)")
+
+
+def broadcast_if_small(frame: DataFrame, n_bytes: int | None = None) -> DataFrame:
+    """Mark ``frame`` for broadcast only if it is small, measuring it unless its size is given."""
+    if n_bytes is None:
+        frame = checkpoint(frame)
+        n_bytes = frame.agg(size_in_bytes(frame)).first()[0]
+    return F.broadcast(frame) if n_bytes <= BROADCAST_BYTES else frame
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:

@@ -6,10 +6,14 @@ import re
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from counterweight.runtime import collect_bounded
+
+MAX_CLASSES = 100
+
 
 @dataclass(frozen=True)
 class Classes:
@@ -111,6 +115,19 @@ class TableSpec:
     def raw_features_only(self) -> TableSpec:
         return replace(self, flagged=(), interactions=())
 
+    @classmethod
+    def infer(cls, frame: DataFrame, key: str, target: str) -> TableSpec:
+        """Take every other column as a feature, by its type, and the sorted labels as classes."""
+        features = [field for field in frame.schema if field.name not in (key, target)]
+        labels = collect_bounded(frame.select(target).dropna().distinct(), MAX_CLASSES, "classes")
+        return cls(
+            key,
+            target,
+            Classes(tuple(sorted(row[0] for row in labels))),
+            numeric=tuple(f.name for f in features if isinstance(f.dataType, T.NumericType)),
+            categorical=tuple(f.name for f in features if isinstance(f.dataType, T.StringType)),
+        )
+
     def to_dict(self) -> dict[str, Any]:
         return {**asdict(self), "classes": self.classes.names}
 

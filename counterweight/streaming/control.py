@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from counterweight.runtime import shuffle_partitions
 from counterweight.sources.inputs import InputTable
 
 # Repeats may arrive however late, so state is never evicted and has to live on disk, not the heap.
@@ -18,7 +20,31 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_ROWS_WORTH_A_STATE_STORE = 100_000
+
+
+@dataclass(frozen=True)
+class StreamRun:
+    """Where a streaming job keeps its output and progress, and how it runs.
+
+    With ``every``, such as '1 minute', it keeps running; without, it ends once it has caught up.
+    ``state_partitions`` is fixed by the first start and defaults to the session's shuffle width.
+    """
+
+    output_dir: str
+    every: str | None = None
+    state_partitions: int | None = None
+
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start from the saved progress or, if there is none, from the beginning."""
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+        if self.state_partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        trigger = {"availableNow": True} if self.every is None else {"processingTime": self.every}
+        with _while_starting(spark, settings):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.output_dir}/progress")
 
 
 def watch_folder(
@@ -29,33 +55,25 @@ def watch_folder(
     return reader.parquet(folder)
 
 
-def replay_table(
-    spark: SparkSession, table: InputTable, data_dir: str, landing_dir: str, n_batches: int = 3
-) -> DataFrame:
-    """A stored table as a stream of about ``n_batches`` batches, to backfill a streaming job.
+def backfill(
+    spark: SparkSession, table: InputTable, data_dir: str, output_dir: str, n_batches: int = 3
+) -> tuple[DataFrame, StreamRun]:
+    """A stored table as a stream of about ``n_batches`` batches, and a run sized for it.
 
     A folder of Parquet files is streamed where it lies. Batches consist of whole files, so any
-    other table is first copied unchanged into several files in ``landing_dir``.
+    other table is first copied unchanged into several files in ``<output_dir>/landing``.
     """
     rows, folder = table.read(spark, data_dir), table.locate(spark, data_dir)
+    n_rows = rows.count()
     if not folder.endswith(".parquet") or len(rows.inputFiles()) < n_batches:
-        rows_per_file = math.ceil(rows.count() / n_batches)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(landing_dir)
-        rows, folder = spark.read.schema(table.schema).parquet(landing_dir), landing_dir
-    return watch_folder(spark, folder, table.schema, math.ceil(len(rows.inputFiles()) / n_batches))
-
+        folder = f"{output_dir}/landing"
+        rows.write.option("maxRecordsPerFile", math.ceil(n_rows / n_batches)).parquet(folder)
+        rows = spark.read.schema(table.schema).parquet(folder)
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, output_dir: str, every: str | None
-) -> StreamingQuery:
-    """Start from the progress saved in ``<output_dir>/progress``, or from the beginning.
-
-    With ``every``, such as '1 minute', the stream keeps running. Without, it works through what
-    has arrived and then ends.
-    """
-    trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    with _defaults(spark, _STATE_ON_DISK):
-        return writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/progress")
+    files_per_batch = max(1, round(len(rows.inputFiles()) / n_batches))
+    n_stores = min(1 + math.ceil(n_rows / _ROWS_WORTH_A_STATE_STORE), shuffle_partitions(spark))
+    stream = watch_folder(spark, folder, table.schema, files_per_batch)
+    return stream, StreamRun(output_dir, state_partitions=n_stores)
 
 
 def for_each_batch(
@@ -78,13 +96,16 @@ def for_each_batch(
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies them as it starts."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
+def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they can be restored right after."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in open_keys:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -13,7 +13,7 @@ from counterweight.operators import intake
 from counterweight.runtime import run_concurrently
 from counterweight.sources.tables import StoredTable, UpsertTable
 from counterweight.spec import TableSpec
-from counterweight.streaming.control import for_each_batch, start
+from counterweight.streaming.control import StreamRun, for_each_batch
 
 LATE_AFTER = timedelta(hours=24)
 _SECONDS_PER_DAY = 86_400
@@ -28,13 +28,11 @@ def current_records(spark: SparkSession, spec: TableSpec, output_dir: str) -> Up
     )
 
 
-def start_upsert(
-    lines: DataFrame, spec: TableSpec, output_dir: str, every: str | None = None
-) -> StreamingQuery:
+def start_upsert(lines: DataFrame, spec: TableSpec, run: StreamRun) -> StreamingQuery:
     """Upsert valid lines into :func:`current_records`, and add invalid ones to ``quarantine``."""
     spark = lines.sparkSession
-    records = current_records(spark, spec, output_dir)
-    quarantine = StoredTable(spark, f"{output_dir}/quarantine")
+    records = current_records(spark, spec, run.output_dir)
+    quarantine = StoredTable(spark, f"{run.output_dir}/quarantine")
 
     def store(parsed: DataFrame, batch_id: int) -> None:
         versions = intake.valid_lines(parsed).withColumn("n_versions", F.lit(1))
@@ -44,8 +42,7 @@ def start_upsert(
             lambda: quarantine.append(intake.rejected_lines(parsed), batch_id),
         )
 
-    writer = for_each_batch(intake.parse_distinct_lines(lines, spec), "append", store)
-    return start(spark, writer, output_dir, every)
+    return run.start(spark, for_each_batch(_parse_new_lines(lines, spec), "append", store))
 
 
 def daily_profile(parsed: DataFrame, spec: TableSpec, watched: Mapping[str, str]) -> DataFrame:
@@ -55,9 +52,10 @@ def daily_profile(parsed: DataFrame, spec: TableSpec, watched: Mapping[str, str]
     """
     valid = F.col("status") == "valid"
     delay = F.unix_micros("received_at") - F.unix_micros("exported_at")
+    labels = zip(spec.classes.columns("n"), spec.classes.names)
     among_valid = {
         "n_late": delay > LATE_AFTER // timedelta(microseconds=1),
-        **{n: F.col(spec.target) == c for n, c in zip(spec.classes.columns("n"), spec.classes.names)},
+        **{name: F.col(spec.target) == label for name, label in labels},
         **{f"n_{name}_missing": F.col(feature).isNull() for name, feature in watched.items()},
     }
     utc_day = F.floor(F.unix_seconds("exported_at") / _SECONDS_PER_DAY).cast("int")
@@ -78,15 +76,15 @@ def daily_table(spark: SparkSession, output_dir: str) -> StoredTable:
 
 
 def start_daily_profile(
-    lines: DataFrame,
-    spec: TableSpec,
-    watched: Mapping[str, str],
-    output_dir: str,
-    every: str | None = None,
+    lines: DataFrame, spec: TableSpec, watched: Mapping[str, str], run: StreamRun
 ) -> StreamingQuery:
     """Replace :func:`daily_table` with the running :func:`daily_profile` after every batch."""
-    table = daily_table(lines.sparkSession, output_dir)
-    profile = daily_profile(intake.parse_distinct_lines(lines, spec), spec, watched)
+    table = daily_table(lines.sparkSession, run.output_dir)
+    profile = daily_profile(_parse_new_lines(lines, spec), spec, watched)
     writer = profile.writeStream.outputMode("complete")
     writer = writer.foreachBatch(lambda days, _: table.replace(days))
-    return start(lines.sparkSession, writer, output_dir, every)
+    return run.start(lines.sparkSession, writer)
+
+
+def _parse_new_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    return intake.parse_lines(lines.dropDuplicates(intake.LINE_KEY), spec)

@@ -12,7 +12,7 @@ from counterweight.operators.panel import Panel
 from counterweight.operators.predictions import align_with_truth
 from counterweight.sources.tables import StoredTable
 from counterweight.spec import Classes, TableSpec
-from counterweight.streaming.control import for_each_batch, start
+from counterweight.streaming.control import StreamRun, for_each_batch
 
 
 def scoreboard_table(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -21,10 +21,10 @@ def scoreboard_table(spark: SparkSession, output_dir: str) -> StoredTable:
 
 
 def start_scoreboard(
-    oof: DataFrame, truth: DataFrame, classes: Classes, output_dir: str, every: str | None = None
+    oof: DataFrame, truth: DataFrame, classes: Classes, run: StreamRun
 ) -> StreamingQuery:
     """Keep every model's recalls against the static ``truth`` in :func:`scoreboard_table`."""
-    table, confusion = scoreboard_table(oof.sparkSession, output_dir), Confusion(classes)
+    table, confusion = scoreboard_table(oof.sparkSession, run.output_dir), Confusion(classes)
     totals = [F.count("*").cast("int").alias("n_folds"), *confusion.pooled()]
     columns = [
         "model",
@@ -39,7 +39,7 @@ def start_scoreboard(
 
     running = confusion.count(align_with_truth(oof, truth, classes), ["model", "fold"])
     writer = running.writeStream.outputMode("complete").foreachBatch(store)
-    return start(oof.sparkSession, writer, output_dir, every)
+    return run.start(oof.sparkSession, writer)
 
 
 def blended_labels(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -48,21 +48,16 @@ def blended_labels(spark: SparkSession, output_dir: str) -> StoredTable:
 
 
 def start_blending(
-    scores: DataFrame,
-    blend: Blend,
-    spec: TableSpec,
-    output_dir: str,
-    n_folds: int = 5,
-    every: str | None = None,
+    scores: DataFrame, blend: Blend, spec: TableSpec, run: StreamRun, n_folds: int = 5
 ) -> StreamingQuery:
     """Append a record to :func:`blended_labels` once all fold models of the blend have scored it.
 
     Repeats are dropped before they reach a record's running means. A complete record is thus
     never updated again, and is emitted in exactly one batch.
     """
-    table = blended_labels(scores.sparkSession, output_dir)
+    table = blended_labels(scores.sparkSession, run.output_dir)
     expected = scores.where(F.col("fold").between(0, n_folds - 1))
     running = blend.predict(Panel.scoring(expected, blend.models, spec.classes), spec.target)
     complete = running.where(F.col("n_vectors") == n_folds * len(blend.models))
     labels = complete.select("id", *spec.classes.columns("p"), spec.target)
-    return start(scores.sparkSession, for_each_batch(labels, "update", table.append), output_dir, every)
+    return run.start(scores.sparkSession, for_each_batch(labels, "update", table.append))

@@ -8,21 +8,31 @@ from pyspark.sql.streaming import StreamingQuery
 from counterweight.learning.model import TrainedModel
 from counterweight.learning.stack import Stack
 from counterweight.operators.features import Preprocessor
-from counterweight.streaming.control import start
+from counterweight.sources.tables import VersionedFolder
+from counterweight.spec import TableSpec
+from counterweight.streaming.control import StreamRun
 
 
 def start_feature_matrix(
-    records: DataFrame, preprocessor: Preprocessor, output_dir: str, every: str | None = None
+    records: DataFrame, train: DataFrame, spec: TableSpec, run: StreamRun
 ) -> StreamingQuery:
-    """Append each record's feature matrix row to :func:`appended_rows`."""
-    return _append(preprocessor.matrix(records), output_dir, every)
+    """Append each record's feature matrix row to :func:`appended_rows`.
+
+    Preprocessing is fitted on ``train`` before the first start and saved. A restart loads it, so
+    the codes keep their meaning even if ``train`` has changed since.
+    """
+    saved = VersionedFolder(records.sparkSession, f"{run.output_dir}/preprocessor")
+    if not saved.versions():
+        with saved.new_version() as path:
+            Preprocessor.fit(train, spec).save(path)
+    return _append(Preprocessor.load(records.sparkSession, saved.latest()).matrix(records), run)
 
 
 def start_scoring(
-    records: DataFrame, model: TrainedModel | Stack, output_dir: str, every: str | None = None
+    records: DataFrame, model: TrainedModel | Stack, run: StreamRun
 ) -> StreamingQuery:
     """Append each record's label and probabilities to :func:`appended_rows`."""
-    return _append(model.predict(records), output_dir, every)
+    return _append(model.predict(records), run)
 
 
 def appended_rows(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -30,6 +40,6 @@ def appended_rows(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(f"{output_dir}/rows")
 
 
-def _append(rows: DataFrame, output_dir: str, every: str | None) -> StreamingQuery:
-    writer = rows.writeStream.format("parquet").option("path", f"{output_dir}/rows")
-    return start(rows.sparkSession, writer, output_dir, every)
+def _append(rows: DataFrame, run: StreamRun) -> StreamingQuery:
+    writer = rows.writeStream.format("parquet").option("path", f"{run.output_dir}/rows")
+    return run.start(rows.sparkSession, writer)

@@ -9,7 +9,12 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from counterweight import Classes
+from counterweight.lifestyle import CLASSES
+from counterweight.operators.panel import Panel, panel_column
+from counterweight.queries.rules_sql import RULE_LABELS
 
 LABELS = ["fit", "at-risk", "unhealthy"]
 PROBABILITIES = ["p_fit", "p_at_risk", "p_unhealthy"]
@@ -68,3 +73,28 @@ def assert_proper_probabilities(frame: pd.DataFrame) -> None:
     values = frame[PROBABILITIES].to_numpy()
     assert (values >= 0).all()
     np.testing.assert_allclose(values.sum(axis=1), 1, atol=1e-5)
+
+
+def noisy_models(
+    n_rows: int, strengths: list[float], n_classes: int = 3
+) -> tuple[np.ndarray, np.ndarray]:
+    """Imbalanced label codes, and rows x models x classes of probabilities that lean to them."""
+    rng = np.random.default_rng(5)
+    labels = np.where(rng.random(n_rows) < 0.6, 1, rng.integers(0, n_classes, n_rows))
+    lean = np.eye(n_classes)[labels][:, None, :] * np.array(strengths)[:, None]
+    odds = np.exp(lean + rng.normal(size=lean.shape))
+    return labels, odds / odds.sum(axis=2, keepdims=True)
+
+
+def make_panel(spark: SparkSession, labels, probs: np.ndarray, classes: Classes = CLASSES) -> Panel:
+    n_rows, n_models, _ = probs.shape
+    cells = {panel_column(m, c): probs[:, m, c] for m in range(n_models) for c in classes.codes}
+    table = pa.table({"id": np.arange(n_rows), "label_code": np.int32(labels), **cells})
+    models = tuple(f"model {index}" for index in range(n_models))
+    return Panel(spark.createDataFrame(table), models, classes)
+
+
+def score_against_rule(predictions: pd.DataFrame, data_dir: str) -> float:
+    """Balanced accuracy on the unlabelled records, as far as the hand rule can label them."""
+    known = run_sql(RULE_LABELS, data_dir).to_pandas().query("complete").merge(predictions, on="id")
+    return balanced_accuracy(known.rule_label, known.health_condition)
