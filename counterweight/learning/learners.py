@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.ml import Estimator, Transformer
@@ -175,12 +176,13 @@ class BinnedLogistic(Logistic):
 
 @dataclass(frozen=True)
 class SparkEstimator(Learner):
-    """Any multiclass Spark ML classifier that takes weights and gives probabilities."""
+    """Any multiclass Spark ML classifier with weights and probabilities, and its parameters."""
 
-    estimator: Estimator
+    estimator: type[Estimator]
+    params: Mapping[str, Any] = field(default_factory=dict)
 
     def fit(self, examples: Examples) -> Classifier:
-        return self._fit_multiclass(self.estimator.copy(), examples)
+        return self._fit_multiclass(self.estimator(**self.params), examples)
 
 
 LEARNER_KINDS: dict[str, type[Learner]] = {

@@ -8,6 +8,11 @@ CSV_INGEST_VALIDATED = f"""
 WITH {PARSED_LINES}
 SELECT file_name, line_no, {RECORD_COLUMNS} FROM parsed WHERE status = 'valid'"""
 
+QUARANTINED_LINES = f"""
+WITH {PARSED_LINES}
+SELECT file_name, line_no, raw_line, status AS reason
+FROM parsed JOIN quoted USING (file_name, line_no) WHERE starts_with(status, 'bad_')"""
+
 CSV_REJECT_AUDIT = f"""
 WITH {PARSED_LINES}
 SELECT file_name, count(*) FILTER (line_no > 1) AS n_lines,

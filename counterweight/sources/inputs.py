@@ -106,6 +106,8 @@ def read_run_folder(spark: SparkSession, run_dir: str, run_id: int = 0) -> DataF
 
 
 def _json_files(spark: SparkSession, folder: str) -> DataFrame:
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder {folder}")
     prefix = files.qualified(spark, folder) + "/"
     reader = spark.read.format("binaryFile")
     found = reader.options(recursiveFileLookup=True, pathGlobFilter="*.json").load(folder)

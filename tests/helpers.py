@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -15,11 +18,30 @@ from counterweight import Classes
 from counterweight.lifestyle import CLASSES
 from counterweight.operators.panel import Panel, panel_column
 from counterweight.queries.rules_sql import RULE_LABELS
+from counterweight.sources import files
 
 LABELS = ["fit", "at-risk", "unhealthy"]
 PROBABILITIES = ["p_fit", "p_at_risk", "p_unhealthy"]
 
 
+class Stopped(Exception):
+    """Stands in for the job being killed."""
+
+
+@contextmanager
+def stop_before_finishing(table: str = "") -> Iterator[None]:
+    """Stop a job when it has written a table's data but not yet marked it as finished."""
+    write_text = files.write_text
+
+    def write_or_stop(spark, path, text):
+        if f"{table}/_finished/" in path:
+            raise Stopped
+        write_text(spark, path, text)
+
+    with patch.object(files, "write_text", write_or_stop):
+        yield
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
