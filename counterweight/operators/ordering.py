@@ -13,7 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from counterweight.runtime import checkpoint, local_frame, shuffle_partitions
+from counterweight.runtime import broadcast_if_small, checkpoint, local_frame, shuffle_partitions
 
 # Several ranges per task even out the hashing of ranges to tasks. The cap bounds the summaries.
 RANGES_PER_TASK = 4
@@ -21,27 +21,36 @@ MAX_RANGES = 100_000
 
 
 def with_running_totals(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    amounts: Sequence[str],
+    needed: Column | None = None,
 ) -> DataFrame:
     """Add ``<amount>_before`` and ``<amount>_total`` within each group of non-null ``keys``.
 
     The first is the sum over the group's earlier rows in ``order``, the second over all its rows.
     The rows are range-partitioned, so a large group spreads over as many tasks as it needs, and
     checkpointed, so the ranges are the same each time they are read.
+
+    Only the rows that meet ``needed``, a condition on the amounts and those sums, are returned.
+    It is first tried on each range summed up as one row, and a range that fails is never sorted.
     """
+    needed = F.lit(True) if needed is None else needed
     ranged = frame.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     ranged = checkpoint(ranged)
     piece = [*keys, "_range"]
     if ranged.rdd.getNumPartitions() <= 1:
         # Spark measured the rows and found them few enough for one task: nothing to carry over.
-        return ranged.withColumns(_window_sums(keys or piece, order, amounts)).drop("_range")
-
-    pieces = ranged.groupBy(*piece).agg(*[F.sum(amount).alias(amount) for amount in amounts])
-    carried = pieces.withColumns(_window_sums(keys, ["_range"], amounts)).drop(*amounts)
-    inside = _window_sums(piece, order, amounts)
-    names = [f"{amount}_before" for amount in amounts]
-    joined = ranged.join(carried, piece)
-    return joined.withColumns({name: F.col(name) + inside[name] for name in names}).drop("_range")
+        placed = ranged.withColumns(_window_sums(keys or piece, order, amounts))
+    else:
+        pieces = ranged.groupBy(*piece).agg(*[F.sum(amount).alias(amount) for amount in amounts])
+        carried = pieces.withColumns(_window_sums(keys, ["_range"], amounts)).where(needed)
+        inside = _window_sums(piece, order, amounts)
+        placed = ranged.join(broadcast_if_small(carried.drop(*amounts)), piece).withColumns(
+            {name: F.col(name) + inside[name] for name in inside if name.endswith("_before")}
+        )
+    return placed.where(needed).drop("_range")
 
 
 def _window_sums(

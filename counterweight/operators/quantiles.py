@@ -7,7 +7,9 @@ stays distributed however many distinct values there are.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,25 +50,25 @@ def exact_quantiles(
     A quantile interpolates linearly at position ``q * (n - 1)`` of the sorted non-null values,
     and is null if there are none.
     """
-    group = [*keys, "feature"]
-    numbers = counts.withColumn("value", F.col("value").cast("double"))
-    placed = with_running_totals(numbers, group, ["value"], ["n"])
-    return placed.groupBy(*group).agg(
-        F.sum("n").alias("n_values"), *[_quantile(q).alias(name) for name, q in levels.items()]
-    )
-
+    if not all(0 <= q <= 1 for q in levels.values()):
+        raise ValueError(f"Quantile levels must lie between 0 and 1, got {dict(levels)}")
+    first_rank, next_rank = F.col("n_before"), F.col("n_before") + F.col("n")
+    positions = {name: (F.col("n_total") - 1) * float(q) for name, q in levels.items()}
+    borders = {
+        name: (first_rank <= F.ceil(position)) & (next_rank > F.floor(position)) & (F.col("n") > 0)
+        for name, position in positions.items()
+    }
+    needed = reduce(operator.or_, borders.values(), F.col("n_total") == 0)
+
+    def quantile(name: str) -> Column:
+        value = F.when(borders[name], F.col("value").cast("double"))
+        below, above, share = F.min(value), F.max(value), F.max(positions[name] % 1)
+        between = below * (1 - share) + above * share
+        return F.when(below == above, below).otherwise(between).alias(name)
 
-def _quantile(q: float) -> Column:
-    if not 0 <= q <= 1:
-        raise ValueError(f"A quantile level must lie between 0 and 1, got {q}")
-
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when((F.col("n") > 0) & (F.col("n_before") <= rank), F.col("value")))
-
-    position = (F.col("n_total") - 1) * float(q)
-    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-    share = F.max(position - F.floor(position))
-    return F.when(below == above, below).otherwise(below * (1 - share) + above * share)
+    group = [*keys, "feature"]
+    placed = with_running_totals(counts, group, ["value"], ["n"], needed)
+    return placed.groupBy(*group).agg(F.max("n_total").alias("n_values"), *map(quantile, levels))
 
 
 def mode_of_counts() -> Column:

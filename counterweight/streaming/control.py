@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -76,6 +78,22 @@ def backfill(
     return stream, StreamRun(output_dir, state_partitions=n_stores)
 
 
+def thin_repeats(stream: DataFrame, key: list[str]) -> DataFrame:
+    """Keep one row per key in each chunk of rows that a task reads.
+
+    A stream's ``dropDuplicates``, unlike a table's, shuffles every copy of a row to one task.
+    Thinning first does what a map-side combine would, for which streams have no operator.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return stream.mapInArrow(first_of_each, stream.schema)
+
+
 def for_each_batch(
     stream: DataFrame, output_mode: str, store: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:

@@ -13,7 +13,7 @@ from counterweight.operators import intake
 from counterweight.runtime import run_concurrently
 from counterweight.sources.tables import StoredTable, UpsertTable
 from counterweight.spec import TableSpec
-from counterweight.streaming.control import StreamRun, for_each_batch
+from counterweight.streaming.control import StreamRun, for_each_batch, thin_repeats
 
 LATE_AFTER = timedelta(hours=24)
 _SECONDS_PER_DAY = 86_400
@@ -87,4 +87,5 @@ def start_daily_profile(
 
 
 def _parse_new_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
-    return intake.parse_lines(lines.dropDuplicates(intake.LINE_KEY), spec)
+    unseen = thin_repeats(lines, intake.LINE_KEY).dropDuplicates(intake.LINE_KEY)
+    return intake.parse_lines(unseen, spec)

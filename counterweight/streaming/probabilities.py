@@ -12,7 +12,7 @@ from counterweight.operators.panel import Panel
 from counterweight.operators.predictions import align_with_truth
 from counterweight.sources.tables import StoredTable
 from counterweight.spec import Classes, TableSpec
-from counterweight.streaming.control import StreamRun, for_each_batch
+from counterweight.streaming.control import StreamRun, for_each_batch, thin_repeats
 
 
 def scoreboard_table(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -37,7 +37,8 @@ def start_scoreboard(
     def store(per_fold: DataFrame, _: int) -> None:
         table.replace(per_fold.groupBy("model").agg(*totals).select(columns))
 
-    running = confusion.count(align_with_truth(oof, truth, classes), ["model", "fold"])
+    aligned = align_with_truth(thin_repeats(oof, ["model", "id"]), truth, classes)
+    running = confusion.count(aligned, ["model", "fold"])
     writer = running.writeStream.outputMode("complete").foreachBatch(store)
     return run.start(oof.sparkSession, writer)
 
@@ -56,8 +57,9 @@ def start_blending(
     never updated again, and is emitted in exactly one batch.
     """
     table = blended_labels(scores.sparkSession, run.output_dir)
-    expected = scores.where(F.col("fold").between(0, n_folds - 1))
-    running = blend.predict(Panel.scoring(expected, blend.models, spec.classes), spec.target)
+    expected = F.col("fold").between(0, n_folds - 1) & F.col("model").isin(*blend.models)
+    vectors = thin_repeats(scores.where(expected), ["id", "model", "fold"])
+    running = blend.predict(Panel.scoring(vectors, blend.models, spec.classes), spec.target)
     complete = running.where(F.col("n_vectors") == n_folds * len(blend.models))
     labels = complete.select("id", *spec.classes.columns("p"), spec.target)
     return run.start(scores.sparkSession, for_each_batch(labels, "update", table.append))

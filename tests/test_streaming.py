@@ -26,7 +26,7 @@ from counterweight.sources import files
 from counterweight.sources.inputs import INTAKE_LINES, OOF_PROBS, SCORE_PROBS
 from counterweight.sources.tables import StoredTable
 from counterweight.streaming import deliveries, probabilities, scoring
-from counterweight.streaming.control import StreamRun, backfill, watch_folder
+from counterweight.streaming.control import StreamRun, backfill, thin_repeats, watch_folder
 from tests.helpers import Stopped, assert_same_rows, run_sql, stop_before_finishing
 
 
@@ -129,6 +129,13 @@ def test_scoring_equals_scoring_the_whole_table(spark, small_data, awkward_data,
     assert_same_rows(scoring.appended_rows(spark, run.output_dir), at_once)
 
 
+def test_copies_are_thinned_before_they_are_shuffled(spark):
+    rows = spark.range(0, 3000, 1, 2).selectExpr("if(id % 3 = 0, -1, id) AS id", "'x' AS text")
+    thinned = thin_repeats(rows, ["id"])
+    assert thinned.where("id = -1").count() == 2
+    assert_same_rows(thinned.distinct(), rows.distinct())
+
+
 @pytest.mark.parametrize(("n_files", "is_copied"), [(1, True), (6, False)])
 def test_a_backfill_takes_several_batches(spark, small_data, tmp_path, n_files, is_copied):
     rows = SCORE_ROWS.read(spark, small_data)
