@@ -259,7 +259,7 @@ def search_bar(spark: SparkSession, args: Namespace) -> None:
     option("--run-dir", "one run's folder, holding ensemble, automl and foundation"),
     option("--runs-dir", "folder of numbered run folders"),
     option("--data-dir", "folder of a run_files table"),
-    option("--run-id", "the one run to judge among many", type=int),
+    option("--run-id", "the one run to check among many", type=int),
     option("--soft-floor", "score below which to flag", type=float, default=runs.SOFT_FLOOR),
     option("--require-automl", "fail a run that lacks the automl bar", action="store_true"),
 )

@@ -11,7 +11,7 @@ NULL_MARKS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
 _FIELD_AND_COMMA = r'((?:"[^"]*+")++|[^,]*+),'
 _DIGITS = r"\A[0-9]++\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_NOT_IN_A_DECIMAL = r"[^0-9eE.+-]"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_document"
 
@@ -27,17 +27,16 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
 
 
 def csv_fields(line: Column) -> Column:
-    """The fields of one CSV line as an array, quotes still on.
+    """The fields of one CSV line as an array, enclosing quotes removed and inner ones undoubled.
 
     ``from_csv`` is not used because it reuses one parser per task, and a stray control character
     in one line then leaks into the fields of the next.
     """
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
-    """A CSV field without its enclosing quotes, inner quotes undoubled."""
+def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
 
@@ -52,10 +51,20 @@ def parse_key(text: Column) -> Column:
     return F.when(text.rlike(_DIGITS), text.try_cast("bigint"))
 
 
-def parse_decimal(text: Column) -> Column:
-    """A finite decimal number, sign and exponent allowed, as a double; null for any other text."""
-    number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+def parse_numbers(texts: Column) -> Column:
+    """An array of texts as doubles, leniently; :func:`all_finite_decimals` checks the result."""
+    return F.transform(texts, lambda text: text.try_cast("double"))
+
+
+def all_finite_decimals(texts: Column, numbers: Column) -> Column:
+    """Whether each non-null text is a finite decimal number, sign and exponent allowed.
+
+    All else that a cast accepts, such as 'inf', '1d' or ' 1', has a character that no decimal has.
+    One search for those per row is several times cheaper than a pattern per number.
+    """
+    finite = F.filter(numbers, lambda number: F.abs(number) < float("inf"))
+    all_read = F.size(finite) == F.size(F.array_compact(texts))
+    return all_read & ~F.array_join(texts, "").rlike(_NOT_IN_A_DECIMAL)
 
 
 def parse_json_object(body: Column, schema: T.StructType) -> Column:

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
-from itertools import pairwise
 
 import numpy as np
 from pyspark.ml import Transformer, classification
@@ -20,6 +18,9 @@ from counterweight.sources import files
 # The one output column of the Spark ML models inside a classifier.
 PROBABILITY = "_probability"
 
+# A feature's position with a low and a high value; see linear_features.
+Term = tuple[int, float, float]
+
 
 class Scorer(ABC):
     n_classes: int
@@ -70,15 +71,15 @@ class MulticlassClassifier(Classifier):
 
 
 @dataclass(frozen=True)
-class BinnedClassifier(Classifier):
-    """One multiclass model that sees which bin each feature falls in, given the features' cuts."""
+class LinearClassifier(Classifier):
+    """One multiclass model on the :func:`linear_features` of the vector."""
 
-    cuts: Sequence[Sequence[float]]
+    terms: Sequence[Term]
 
     def with_probabilities(self, rows: DataFrame, output: str = "proba") -> DataFrame:
-        binned = with_bin_indicators(rows.withColumn("_unbinned", F.col("features")), self.cuts)
-        scored = _apply(self.stages[0], binned, output)
-        return scored.withColumn("features", F.col("_unbinned")).drop("_unbinned")
+        kept = rows.withColumn("_original", F.col("features"))
+        scored = _apply(self.stages[0], linear_features(kept, self.terms), output)
+        return scored.withColumn("features", F.col("_original")).drop("_original")
 
 
 @dataclass(frozen=True)
@@ -127,16 +128,21 @@ class Committee(Scorer):
         return rows.withColumn(output, F.array(*map(F.expr, sums))).drop(*votes)
 
 
-def with_bin_indicators(rows: DataFrame, cuts: Sequence[Sequence[float]]) -> DataFrame:
-    """Replace ``features`` by a 0/1 entry per feature and bin; a bin includes its upper cut."""
-    bins = ", ".join(
-        f"named_struct('feature', {index}, 'low', double('{low!r}'), 'high', double('{high!r}'))"
-        for index, edges in enumerate(cuts)
-        for low, high in pairwise([-math.inf, *edges, math.inf])
+def linear_features(rows: DataFrame, terms: Sequence[Term]) -> DataFrame:
+    """Replace ``features`` by one entry per term, which suits a linear model.
+
+    An entry is its feature clipped to the term's range and scaled to 0..1. If the range is a
+    single value, the entry is 1 where the feature has that value and else 0.
+    """
+    listed = ", ".join(
+        f"named_struct('at', {position}, 'low', {low!r}D, 'width', {high - low!r}D)"
+        for position, low, high in terms
     )
-    # A loop over a constant array; one expression per bin would outgrow a compiled method.
-    inside = "double(_values[bin.feature] > bin.low AND _values[bin.feature] <= bin.high)"
-    vector = array_to_vector(F.expr(f"transform(array({bins}), bin -> {inside})"))
+    offset = "(_values[term.at] - term.low)"
+    scaled = f"least(greatest({offset} / term.width, 0), 1)"
+    entry = f"if(term.width = 0, double({offset} = 0), {scaled})"
+    # A loop over a constant array: an expression per term would outgrow what the JVM compiles.
+    vector = array_to_vector(F.expr(f"transform(array({listed}), term -> {entry})"))
     unpacked = rows.withColumn("_values", vector_to_array("features"))
     return unpacked.withColumn("features", vector).drop("_values")
 

@@ -19,17 +19,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from counterweight.learning.classifiers import (
-    BinnedClassifier,
     ChainedClassifier,
     Classifier,
+    LinearClassifier,
     MulticlassClassifier,
-    with_bin_indicators,
+    linear_features,
 )
 from counterweight.learning.examples import Examples, FeatureLayout
 from counterweight.operators.labels import balanced_weight
 from counterweight.runtime import map_concurrently
 
 _TREES_PER_CHECKPOINT = 20
+_PERCENTILES = [percent / 100 for percent in range(1, 100)]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -138,7 +139,7 @@ class Logistic(Learner):
 
     penalty: float = 1.0
     max_iterations: int = 1000
-    tolerance: float = 1e-8
+    tolerance: float = 1e-6
 
     def fit(self, examples: Examples) -> Classifier:
         regression = LogisticRegression(
@@ -152,26 +153,27 @@ class Logistic(Learner):
 
 
 @dataclass(frozen=True, kw_only=True)
-class BinnedLogistic(Logistic):
-    """Logistic regression on one-hot quantile bins, which suits codes, steps and outliers alike."""
+class OneHotLogistic(Logistic):
+    """Logistic regression for a raw matrix: common codes one-hot, numbers clipped and scaled."""
 
-    bins: int = 16
-    max_iterations: int = 20
+    max_iterations: int = 25
 
     def fit(self, examples: Examples) -> Classifier:
-        names = examples.layout.names
+        layout = examples.layout
         unpacked = examples.rows.select(vector_to_array("features").alias("values"))
-        columns = unpacked.selectExpr(*[f"values[{i}] AS `{name}`" for i, name in enumerate(names)])
-        levels = [step / self.bins for step in range(1, self.bins)]
-        quantiles = columns.approxQuantile(list(names), levels, 0.1 / self.bins)
-        cuts = [sorted(set(found)) for found in quantiles]
+        columns = unpacked.selectExpr(*[f"values[{i}] AS _{i}" for i in range(len(layout.names))])
+        percentiles = columns.approxQuantile(columns.columns, _PERCENTILES, 0.005)
 
-        layout = FeatureLayout(
-            tuple(f"{name}_{i}" for name, edges in zip(names, cuts) for i in range(len(edges) + 1))
-        )
-        binned = replace(examples, rows=with_bin_indicators(examples.rows, cuts), layout=layout)
-        fitted = super().fit(binned)
-        return BinnedClassifier(fitted.n_classes, fitted.stages, cuts)
+        terms = []
+        for position, (name, found) in enumerate(zip(layout.names, percentiles)):
+            if name in layout.n_codes:
+                terms += [(position, code, code) for code in sorted(set(found))]
+            else:
+                terms.append((position, found[0], found[-1]))
+
+        rows = linear_features(examples.rows, terms)
+        expanded = replace(examples, rows=rows, layout=FeatureLayout(tuple(map(str, terms))))
+        return LinearClassifier(len(examples.classes), super().fit(expanded).stages, terms)
 
 
 @dataclass(frozen=True)
@@ -189,7 +191,7 @@ LEARNER_KINDS: dict[str, type[Learner]] = {
     "boosted_trees": BoostedTrees,
     "random_forest": RandomForest,
     "decision_tree": DecisionTree,
-    "binned_logistic": BinnedLogistic,
+    "one_hot_logistic": OneHotLogistic,
     "logistic": Logistic,
 }
 

@@ -10,10 +10,10 @@ from counterweight.learning.classifiers import Committee
 from counterweight.learning.cross_validation import score_side_by_side
 from counterweight.learning.examples import Examples
 from counterweight.learning.learners import (
-    BinnedLogistic,
     BoostedTrees,
     DecisionTree,
     Learner,
+    OneHotLogistic,
     RandomForest,
 )
 from counterweight.operators.weight_search import best_blend, random_draws, score_blends
@@ -22,7 +22,7 @@ _QUICK = {"shallow_tree": DecisionTree(depth=5), "deep_tree": DecisionTree(depth
 _MEDIUM = {**_QUICK, "forest": RandomForest(), "boosted": BoostedTrees()}
 _THOROUGH = {
     **_MEDIUM,
-    "logistic": BinnedLogistic(bins=32, max_iterations=100),
+    "logistic": OneHotLogistic(max_iterations=100),
     "large_forest": RandomForest(trees=100, depth=10, bins=255),
     "long_boosted": BoostedTrees(trees=100, learning_rate=0.1, bins=255),
 }

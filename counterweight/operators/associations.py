@@ -98,7 +98,7 @@ def correlation_matrix(frame: DataFrame, spec: TableSpec) -> DataFrame:
         F.get(names, F.col("pair")[0]).alias("variable_a"),
         F.get(names, F.col("pair")[1]).alias("variable_b"),
         "n_pairs",
-        "correlation",
+        F.expr("if(a = b, round(correlation), correlation)").alias("correlation"),
     )
 
 

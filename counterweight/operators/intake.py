@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterweight.functions.parsing import (
+    all_finite_decimals,
     csv_fields,
     evaluate_once,
     null_if_marked,
-    parse_decimal,
     parse_key,
-    unquote,
+    parse_numbers,
 )
 from counterweight.operators.labels import unknown_labels
 from counterweight.spec import TableSpec
@@ -37,25 +37,24 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """
     names, n_numeric = spec.labelled_schema.names, len(spec.numeric)
     line = F.col("raw_line")
-    texts = F.transform(csv_fields(line), lambda field: null_if_marked(unquote(field)))
+    texts = F.transform(csv_fields(line), null_if_marked)
     number_texts = F.slice("_texts", 2, n_numeric)
     converted = evaluate_once(
         evaluate_once(lines, _texts=texts),
         _key=parse_key(F.get("_texts", 0)),
-        _numbers=F.transform(number_texts, parse_decimal),
+        _numbers=parse_numbers(number_texts),
     )
     values = [
         F.col("_key"),
         *[F.get("_numbers", index) for index in range(n_numeric)],
         *[F.get("_texts", index) for index in range(1 + n_numeric, len(names))],
     ]
-    lost_a_number = F.size(F.array_compact("_numbers")) < F.size(F.array_compact(number_texts))
     status = (
         F.when(F.col("line_no") <= 1, "header")
         .when(line.isNull() | (line == ""), "blank")
         .when(F.size("_texts") != len(names), "bad_width")
         .when(F.isnull("_key"), "bad_id")
-        .when(lost_a_number, "bad_number")
+        .when(~all_finite_decimals(number_texts, F.col("_numbers")), "bad_number")
         .when(spec.label_code().isNull(), "bad_label")
         .otherwise("valid")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterweight.functions.probabilities import probabilities, total
-from counterweight.runtime import checkpoint
+from counterweight.runtime import broadcast_if_small, checkpoint
 from counterweight.spec import Classes
 
 # 32 buckets per unit of log-odds: under 4,000 buckets, each of under 530,000 distinct floats.
@@ -56,7 +56,8 @@ def approximate_auc(
     too_rough = F.coalesce(F.col("error_bound") > max_error, F.lit(False))
     rough = estimates.where(too_rough).select(*group)
     if not rough.isEmpty():
-        ranked = _areas(_exact_buckets(scores.join(rough, group, "left_semi"), group), group)
+        to_rank = scores.join(broadcast_if_small(rough), group, "left_semi")
+        ranked = _areas(_exact_buckets(to_rank, group), group)
         estimates = estimates.where(~too_rough).unionByName(ranked)
     return estimates.drop("error_bound")
 
@@ -93,7 +94,8 @@ def _wins_over_lower(group: Sequence[str], order: str) -> Column:
 
 
 def _exact_buckets(scores: DataFrame, group: Sequence[str]) -> DataFrame:
-    bucket = [*group, "bucket"]
+    # The bucket goes first: a sort is fastest when its first key tells most rows apart.
+    bucket = ["bucket", *group]
     per_score = scores.groupBy(*bucket, "score").agg(*_class_counts())
     ranked = per_score.withColumn("wins", _wins_over_lower(bucket, "score") + _pairs() / 2)
     return ranked.groupBy(*bucket).agg(

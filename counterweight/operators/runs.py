@@ -6,6 +6,8 @@ times, and its latest write counts even if an earlier one was better formed.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +44,18 @@ def metrics_files(run_files: DataFrame) -> DataFrame:
     return run_files.where(F.col("file_path").endswith("/metrics.json"))
 
 
+def split_by_time(run_files: DataFrame, n_batches: int) -> list[DataFrame]:
+    """All the writes, as batches that cover equal spans of time."""
+    moment = F.unix_micros("written_at")
+    first, last = (value or 0 for value in run_files.agg(F.min(moment), F.max(moment)).first())
+    edges = [first + (last + 1 - first) * step // n_batches for step in range(n_batches + 1)]
+    written_at = F.col("written_at")
+    return [
+        run_files.where((written_at >= start) & (written_at < end))
+        for start, end in pairwise(F.timestamp_micros(F.lit(edge)) for edge in edges)
+    ]
+
+
 def typed_metrics(writes: DataFrame) -> DataFrame:
     """Every write's body as typed columns, which are null unless it is ``readable``."""
     return evaluate_once(writes, doc=parse_json_object(F.col("body"), _METRICS_SCHEMA)).select(

@@ -47,7 +47,9 @@ def merge_deliveries(
     )
     parts = StoredTable(lines.sparkSession, f"{output_dir}/records", delivered.schema)
     in_base = F.max("in_base").alias("in_base")
-    table = UpsertTable(parts, lambda versions: intake.latest_versions(versions, spec, [in_base]))
+    table = UpsertTable(
+        parts, [spec.key], lambda versions: intake.latest_versions(versions, spec, [in_base])
+    )
 
     def merge() -> None:
         if not parts.versions():
@@ -74,7 +76,8 @@ class RunMetricsTable:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._ledger = StoredTable(spark, f"{folder}/writes")
-        self._latest = UpsertTable(StoredTable(spark, f"{folder}/latest"), _latest_write)
+        parts = StoredTable(spark, f"{folder}/latest")
+        self._latest = UpsertTable(parts, runs.FILE_KEY, _latest_write)
 
     def merge(self, run_files: DataFrame) -> None:
         """Take in a batch of writes, which may be late or repeat earlier ones."""

@@ -38,10 +38,8 @@ def run_metrics_upsert(
 ) -> DataFrame:
     """The latest typed metrics of every run and path, merged into a stored table batch by batch."""
     table = RunMetricsTable(spark, output_dir or new_work_folder(spark, "run-metrics"))
-    run_files = RUN_FILES.read(spark, data_dir)
-    batch = F.pmod(F.xxhash64(*runs.WRITE_KEY), F.lit(n_batches))
-    for number in range(n_batches):
-        table.merge(run_files.where(batch == number))
+    for batch in runs.split_by_time(RUN_FILES.read(spark, data_dir), n_batches):
+        table.merge(batch)
     return table.read()
 
 

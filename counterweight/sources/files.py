@@ -27,9 +27,14 @@ def qualified(spark: SparkSession, path: str) -> str:
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    if len(entries) == 0:
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # Fetched as the one text "{path,path}", because each entry alone takes several JVM calls.
+    apache = spark._jvm.org.apache
+    paths = apache.hadoop.fs.FileUtil.stat2Paths(entries)
+    joined = apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    return sorted(f",{joined}".split(f",{paths[0].getParent().toString()}/")[1:])
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

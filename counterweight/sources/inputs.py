@@ -21,8 +21,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     Columns are matched by name, and the usual marks for a missing value become null. A line of
     the wrong width fails the job; ``operators.intake`` sets such lines aside instead.
     """
-    text = spark.read.options(header=True, enforceSchema=False, escape='"', mode="FAILFAST")
-    return text.csv(path).select(
+    text = spark.read.csv(path, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    absent = [name for name in schema.names if name not in text.columns]
+    if absent:
+        raise ValueError(f"{path} lacks the columns {absent}")
+    return text.select(
         [null_if_marked(F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields]
     )
 
@@ -39,6 +42,8 @@ class InputTable:
         return next((path for path in paths if files.exists(spark, path)), None)
 
     def read_path(self, spark: SparkSession, path: str) -> DataFrame:
+        if not files.exists(spark, path):
+            raise FileNotFoundError(f"There is no table at {path}")
         if path.rstrip("/").endswith(_EXTENSIONS[1:]):
             return read_csv(spark, path, self.schema)
         return spark.read.schema(self.schema).parquet(path)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,12 +72,16 @@ class StoredTable(VersionedFolder):
 
     def read(self) -> DataFrame:
         """The table's rows; none before the first write, provided that the schema is known."""
-        paths = self.live_paths()
+        return self.read_parts(self.live_paths())
+
+    def read_parts(self, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of the :meth:`live_paths`."""
+        if paths:
+            reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+            return reader.parquet(*paths)
         if self.schema is None:
-            return self.spark.read.parquet(*paths or [self.latest()])
-        if not paths:
-            return local_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+            raise FileNotFoundError(f"Nothing has been saved in {self.folder}")
+        return local_frame(self.spark, [], self.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -101,20 +106,19 @@ class StoredTable(VersionedFolder):
         self.schema = self.schema or rows.schema
 
 
+@dataclass(frozen=True)
 class UpsertTable:
-    """A keyed table whose upserts cost as much as the batch, not as much as the table.
+    """A keyed table to which an upsert adds only the batch, rather than rewriting the table.
 
-    ``merge`` reduces rows to one per key, and must give the same result however the rows are
+    ``merge`` reduces rows to one per ``key``, and must give the same result however the rows are
     split into batches. Batches are stored reduced and merged on reading; once there are more than
     ``max_parts`` they are folded into a new full version.
     """
 
-    def __init__(
-        self, parts: StoredTable, merge: Callable[[DataFrame], DataFrame], max_parts: int = 16
-    ) -> None:
-        self.parts = parts
-        self.merge = merge
-        self.max_parts = max_parts
+    parts: StoredTable
+    key: list[str]
+    merge: Callable[[DataFrame], DataFrame]
+    max_parts: int = 64
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         self.parts.append(self.merge(rows), batch_id)
@@ -125,8 +129,16 @@ class UpsertTable:
         self.parts.replace(self.read())
 
     def read(self) -> DataFrame:
-        rows = self.parts.read()
-        return self.merge(rows) if len(self.parts.live_paths()) > 1 else rows
+        """One row per key. Rows of the full version that no batch touches bypass the merge."""
+        paths = self.parts.live_paths()
+        full = self.parts.read_parts(paths[:1])
+        if len(paths) <= 1:
+            return full
+        changes = self.parts.read_parts(paths[1:])
+        touched, untouched = (
+            full.join(changes.select(self.key), self.key, how) for how in ("left_semi", "left_anti")
+        )
+        return self.merge(touched.unionByName(changes)).unionByName(untouched)
 
 
 def publish(rows: DataFrame, folder: str) -> DataFrame:

@@ -24,6 +24,7 @@ def current_records(spark: SparkSession, spec: TableSpec, output_dir: str) -> Up
     n_versions = F.sum("n_versions").alias("n_versions")
     return UpsertTable(
         StoredTable(spark, f"{output_dir}/records"),
+        [spec.key],
         lambda versions: intake.latest_versions(versions, spec, [n_versions]),
     )
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import csv
 import io
+import math
 import random
+import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from counterweight.functions.parsing import csv_fields, unquote
+from counterweight.functions.parsing import all_finite_decimals, csv_fields, parse_numbers
 from counterweight.lifestyle import RECORDS, TRAIN_ROWS
 from counterweight.plans.ingestion import RunMetricsTable, ingest_lines, merge_deliveries
 from counterweight.queries import deliveries_sql, tracking_sql
@@ -34,10 +37,22 @@ def test_any_text_comes_back_from_a_csv_line(spark):
         return line.getvalue().removesuffix("\r\n")
 
     lines = local_frame(spark, zip(map(as_line, rows)), "line string")
-    parsed = lines.select(F.transform(csv_fields(F.col("line")), unquote))
+    parsed = lines.select(csv_fields(F.col("line")))
     assert [row[0] for row in parsed.collect()] == rows
 
 
+def test_exactly_the_finite_decimals_count_as_numbers(spark):
+    texts = ["".join(chars) for n in range(1, 6) for chars in product("1eE.+-", repeat=n)]
+    texts += ["1e999", "-1e999", "1e-999", "inf", "NAN", "1d", "0x1p3", " 1", "1\n", "1_0", "٣"]
+    rows = local_frame(spark, [([None, text, "2"],) for text in texts], "texts array<string>")
+
+    verdicts = rows.select(all_finite_decimals(rows.texts, parse_numbers(rows.texts))).collect()
+
+    decimal = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+    expected = [bool(decimal.fullmatch(text)) and math.isfinite(float(text)) for text in texts]
+    assert [row[0] for row in verdicts] == expected
+
+
 def test_loading_files_again_adds_no_rows(spark, awkward_data, tmp_path):
     lines = INTAKE_LINES.read(spark, awkward_data)
     for delivery in (lines.where("line_no < 30"), lines, lines):

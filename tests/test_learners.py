@@ -48,7 +48,7 @@ def test_every_learner_copes_with_awkward_rows_and_reloads(spark, awkward_exampl
     assert_same_rows(probabilities(Classifier.load(spark, str(tmp_path)), awkward_examples), found)
 
 
-@pytest.mark.parametrize("name", ["boosted_trees", "random_forest", "binned_logistic"])
+@pytest.mark.parametrize("name", ["boosted_trees", "random_forest", "one_hot_logistic"])
 @pytest.mark.parametrize("present", [[0], [0, 1]])
 def test_classes_absent_from_training_keep_their_place(awkward_examples, name, present):
     fitted = LEARNERS[name].fit(awkward_examples.of_classes(present))
@@ -89,10 +89,10 @@ def test_balancing_gives_every_class_the_same_prior(examples):
     assert prior(False) == pytest.approx(np.divide(examples.class_sizes, examples.n_rows))
 
 
-def test_the_binned_regression_learns_the_rule(spark, medium_data):
+def test_the_one_hot_regression_learns_the_rule(spark, medium_data):
     _, examples = prepare_examples(TRAIN_ROWS.read(spark, medium_data), RECORDS, n_folds=2)
-    held_out = FoldModels.fit(examples, LEARNERS["binned_logistic"].fit).out_of_fold(examples)
-    assert report_fold_scores("binned", held_out, CLASSES).oof_ba >= 0.85
+    held_out = FoldModels.fit(examples, LEARNERS["one_hot_logistic"].fit).out_of_fold(examples)
+    assert report_fold_scores("regression", held_out, CLASSES).oof_ba >= 0.85
 
 
 def test_a_search_out_of_time_keeps_its_first_candidate(examples):

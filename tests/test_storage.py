@@ -46,7 +46,9 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
 
 def test_upserts_survive_compaction_and_ignore_repeated_batches(spark, tmp_path):
     parts = StoredTable(spark, str(tmp_path))
-    table = UpsertTable(parts, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), 2)
+    table = UpsertTable(
+        parts, ["id"], lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), max_parts=2
+    )
 
     for batch_id in (0, 1, 1, 2, 2, 0, 3):
         table.upsert(spark.range(batch_id + 1).withColumn("n", F.lit(1)), batch_id)
