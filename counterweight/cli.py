@@ -32,7 +32,7 @@ from counterweight.plans import (
 )
 from counterweight.runtime import session_builder
 from counterweight.sources import inputs
-from counterweight.sources.inputs import InputTable
+from counterweight.sources.inputs import InputTable, record_tables
 from counterweight.sources.tables import publish
 from counterweight.spec import TableSpec
 from counterweight.streaming import deliveries, probabilities, scoring
@@ -75,7 +75,10 @@ TREES = option("--trees", "number of trees of every forest and booster", type=in
 def stats(spark: SparkSession, args: Namespace) -> None:
     """Write size, missing cells and label statistics of the record tables as JSON."""
     spec = _spec(args)
-    tables = {name: t.read_if_present(spark, args.data_dir) for name, t in _tables(spec).items()}
+    tables = {
+        name: table.read_if_present(spark, args.data_dir)
+        for name, table in record_tables(spec).items()
+    }
     exploration.write_table_statistics(tables, spec, args.output).show()
 
 
@@ -188,7 +191,7 @@ def train_subsample(spark: SparkSession, args: Namespace) -> None:
 )
 def predict(spark: SparkSession, args: Namespace) -> None:
     """Label records with a saved model or stack, and submit."""
-    records = _tables(_spec(args))["score"].read_path(spark, args.input)
+    records = record_tables(_spec(args))["score"].read_path(spark, args.input)
     prediction.run_batch_prediction(records, args.model, args.output_dir, args.run_dir)
 
 
@@ -395,21 +398,14 @@ def _spec(args: Namespace) -> TableSpec:
     return TableSpec.from_dict(load_config(args.table)) if args.table else lifestyle.RECORDS
 
 
-def _tables(spec: TableSpec) -> dict[str, InputTable]:
-    return {
-        "train": InputTable(lifestyle.TRAIN_ROWS.name, spec.labelled_schema),
-        "score": InputTable(lifestyle.SCORE_ROWS.name, spec.unlabelled_schema),
-    }
-
-
 def _labelled_records(spark: SparkSession, args: Namespace) -> tuple[DataFrame, TableSpec]:
     spec = _spec(args)
-    return _tables(spec)["train"].read(spark, args.data_dir), spec
+    return record_tables(spec)["train"].read(spark, args.data_dir), spec
 
 
 def _records(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame, TableSpec]:
     train, spec = _labelled_records(spark, args)
-    return train, _tables(spec)["score"].read(spark, args.data_dir), spec
+    return train, record_tables(spec)["score"].read(spark, args.data_dir), spec
 
 
 def _run_files(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -10,7 +10,7 @@ from counterweight.operators.blending import Blend
 from counterweight.operators.ceiling import Rule
 from counterweight.operators.panel import Panel
 from counterweight.operators.predictions import align_with_truth, truth_of
-from counterweight.sources.inputs import OOF_PROBS, SCORE_PROBS, InputTable
+from counterweight.sources.inputs import OOF_PROBS, SCORE_PROBS, InputTable, record_tables
 from counterweight.spec import Classes, Interaction, TableSpec
 
 CLASSES = Classes(("fit", "at-risk", "unhealthy"))
@@ -61,8 +61,7 @@ SOURCE = TableSpec(
     ),
 )
 
-TRAIN_ROWS = InputTable("train_rows", RECORDS.labelled_schema)
-SCORE_ROWS = InputTable("score_rows", RECORDS.unlabelled_schema)
+TRAIN_ROWS, SCORE_ROWS = record_tables(RECORDS).values()
 SOURCE_ROWS = InputTable("source_rows", SOURCE.labelled_schema)
 
 # Explains about 99% of the labels wherever its three features are known.

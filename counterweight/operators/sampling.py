@@ -75,6 +75,12 @@ def with_ordered_split(frame: DataFrame, key: str, validation_fraction: float =
     return placed.select("*", _side(F.col("place") > math.floor(train_fraction * n_rows)))
 
 
+def is_held_out(frame: DataFrame, key: str, validation_fraction: float = 0.2) -> Column:
+    """The validation side of :func:`with_ordered_split` as a condition; only keys are shuffled."""
+    sides = with_ordered_split(frame.select(key), key, validation_fraction)
+    return F.col(key) >= sides.where(F.col("side") == "validation").agg(F.min(key)).first()[0]
+
+
 def with_donor_values(
     frame: DataFrame, key: str, features: Sequence[str], seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -103,13 +103,15 @@ def report_ceiling(
     rule: Rule,
     best_known: float,
     own_score: float,
+    output_dir: str,
 ) -> DataFrame:
-    """Log how well the rule holds, since the ceiling rests on that, and return the ceiling."""
+    """The score ceiling. It rests on the rule, whose accuracy goes to ``rule_check.json``."""
     checks, ceiling = run_concurrently(
         train.sparkSession,
         check_rule(train, source, spec, rule).collect,
         lambda: score_ceiling(train, spec, rule, best_known, own_score),
     )
-    for check in checks:
-        log.info("Rule check: %s", check.asDict())
+    report = {check.dataset: check.asDict() for check in checks}
+    log.info("Rule check: %s", report)
+    files.write_json(train.sparkSession, f"{output_dir}/rule_check.json", report)
     return ceiling

@@ -17,7 +17,7 @@ from counterweight.operators.cleaning import MISSING_CATEGORY
 from counterweight.operators.metrics import Confusion
 from counterweight.operators.predictions import with_prediction
 from counterweight.operators.roc import exact_auc
-from counterweight.operators.sampling import with_ordered_split
+from counterweight.operators.sampling import is_held_out
 from counterweight.plans.reporting import submit
 from counterweight.runtime import checkpoint, run_concurrently
 from counterweight.sources import files
@@ -104,8 +104,7 @@ def run_holdout(
     The latest-metrics record, which names the model's path, is replaced last.
     """
     spark, spec = train.sparkSession, spec.without_flags()
-    split = with_ordered_split(train, spec.key, validation_fraction)
-    sided = split.withColumn("fold", (F.col("side") == "validation").cast("int"))
+    sided = train.withColumn("fold", is_held_out(train, spec.key, validation_fraction).cast("int"))
     preprocessor, examples = prepare_examples(sided, spec, None, seed, MISSING_CATEGORY)
     training, validation = examples.in_fold(0), examples.in_fold(1)
     model = TrainedModel(preprocessor, learner.fit(training))

@@ -17,6 +17,7 @@ from counterweight.lifestyle import (
 )
 from counterweight.operators import ceiling
 from counterweight.plans import exploration
+from counterweight.runtime import new_work_folder
 
 
 def rule_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,9 @@ def score_ceiling_report(
 ) -> DataFrame:
     """How high balanced accuracy can get, and what label noise and missing values each cost."""
     train, source = TRAIN_ROWS.read(spark, data_dir), SOURCE_ROWS.read_if_present(spark, data_dir)
-    return exploration.report_ceiling(train, source, RECORDS, HAND_RULE, best_known, own_score)
+    return exploration.report_ceiling(
+        train, source, RECORDS, HAND_RULE, best_known, own_score, new_work_folder(spark, "ceiling")
+    )
 
 
 def model_headroom(

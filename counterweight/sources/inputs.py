@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from counterweight.functions.parsing import null_if_marked
 from counterweight.sources import files
+from counterweight.spec import TableSpec
 
 # Spreadsheet exports are often CSV text under the wrong extension.
 _EXTENSIONS = (".parquet", ".csv", ".xls")
@@ -36,9 +37,11 @@ class InputTable:
 
     name: str
     schema: T.StructType
+    other_names: tuple[str, ...] = ()
 
     def locate(self, spark: SparkSession, data_dir: str) -> str | None:
-        paths = (f"{data_dir}/{self.name}{extension}" for extension in _EXTENSIONS)
+        names = (self.name, *self.other_names)
+        paths = (f"{data_dir}/{name}{extension}" for name in names for extension in _EXTENSIONS)
         return next((path for path in paths if files.exists(spark, path)), None)
 
     def read_path(self, spark: SparkSession, path: str) -> DataFrame:
@@ -59,6 +62,14 @@ class InputTable:
         return frame
 
 
+def record_tables(spec: TableSpec) -> dict[str, InputTable]:
+    """The labelled records as 'train' and the records to label as 'score'."""
+    return {
+        "train": InputTable("train_rows", spec.labelled_schema, ("train",)),
+        "score": InputTable("score_rows", spec.unlabelled_schema, ("test",)),
+    }
+
+
 def _schema(**types: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
 

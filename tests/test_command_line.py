@@ -75,8 +75,8 @@ def test_any_csv_table_can_be_described_and_trained_on(tmp_path):
     rng = np.random.default_rng(0)
     rows = pd.DataFrame({"ticket": range(400), "size": rng.random(400), "id": rng.random(400)})
     rows["outcome"] = np.where(rows["size"] > 0.8, "escalated", "closed")
-    rows.to_csv(tmp_path / "train_rows.csv", index=False)
-    rows.drop(columns="outcome").to_csv(tmp_path / "score_rows.csv", index=False)
+    rows.to_csv(tmp_path / "train.csv", index=False)
+    rows.drop(columns="outcome").to_csv(tmp_path / "test.csv", index=False)
     table = {"key": "ticket", "target": "outcome", "classes": ["closed", "escalated"]}
     write_file(tmp_path / "table.json", json.dumps({**table, "numeric": ["size", "id"]}))
 
