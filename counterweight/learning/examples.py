@@ -53,12 +53,12 @@ class FeatureLayout:
         )
         return array_to_vector(F.expr(f"array({', '.join(finite)})")).alias("features")
 
-    def metadata(self, n_rows: int) -> dict[str, Any]:
-        """Spark ML's description of the vector. It allows no more categories than rows."""
+    def metadata(self, max_categories: int) -> dict[str, Any]:
+        """Spark ML's description of the vector. A feature with more codes counts as a number."""
         attributes: dict[str, list[dict[str, Any]]] = {}
         for index, name in enumerate(self.names):
             n_codes = self.n_codes.get(name, 0)
-            if 2 <= n_codes <= min(_MAX_CATEGORIES, n_rows):
+            if 2 <= n_codes <= max_categories:
                 attributes.setdefault("nominal", []).append({"idx": index, "num_vals": n_codes})
             else:
                 attributes.setdefault("numeric", []).append({"idx": index})
@@ -174,8 +174,11 @@ class Examples:
         self, estimator: Estimator, label: Column, n_labels: int, weight: Column
     ) -> Transformer:
         label_metadata = {"ml_attr": {"type": "nominal", "num_vals": n_labels}}
+        # Spark ML refuses a feature with more categories than there are rows or bins.
+        n_bins = estimator.getMaxBins() if estimator.hasParam("maxBins") else _MAX_CATEGORIES
+        vector_metadata = self.layout.metadata(min(_MAX_CATEGORIES, self.n_rows, n_bins))
         training = self.rows.select(
-            F.col("features").alias("features", metadata=self.layout.metadata(self.n_rows)),
+            F.col("features").alias("features", metadata=vector_metadata),
             label.cast("double").alias("label", metadata=label_metadata),
             weight.alias("weight"),
             "set_aside",

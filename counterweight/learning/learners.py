@@ -56,16 +56,13 @@ class Learner(ABC):
 
 
 @dataclass(frozen=True, kw_only=True)
-class DecisionTree(Learner):
-    """A single tree. ``bins`` is the number of split points tried per numeric feature."""
+class TreeLearner(Learner):
+    """What learners of trees share. ``bins`` is the number of split points tried per feature."""
 
     depth: int = 7
     bins: int = 100
     min_leaf_rows: int = 20
 
-    def fit(self, examples: Examples) -> Classifier:
-        return self._fit_multiclass(DecisionTreeClassifier(**self._tree_params), examples)
-
     @property
     def _tree_params(self) -> dict[str, int]:
         return {
@@ -76,7 +73,15 @@ class DecisionTree(Learner):
 
 
 @dataclass(frozen=True, kw_only=True)
-class RandomForest(DecisionTree):
+class DecisionTree(TreeLearner):
+    """A single tree."""
+
+    def fit(self, examples: Examples) -> Classifier:
+        return self._fit_multiclass(DecisionTreeClassifier(**self._tree_params), examples)
+
+
+@dataclass(frozen=True, kw_only=True)
+class RandomForest(TreeLearner):
     """Bagged trees. All grow in the same passes, so more trees cost work but no more jobs."""
 
     trees: int = 10
@@ -94,7 +99,7 @@ class RandomForest(DecisionTree):
 
 
 @dataclass(frozen=True, kw_only=True)
-class BoostedTrees(DecisionTree):
+class BoostedTrees(TreeLearner):
     """Gradient-boosted trees for any number of classes.
 
     Spark ML boosts two classes only, so the classes are split off one at a time, largest first.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from counterweight.functions.statistics import clip
 from counterweight.operators.ordering import with_key_ranges
 from counterweight.operators.quantiles import exact_quantiles, mode_of_counts, value_counts
-from counterweight.operators.sketches import QUANTILE_ACCURACY
+from counterweight.operators.sketches import QUANTILE_ACCURACY, for_sketching
 from counterweight.runtime import checkpoint, collect_bounded, local_frame, union_all
 from counterweight.spec import TableSpec
 
@@ -131,7 +131,7 @@ def approximate_winsorize(
 ) -> DataFrame:
     """:func:`winsorize` with bounds from a sketch: two scans, and no shuffle of the values."""
     features = present(frame, features)
-    bounds = frame.approxQuantile(features, [lower, upper], 1 / QUANTILE_ACCURACY)
+    bounds = for_sketching(frame).approxQuantile(features, [lower, upper], 1 / QUANTILE_ACCURACY)
     return frame.withColumns(
         {name: clip(F.col(name), *found) for name, found in zip(features, bounds) if found}
     )

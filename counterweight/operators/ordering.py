@@ -13,11 +13,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from counterweight.functions.randomness import DEFAULT_SEED, random_fraction
 from counterweight.runtime import broadcast_if_small, checkpoint, local_frame, shuffle_partitions
 
 # Several ranges per task even out the hashing of ranges to tasks. The cap bounds the summaries.
 RANGES_PER_TASK = 4
 MAX_RANGES = 100_000
+_PROBES_PER_RANGE = 64
 
 
 def with_running_totals(
@@ -69,12 +71,15 @@ def _window_sums(
 def with_key_ranges(frame: DataFrame, key: str) -> DataFrame:
     """Add ``_range``, which never falls as the numeric ``key`` rises and splits the rows evenly.
 
-    The cuts come from a quantile sketch, so gaps and clusters among the keys do no harm. They are
-    fixed in the plan, which spares wide rows the checkpoint that range partitioning would need.
+    The cuts are quantiles of a few keys per range, so gaps and clusters among the keys do no harm.
+    They are fixed in the plan, which spares wide rows the checkpoint that range partitioning needs.
     """
     n_ranges = min(RANGES_PER_TASK * shuffle_partitions(frame.sparkSession), MAX_RANGES)
-    shares = [step / n_ranges for step in range(1, n_ranges)]
-    cuts = sorted(set(frame.approxQuantile(key, shares, 0.25 / n_ranges))) or [0.0]
+    probe_share = _PROBES_PER_RANGE * n_ranges / max(frame.count(), 1)
+    probes = frame.where(random_fraction("ranges", DEFAULT_SEED, key) < probe_share)
+    levels = ", ".join(f"{step / n_ranges!r}D" for step in range(1, n_ranges))
+    quantiles = f"percentile_approx(double(`{key}`), array({levels}), {4 * n_ranges})"
+    cuts = sorted(set(probes.selectExpr(quantiles).first()[0] or [0.0]))
     splits = [float("-inf"), *cuts, float("inf")]
     ranged = Bucketizer(splits=splits, inputCol=key, outputCol="_range").transform(frame)
     return ranged.withColumn("_range", F.col("_range").cast("int"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterweight.operators.quantiles import feature_name, melt
-from counterweight.runtime import union_all
+from counterweight.runtime import shuffle_partitions, union_all
 from counterweight.spec import TableSpec
 
 # The sketches aim at a quarter of the rank error of 0.001 that their users may count on.
@@ -18,26 +18,30 @@ QUANTILE_ACCURACY = 4_000
 _HLL_REGISTER_BITS = 14
 
 
+def for_sketching(frame: DataFrame) -> DataFrame:
+    """The rows in a number of tasks that follows the size of the cluster, not that of the table.
+
+    Every task yields a sketch of up to some 100 kB per feature, and all must be merged in the end.
+    """
+    return frame.coalesce(shuffle_partitions(frame.sparkSession))
+
+
 def approximate_quantiles(
     frame: DataFrame, spec: TableSpec, percents: Sequence[int] = (1, 25, 50, 75, 99)
 ) -> DataFrame:
     """Percentiles of each numeric feature per class and in ``scope`` 'all', with exact counts."""
     levels = [percent / 100 for percent in percents]
-    sketched = [
-        F.struct(
-            F.lit(feature).alias("feature"),
-            F.count(feature).alias("n_values"),
-            F.percentile_approx(feature, levels, QUANTILE_ACCURACY).alias("estimates"),
-        )
-        for feature in spec.numeric
-    ]
-    scope = F.when(F.grouping(spec.target) == 1, "all").otherwise(F.col(spec.target))
-    groups = frame.rollup(spec.target).agg(scope.alias("scope"), F.array(*sketched).alias("found"))
+    scoped = for_sketching(frame).withColumn("scope", F.explode(F.array(spec.target, F.lit("all"))))
     return (
-        groups.select("scope", F.inline("found"))
+        melt(scoped, spec.numeric, ["scope"])
+        .groupBy("position", "scope")
+        .agg(
+            F.count("value").alias("n_values"),
+            F.percentile_approx("value", levels, QUANTILE_ACCURACY).alias("estimates"),
+        )
         .select("*", F.posexplode("estimates").alias("level", "estimate"))
         .withColumn("pct", F.get(F.lit(list(percents)), "level"))
-        .select("feature", "scope", "pct", "n_values", "estimate")
+        .select(feature_name(spec.numeric), "scope", "pct", "n_values", "estimate")
     )
 
 
@@ -56,9 +60,11 @@ def approximate_distinct(
 
     summaries = [summary(feature) for feature in features]
     sketches = union_all(
-        melt(frame.agg(*summaries), features).withColumn("datasets", F.lit([name, together]))
+        melt(for_sketching(frame).agg(*summaries), features).withColumn(
+            "dataset", F.explode(F.lit([name, together]))
+        )
         for name, frame in tables.items()
-    ).withColumn("dataset", F.explode("datasets"))
+    )
     return sketches.groupBy(feature_name(features), "dataset").agg(
         F.sum("value.n").alias("n_values"),
         F.hll_sketch_estimate(F.hll_union_agg("value.sketch")).alias("n_distinct"),

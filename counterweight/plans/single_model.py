@@ -6,7 +6,6 @@ import logging
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from counterweight.functions.randomness import DEFAULT_SEED
 from counterweight.learning.cross_validation import FoldModels, report_fold_scores

@@ -100,6 +100,10 @@ def test_a_search_out_of_time_keeps_its_first_candidate(examples):
     assert search_models(examples, candidates, time_limit=0).tried == {"first": 1.0}
 
 
+def test_a_tree_may_have_fewer_bins_than_a_feature_has_categories(examples):
+    assert DecisionTree(bins=2).fit(examples).importances().sum() == pytest.approx(1)
+
+
 def test_an_unknown_kind_is_refused():
     with pytest.raises(ValueError, match="Unknown learner kind"):
         build_learner("perceptron")

@@ -1,14 +1,18 @@
 from __future__ import annotations
 
 import ast
+import subprocess
+import sys
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 import counterweight
 from counterweight import runtime
+from counterweight.functions import kernels
 
 
 def session_without_folder(master):
@@ -54,6 +58,12 @@ def test_a_bounded_collect_fails_rather_than_dropping_rows(spark):
         runtime.collect_bounded(spark.range(4), 3, "folds")
 
 
+def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
+    shipped = cloudpickle.dumps([kernels.count_hits, kernels.climb])
+    load = "import pickle, sys; sys.modules['counterweight'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_the_library_avoids_calls_that_break_on_a_cluster():
     unsafe = {"localCheckpoint", "crossJoin", "toPandas", "rand", "monotonically_increasing_id"}
     for path in Path(counterweight.__file__).parent.rglob("*.py"):
