@@ -118,14 +118,13 @@ class Committee(Scorer):
         return self.members[0].n_classes
 
     def with_probabilities(self, rows: DataFrame, output: str = "proba") -> DataFrame:
-        votes = [f"{output}_vote_{index}" for index in range(len(self.members))]
-        for member, vote in zip(self.members, votes):
-            rows = member.with_probabilities(rows, vote)
-        sums = [
-            " + ".join(f"{vote}[{code}] * {weight!r}D" for vote, weight in zip(votes, self.weights))
-            for code in range(self.n_classes)
-        ]
-        return rows.withColumn(output, F.array(*map(F.expr, sums))).drop(*votes)
+        # Adding each vote at once keeps rows narrow and each member's generated code apart.
+        vote = f"{output}_vote"
+        rows = rows.withColumn(output, F.lit([0.0] * self.n_classes))
+        for member, weight in zip(self.members, self.weights, strict=True):
+            added = F.expr(f"zip_with({output}, {vote}, (so_far, p) -> so_far + p * {weight!r}D)")
+            rows = member.with_probabilities(rows, vote).withColumn(output, added).drop(vote)
+        return rows
 
 
 def linear_features(rows: DataFrame, terms: Sequence[Term]) -> DataFrame:

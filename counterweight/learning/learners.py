@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from counterweight.config import from_settings
 from counterweight.learning.classifiers import (
     ChainedClassifier,
     Classifier,
@@ -205,4 +206,4 @@ def build_learner(kind: str, **settings: Any) -> Learner:
     """A learner from the name of its kind, as in a config file."""
     if kind not in LEARNER_KINDS:
         raise ValueError(f"Unknown learner kind {kind!r}; choose from {list(LEARNER_KINDS)}")
-    return LEARNER_KINDS[kind](**settings)
+    return from_settings(LEARNER_KINDS[kind], settings)

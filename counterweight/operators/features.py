@@ -68,16 +68,24 @@ class Preprocessor:
         """Flag the informative gaps, then fill all gaps."""
         return fill_nulls(with_missing_flags(frame, self.spec.flagged), self.fills)
 
+    def encode(self, frame: DataFrame, key: str | None = None) -> DataFrame:
+        """:meth:`impute`, and then replace the categories by their codes."""
+        return self.vocabulary.encode(self.impute(frame), key or self.spec.key)
+
     def matrix(
         self, frame: DataFrame, keep: Sequence[str] = (), key: str | None = None
     ) -> DataFrame:
         """The key, the spec's matrix columns in order and then the ``keep`` columns.
 
-        Columns are matched by name: extra ones are dropped, and a feature that the table lacks is
-        0. Numbers are narrowed to 32 bits last, after the derived features are computed.
+        Columns are matched by name: extra ones are dropped, and a feature the table lacks is 0.
         """
+        return self.complete(self.encode(frame, key), keep, key)
+
+    def complete(
+        self, encoded: DataFrame, keep: Sequence[str] = (), key: str | None = None
+    ) -> DataFrame:
+        """The :meth:`matrix` of encoded rows: derive features, and only then narrow to 32 bits."""
         spec, key = self.spec, key or self.spec.key
-        encoded = self.vocabulary.encode(self.impute(frame), key)
         derived = with_interactions(encoded, spec.interactions)
         types = {**dict.fromkeys(spec.categorical, "int"), **dict.fromkeys(spec.flags, "tinyint")}
         sources = {name: f"`{name}`" for name in derived.columns}

@@ -20,7 +20,7 @@ from counterweight.runtime import broadcast_if_small, checkpoint, shuffle_partit
 from counterweight.spec import TableSpec
 
 _BUCKET = ["_stratum", "_bucket"]
-_ROWS_PER_CYCLE = 10_000
+_ROWS_PER_CYCLE = 1_000
 
 
 def with_stratified_folds(

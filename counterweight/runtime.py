@@ -34,6 +34,8 @@ def session_builder(app_name: str = "counterweight") -> SparkSession.Builder:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.serializer", "org.apache.spark.serializer.KryoSerializer")
+        # The JVM only interprets longer methods; this makes Spark split them instead.
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         # A training run builds and compiles hundreds of small plans; these make each one cheaper.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.artifact.isolation.enabled", "false")

@@ -125,6 +125,13 @@ def test_tuning_on_a_custom_grid_equals_trying_each_value_in_turn(spark, n_class
     assert tuned_ba > start_ba
 
 
+def test_a_grid_too_fine_for_many_classes_is_refused():
+    classes = Classes(tuple("abcdefgh"))
+    assert ThresholdSearch(classes, grid=(0.5, 2.0))
+    with pytest.raises(ValueError, match="8 classes"):
+        ThresholdSearch(classes)
+
+
 def test_a_zero_threshold_is_tiny_rather_than_a_division_by_zero(spark):
     panel = make_panel(spark, [0, 0], np.array([[[0.0, 0.9, 0.1]], [[0.001, 0.9, 0.099]]]), CLASSES)
     labelled = Blend(panel.models, (1.0,), (0.0, 1.0, 1.0)).predict(panel, "label")

@@ -21,7 +21,6 @@ from counterweight.plans.ensemble import EnsembleSettings
 from counterweight.sources.artifacts import ArtifactStore
 from counterweight.sources.submissions import read_submission
 from counterweight.sources.tables import StoredTable
-from counterweight.streaming.deliveries import daily_table
 from tests.helpers import Stopped, assert_same_rows, read_table
 
 CONFIG = Path(__file__).parent.parent / "config" / "ensemble.toml"
@@ -47,6 +46,16 @@ def test_the_shipped_config_states_the_defaults():
     assert EnsembleSettings.from_config(load_config(CONFIG)) == EnsembleSettings()
 
 
+def test_a_config_may_be_yaml_and_its_typos_are_named(tmp_path, caplog):
+    pytest.importorskip("yaml")
+    config = tmp_path / "run.yaml"
+    for text in ("run: {n_fold: 3}", "learners: {a: {kind: decision_tree, n_fold: 3}}"):
+        write_file(config, text)
+        caplog.clear()
+        assert cli("train-ensemble", config=config, data_dir=tmp_path, output_dir=tmp_path) == 2
+        assert "Unknown settings ['n_fold']" in caplog.text
+
+
 def test_a_stopped_ensemble_resumes_but_changed_settings_retrain(spark, small_data, tmp_path):
     def train(**options):
         folders = {"data_dir": small_data, "output_dir": tmp_path}
@@ -184,11 +193,36 @@ def test_statistics_skip_a_table_that_is_not_there(small_data, tmp_path):
     assert list(read_json(tmp_path / "stats.json")) == ["score"]
 
 
-def test_a_stream_catches_up_and_ends(spark, small_data, tmp_path):
-    (tmp_path / "landing").mkdir()
-    shutil.copy(f"{small_data}/intake_lines.parquet", tmp_path / "landing")
-    assert cli("stream", "daily-profile", input=tmp_path / "landing", output_dir=tmp_path) == 0
-    assert not daily_table(spark, str(tmp_path)).read().isEmpty()
+@pytest.mark.parametrize(
+    ("job", "table", "output"),
+    [
+        ("upsert", "intake_lines", "records"),
+        ("daily-profile", "intake_lines", "daily"),
+        ("features", "score_rows", "rows"),
+        ("scoreboard", "oof_probs", "scoreboard"),
+        ("blend", "score_probs", "labels"),
+    ],
+)
+def test_a_stream_catches_up_and_ends(small_data, tmp_path, configure, job, table, output):
+    configure("spark.sql.shuffle.partitions", "2")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    shutil.copy(f"{small_data}/{table}.parquet", landing)
+
+    assert cli("stream", job, input=landing, output_dir=tmp_path, data_dir=small_data) == 0
+    assert any(len(pd.read_parquet(part)) for part in (tmp_path / output).rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("command", ["ingest", "merge"])
+def test_deliveries_load_with_a_quarantine(spark, small_data, tmp_path, command):
+    assert cli(command, data_dir=small_data, output_dir=tmp_path) == 0
+    for table in ("records", "quarantine"):
+        assert not StoredTable(spark, f"{tmp_path}/{table}").read().isEmpty()
+
+
+def test_training_on_a_sample_reports_its_classes(small_data, tmp_path):
+    assert cli("train-subsample", data_dir=small_data, output_dir=tmp_path, sample_size=200) == 0
+    assert sum(read_json(tmp_path / "metrics.json")["sample_dist"].values()) == 200
 
 
 def test_ready_made_jobs_are_listed_and_run_by_name(spark, small_data, tmp_path, capsys):

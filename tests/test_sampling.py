@@ -108,8 +108,7 @@ def test_split_handles_one_hot_stratum_among_many_tiny_ones(spark, as_if_large,
     assert validating == largest_remainder(dict(sorted(Counter(strata).items())), 60)
 
 
-def test_shuffling_keeps_the_values_and_cuts_their_ties(spark, medium_data, monkeypatch):
-    monkeypatch.setattr(sampling, "_ROWS_PER_CYCLE", 500)
+def test_shuffling_keeps_the_values_and_cuts_their_ties(spark, medium_data):
     before = read_table(medium_data, "train_rows").set_index("id").sort_index()
     after = to_pandas(splits.column_shuffle(spark, medium_data)).set_index("id").sort_index()
 
