@@ -29,7 +29,7 @@ _MAX_CATEGORIES = 32
 _LARGEST_FLOAT = 3.4e38
 
 # Training takes hundreds of passes; in smaller tasks, starting them costs more than their work.
-_ROWS_WORTH_A_TASK = 80_000
+_ROWS_WORTH_A_TASK = 16_000
 
 
 @dataclass(frozen=True)
@@ -113,11 +113,11 @@ class Examples:
         if not tallies:
             raise ValueError("There are no rows to train on")
 
-        n_rows = sum(tally.n_rows for tally in tallies)
-        n_tasks = min(math.ceil(n_rows / _ROWS_WORTH_A_TASK), rows.rdd.getNumPartitions())
         # Every running fit caches its own copy of the rows: overlap only enough to fill the cores.
+        n_folds = len({tally.fold for tally in tallies})
+        n_tasks = min(_tasks_per_fit(tallies, n_folds), rows.rdd.getNumPartitions())
         slots = Semaphore(max(2, 3 * rows.sparkSession.sparkContext.defaultParallelism // n_tasks))
-        return cls(rows.coalesce(n_tasks), layout, classes, seed, tallies, slots)
+        return cls(rows, layout, classes, seed, tallies, slots).shared_by(1)
 
     @classmethod
     def of(cls, records: DataFrame, preprocessor: Preprocessor, seed: int) -> Examples:
@@ -150,6 +150,10 @@ class Examples:
         """Whether there are rows both set aside and not."""
         return {tally.set_aside for tally in self.tallies} == {True, False}
 
+    def shared_by(self, n_fits: int) -> Examples:
+        """The same examples in no more tasks than pay off while ``n_fits`` run side by side."""
+        return replace(self, rows=self.rows.coalesce(_tasks_per_fit(self.tallies, n_fits)))
+
     def in_fold(self, fold: int) -> Examples:
         return self._subset("fold", [fold])
 
@@ -196,6 +200,10 @@ class Examples:
         return replace(self, rows=self.rows.where(F.col(column).isin(*values)), tallies=tallies)
 
 
+def _tasks_per_fit(tallies: Sequence[Tally], n_fits: int) -> int:
+    return math.ceil(sum(tally.n_rows for tally in tallies) / (_ROWS_WORTH_A_TASK * n_fits))
+
+
 def prepare_examples(
     train: DataFrame,
     spec: TableSpec,
