@@ -24,6 +24,11 @@ def utf8(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).cast("binary")
 
 
+def text_digest() -> Column:
+    """A key under which findings about a text are joined back to all the rows that hold it."""
+    return F.unhex(F.sha2(utf8(), 256))
+
+
 def text_portions(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
     """Runs of whole texts, each about ``PORTION_BYTES`` or one text long, and their rows."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + 64, dtype=np.int64)
@@ -32,18 +37,24 @@ def text_portions(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
 
 
 def per_text(
-    work: Callable[[list[bytes]], pa.Array | Sequence], kind: str, name: str = "text"
+    work: Callable[..., pa.Array | Sequence], kind: str, *others: Column, name: str = "text"
 ) -> Column:
-    """A column of SQL type ``kind``, computed by ``work`` from portions of the text column."""
+    """A column of SQL type ``kind``, computed by ``work`` from portions of the text column.
+
+    ``work`` gets a list of texts as bytes, then a list of values for each of the ``others``.
+    """
     spark_type = T.DataType.fromDDL(kind)
     arrow_type = to_arrow_type(spark_type)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        results = [pa.array(work(portion), arrow_type) for _, portion in text_portions(texts)]
+    def apply(texts: pa.Array, *columns: pa.Array) -> pa.Array:
+        results = [
+            pa.array(work(portion, *[column[rows].to_pylist() for column in columns]), arrow_type)
+            for rows, portion in text_portions(texts)
+        ]
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
     # Not being deterministic keeps Spark from repeating the call in the filters that use it.
-    return F.arrow_udf(apply, spark_type).asNondeterministic()(utf8(name))
+    return F.arrow_udf(apply, spark_type).asNondeterministic()(utf8(name), *others)
 
 
 def whole_groups(

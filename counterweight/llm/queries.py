@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from counterweight.llm.decontamination import contamination
+from counterweight.llm.license_scan import with_licenses
+from counterweight.llm.license_templates import PHRASES
 from counterweight.llm.minhash import Similarity
 from counterweight.llm.mixing import Mixture, allocate, repeating_weights
 from counterweight.llm.near_dedup import near_duplicate_groups
+from counterweight.llm.quality import fit_quality, with_quality
+from counterweight.llm.secret_scan import PATTERN_KINDS, with_secrets
 from counterweight.llm.suffix_dedup import remove_repeats
+from counterweight.llm.toxicity import fit_toxicity, with_toxicity
 
 TRAINING_MIXTURE = Mixture(repeating_weights(3, 1, 2), volume=1.5, max_epochs=2)
 
@@ -18,6 +24,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and how closely at most."""
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return contamination(docs, benchmark).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("bigint").alias("n_items"),
+        F.col("leaks.item_id").alias("item_ids"),
+        F.coalesce(F.array_max("leaks.similarity"), F.lit(0.0)).alias("similarity"),
+    )
+
+
 def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses when every repeat of a 100-byte string is removed."""
     return remove_repeats(read_table(spark, sf_dir, "documents"), min_bytes=100).select(
@@ -39,3 +57,64 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words the training mixture takes from each document."""
     allocated = allocate(read_table(spark, sf_dir, "documents"), TRAINING_MIXTURE)
     return allocated.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of a third of them."""
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    return with_quality(docs, fit_quality(docs, labels.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document is toxic, how likely that is, and the probability of each category."""
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return with_toxicity(docs, fit_toxicity(docs, labels)).select(
+        "doc_id",
+        (F.col("toxicity.toxic") >= 0.5).alias("toxic"),
+        F.col("toxicity.toxic").alias("score"),
+        F.col("toxicity").dropFields("toxic").alias("categories"),
+    )
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of the pattern matches, and all the spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda found: found["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.array_join(spans, ",")
+
+    return with_secrets(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS],
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's licenses: where the commonest phrases stand, all labels, the best score."""
+
+    def labels(licenses: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(licenses["label"])), ",")
+
+    phrases = F.filter("licenses", lambda found: found["template"] < len(PHRASES))
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return with_licenses(docs).select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("bigint").alias("n_base"),
+        F.array_min(phrases["first_word"]).alias("first_word"),
+        F.array_max(phrases["first_word"]).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max("licenses.score"), F.lit(0.0)).alias("score"),
+    )

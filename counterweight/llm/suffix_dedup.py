@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterweight.llm.arrays import GOLDEN, bounds_of, mix, octets, owners, ranges, run_bounds
-from counterweight.llm.batches import text_portions, utf8, whole_groups
+from counterweight.llm.batches import text_digest, text_portions, utf8, whole_groups
 from counterweight.llm.difference_cover import MIN_DEPTH, SuffixSorter
 from counterweight.llm.tables import broadcast_if_few, one_row_per_id, stage
 from counterweight.runtime import union_all
@@ -93,10 +93,8 @@ def _anchor_places(min_bytes: int) -> int:
 
 def _later_copies(texts: DataFrame, min_bytes: int) -> DataFrame:
     """All suffixes of the texts that an earlier document holds in full; they need no sorting."""
-    digests = texts.selectExpr(
-        "doc_id", "unhex(sha2(text, 256)) AS digest", f"length(text) - {min_bytes - 1} AS n"
-    )
-    digests = stage(digests, "digests")
+    n_windows = (F.length("text") - (min_bytes - 1)).alias("n")
+    digests = stage(texts.select("doc_id", text_digest().alias("digest"), n_windows), "digests")
     earliest = digests.groupBy("digest").agg(F.min("doc_id").alias("earliest"))
     later = digests.join(earliest, "digest").where("doc_id > earliest")
     return later.selectExpr("doc_id", "0 AS start", "n")

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from counterweight.operators.ordering import with_running_totals
 from counterweight.runtime import BYTES_PER_FIELD, broadcast_if_small, new_work_folder
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -39,9 +40,13 @@ def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
-def broadcast_if_few(staged: DataFrame) -> DataFrame:
-    """Mark a staged table of numbers for broadcast if its row count shows it to be small."""
-    return broadcast_if_small(staged, staged.count() * BYTES_PER_FIELD * len(staged.columns))
+def broadcast_if_few(staged: DataFrame, row_bytes: Column | None = None) -> DataFrame:
+    """Mark a staged table for broadcast if it is small.
+
+    ``row_bytes`` must bound the size of a row, unless all the columns are numbers.
+    """
+    row_bytes = F.lit(BYTES_PER_FIELD * len(staged.columns)) if row_bytes is None else row_bytes
+    return broadcast_if_small(staged, staged.agg(F.sum(row_bytes)).first()[0] or 0)
 
 
 def unused_name(frame: DataFrame, name: str) -> str:
@@ -80,29 +85,42 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return single.unionByName(chosen)
 
 
+def bounded_blocks(staged: DataFrame, key: str, size: Column, limit: int) -> Iterator[DataFrame]:
+    """Cut a table with a unique ``key`` into blocks whose sizes add up to ``limit`` and one row."""
+    sizes = staged.select(key, size.cast("bigint").alias("size"))
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    if total <= limit:
+        yield staged
+        return
+    placed = with_running_totals(sizes, [], [key], ["size"])
+    numbers = placed.selectExpr(key, f"size_before div {limit} AS block")
+    numbered = stage(staged.join(numbers, key).sortWithinPartitions("block"), "blocks")
+    for block in range(total // limit + 1):
+        yield numbered.where(F.col("block") == block).drop("block")
+
+
+def hash_sample(frame: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """The ``max_rows`` rows with the lowest hash of ``key``; few others reach the final sort."""
+    share = min((2 * max_rows + 100) / max(frame.count(), 1), 1.0)
+    draw = F.shiftrightunsigned(F.xxhash64(key), 11) / float(1 << 53)
+    return frame.where(draw <= share).orderBy(draw, key).limit(max_rows)
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, targets: Sequence[str], features: Column, max_rows: int
 ) -> pa.Table:
     """Fetch ``features`` and the 0/1 ``targets`` of at most ``max_rows`` labelled documents.
 
-    The documents are chosen, and ordered, by a hash of their id. Each counts once. Labels with a
-    null are left out, and where the labels of an id disagree, 1 wins.
+    The documents are chosen by a hash of their id, and each counts once. Labels with a null are
+    left out, and where the labels of an id disagree, 1 wins.
     """
     marks = [F.max((F.col(target).cast("int") > 0).cast("int")).alias(target) for target in targets]
-    chosen = (
-        labels.select("doc_id", *targets)
-        .dropna()
-        .groupBy("doc_id")
-        .agg(*marks)
-        .join(docs.select("doc_id").distinct(), "doc_id", "semi")
-        .withColumn("draw", F.xxhash64("doc_id"))
-        .orderBy("draw", "doc_id")
-        .limit(max_rows)
-    )
+    marked = labels.select("doc_id", *targets).dropna().groupBy("doc_id").agg(*marks)
+    present = stage(marked.join(docs.select("doc_id").distinct(), "doc_id", "semi"), "labels")
     described = (
         docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "draw", *targets, features.alias("features"))
+        .join(F.broadcast(hash_sample(present, "doc_id", max_rows)), "doc_id")
+        .select("doc_id", *targets, features.alias("features"))
     )
-    once = described.groupBy("doc_id", "draw", *targets).agg(F.max("features").alias("features"))
-    return once.toArrow().sort_by("draw")
+    once = described.groupBy("doc_id", *targets).agg(F.max("features").alias("features"))
+    return once.toArrow().sort_by("doc_id")

@@ -52,6 +52,11 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
+    def spelled(self, first: int, end: int) -> list[bytes]:
+        """The words from number ``first`` up to ``end``."""
+        places = zip(self.starts[first:end].tolist(), self.lengths[first:end].tolist())
+        return [self.data[start : start + length] for start, length in places]
+
     def hashes(self, max_bytes: int | None = None) -> np.ndarray:
         """A hash of each word, or of its first ``max_bytes`` bytes."""
         lengths = self.lengths if max_bytes is None else np.minimum(self.lengths, max_bytes)
