@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterweight.llm.decontamination import contamination
+from counterweight.llm.html_extraction import fit_extractor, weak_examples, with_main_text
 from counterweight.llm.license_scan import with_licenses
 from counterweight.llm.license_templates import PHRASES
 from counterweight.llm.minhash import Similarity
 from counterweight.llm.mixing import Mixture, allocate, repeating_weights
 from counterweight.llm.near_dedup import near_duplicate_groups
 from counterweight.llm.quality import fit_quality, with_quality
+from counterweight.llm.search import build_index, search
 from counterweight.llm.secret_scan import PATTERN_KINDS, with_secrets
 from counterweight.llm.suffix_dedup import remove_repeats
 from counterweight.llm.toxicity import fit_toxicity, with_toxicity
@@ -36,6 +38,13 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page, without what surrounds it."""
+    pages = read_table(spark, sf_dir, "pages")
+    extracted = with_main_text(pages, fit_extractor(weak_examples(pages)))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses when every repeat of a 100-byte string is removed."""
     return remove_repeats(read_table(spark, sf_dir, "documents"), min_bytes=100).select(
@@ -71,6 +80,13 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten best BM25 matches in the corpus for the whole text of every twentieth document."""
+    docs = read_table(spark, sf_dir, "documents")
+    queries = docs.where("doc_id % 20 = 0").selectExpr("doc_id AS query_id", "text")
+    return search(build_index(docs), queries, k=10)
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document is toxic, how likely that is, and the probability of each category."""
     docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
