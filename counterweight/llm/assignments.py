@@ -63,7 +63,8 @@ def assignments(text: str) -> list[Assignment]:
             assignment.parts.append(_ELEMENT_TEXT.match(text, target.end()).span())
         else:
             bare_until = _read_value(text, target.end(), names, assignment)
-        if assignment.name.lower() == "value" and found and found[-1].name.lower() in ("name", "key"):
+        previous = found[-1].name.lower() if found else None
+        if assignment.name.lower() == "value" and previous in ("name", "key"):
             spans = [part for part in found[-1].parts if isinstance(part, tuple)]
             assignment.name = "".join(text[start:end] for start, end in spans)
         found.append(assignment)

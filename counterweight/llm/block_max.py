@@ -35,7 +35,7 @@ _ROUNDING_ALLOWANCE = 0.9999
 
 @dataclass(frozen=True)
 class Shard:
-    """Posting lists of hashed terms. List ``i`` is ``docs`` and ``counts`` between two ``bounds``."""
+    """Posting lists of hashed terms: the ``docs`` and ``counts`` between each two ``bounds``."""
 
     doc_ids: np.ndarray
     lengths: np.ndarray

@@ -38,7 +38,7 @@ class BoostedTrees:
         depth: int = 6,
         rate: float = 0.3,
     ) -> BoostedTrees:
-        """Each tree sees the rows that are still badly predicted and a weighted draw of the rest."""
+        """Each tree sees the rows that are badly predicted and a weighted draw of the rest."""
         cuts = quantile_cuts(features, _BINS)
         bins = to_bins(features, cuts).astype(np.uint8)
         edges = np.array([np.append(own, [np.inf] * (_BINS - len(own))) for own in cuts])

@@ -111,8 +111,8 @@ class _ByFeature:
             odds += dense @ steps
         used = np.flatnonzero(weights)
         used = used[np.argsort(chosen[used])]
-        link = Link(self._features[chosen[used]], weights[used], dense_weights[:-1], dense_weights[-1])
-        return link, sigmoid(odds)
+        features = self._features[chosen[used]]
+        return Link(features, weights[used], dense_weights[:-1], dense_weights[-1]), sigmoid(odds)
 
     def _most_telling(self, label: np.ndarray, seen: np.ndarray) -> np.ndarray:
         """The features that go with the label beyond chance, by a G-test, strongest first."""

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from counterweight.llm.arrays import from_lists, lookup, mix, run_bounds, tally
 from counterweight.llm.batches import per_text, text_digest
 from counterweight.llm.simhash import MAX_WINDOW, BitVotes, HammingIndex
-from counterweight.llm.tables import bounded_blocks, broadcast_if_few, stage
+from counterweight.llm.tables import bounded_blocks, broadcast_if_few, per_key, stage
 from counterweight.llm.words import Words, rolling_hashes
 from counterweight.runtime import union_all
 
@@ -112,7 +112,7 @@ def _weighted_items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     items = items.select("item_id", F.monotonically_increasing_id().alias("item"), "hashed.*")
     items = stage(items.where(F.size("shingles") > 0), "items")
     uses = items.select("item", F.explode("shingles").alias("shingle"))
-    weights = uses.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
+    weights = per_key(uses, "shingle", F.log1p(items.count() / F.count("*")).alias("weight"))
     weighted = (
         uses.join(weights, "shingle")
         .groupBy("item")

@@ -67,7 +67,7 @@ def node_features(forest: Forest, trees: Trees) -> np.ndarray:
     link_density = trees.below(own_links) / np.maximum(chars, 1)
     stops = trees.below(np.array([text.count(".") + text.count(",") for text in forest.texts]))
 
-    is_title, is_article, is_main = (kinds == _KIND_OF_TAG[tag] for tag in ("h1", "article", "main"))
+    is_title, is_article, is_main = (kinds == _KIND_OF_TAG[t] for t in ("h1", "article", "main"))
     # An element around the declared content is a wrapper whatever its name, unless it is a part of
     # the page that has content of its own, such as a teaser or a comment.
     share = chars / np.maximum(chars[roots], 1)

@@ -21,7 +21,7 @@ from counterweight.llm.boosted_trees import BoostedTrees
 from counterweight.llm.dom import Forest
 from counterweight.llm.dom_features import MAIN_HINT, Trees, node_features
 from counterweight.llm.page_layouts import generated_page
-from counterweight.llm.tables import hash_sample
+from counterweight.llm.tables import hash_sample, stage
 
 _BLOCK_BREAK = "\n\n"
 
@@ -41,7 +41,8 @@ def weak_examples(pages: DataFrame, max_pages: int = 300, n_generated: int = 200
     sample = hash_sample(pages.select("html"), "html", max_pages)
     declared = sample.withColumn("main_text", per_text(_declared_texts, "string", name="html"))
     seeds = pages.sparkSession.range(n_generated)
-    return declared.where("main_text != ''").union(seeds.mapInArrow(generate, declared.schema))
+    generated = seeds.mapInArrow(generate, declared.schema)
+    return stage(declared.where("main_text != ''").union(generated), "page-examples")
 
 
 def fit_extractor(

@@ -8,6 +8,7 @@ lengths, punctuation, links and markup.
 from __future__ import annotations
 
 import random
+from itertools import batched
 
 from counterweight.llm.dom import HINT_WORDS
 
@@ -47,7 +48,8 @@ class _Layout:
             middle = _element("table", _element("tr", "".join(_element("td", c) for c in columns)))
         else:
             middle = self._wrapped("".join(columns))
-        top = self._some(self._notice, self._advert) + self._some(self._header, self._menu, share=0.8)
+        top = self._some(self._notice, self._advert)
+        top += self._some(self._header, self._menu, share=0.8)
         bottom = self._some(self._footer, share=0.9) + self._some(self._notice, share=0.15)
         return article if self._chance(0.04) else self._wrapped(top + middle + bottom)
 
@@ -61,7 +63,7 @@ class _Layout:
         parts = [self._passage(tag) for _ in range(self._random.choice([1, 1, 2, 4, 6, 10, 16]))]
         if len(parts) > 3 and self._chance(0.2):
             section = "section" if self._tag_share else "div"
-            parts = [_element(section, "".join(parts[at : at + 3])) for at in range(0, len(parts), 3)]
+            parts = [_element(section, "".join(some)) for some in batched(parts, 3)]
         for insert in (self._advert, self._notice, self._side, self._form, self._menu):
             if self._chance(0.2 * self._name_share):
                 parts.insert(self._random.randint(0, len(parts)), insert())
@@ -113,13 +115,15 @@ class _Layout:
         return _element("form", self._blurb(15) + "<input>")
 
     def _comments(self) -> str:
-        tag, size = self._random.choice(["div", "li", "article"]), self._random.choice([15, 50, 110])
+        tag = self._random.choice(["div", "li", "article"])
+        size = self._random.choice([15, 50, 110])
         author = self._random.choice(["a", "b", "div", "h4"])
         thread = self._many(
-            lambda: _element(tag, _element(author, self._filler(3)) + f"<p>{self._filler(size)}</p>")
+            lambda: _element(tag, f"{_element(author, self._filler(3))}<p>{self._filler(size)}</p>")
         )
         heading = self._some(lambda: _element("h3", self._filler(2)), share=0.6)
-        return self._region("comments", heading + (_element("ol", thread) if tag == "li" else thread))
+        thread = _element("ol", thread) if tag == "li" else thread
+        return self._region("comments", heading + thread)
 
     def _region(self, kind: str, content: str, own_tag: bool = True) -> str:
         if own_tag and kind in _OWN_TAGS and self._chance(self._tag_share):

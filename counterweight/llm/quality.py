@@ -68,7 +68,8 @@ def with_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     Each row is scored by its whole text alone. A null text scores as an empty one, whose
     statistics are all zero.
     """
-    return docs.withColumn("score", per_text(lambda texts: model.predict(describe(texts)), "double"))
+    score = per_text(lambda texts: model.predict(describe(texts)), "double")
+    return docs.withColumn("score", score)
 
 
 def describe(texts: list[bytes]) -> np.ndarray:

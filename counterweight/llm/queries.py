@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs. Each reads Parquet tables from one folder and reports on all their rows."""
+"""Ready-made corpus jobs. Each reads Parquet tables from a folder and covers all their rows."""
 
 from __future__ import annotations
 
@@ -105,7 +105,7 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.filter("secrets", lambda found: found["kind"].isin(*kinds))
 
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        spans = F.transform(secrets, lambda at: F.concat_ws(":", at.kind, at.start, at.end))
         return F.array_join(spans, ",")
 
     return with_secrets(read_table(spark, sf_dir, "documents")).select(

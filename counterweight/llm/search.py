@@ -56,7 +56,8 @@ def build_index(docs: DataFrame, shard_words: int = 4_000_000) -> SearchIndex:
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), utf8().alias("text"))
     texts = one_row_per_id(texts.where("doc_id IS NOT NULL"))
-    shards = stage(texts.mapInArrow(partial(_index, shard_words), _SHARD), "shards", rows_per_file=1)
+    shards = texts.mapInArrow(partial(_index, shard_words), _SHARD)
+    shards = stage(shards, "shards", rows_per_file=1)
     sizes = shards.select("terms", "bounds").mapInArrow(_list_sizes, "term bigint, n_docs int")
     frequencies = stage(sizes.groupBy("term").agg(F.sum("n_docs").alias("n_docs")), "frequencies")
     n_docs, n_words = shards.agg(F.sum("n_docs"), F.sum("n_words")).first()
@@ -138,7 +139,8 @@ def _stored_arrays(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, np.n
     for batch in batches:
         names = [name for name in batch.column_names if name in _SHARD_ARRAYS]
         for row in range(batch.num_rows):
-            yield {name: np.frombuffer(batch[name][row].as_py(), _SHARD_ARRAYS[name]) for name in names}
+            stored = {name: batch[name][row].as_py() for name in names}
+            yield {name: np.frombuffer(data, _SHARD_ARRAYS[name]) for name, data in stored.items()}
 
 
 def _list_sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

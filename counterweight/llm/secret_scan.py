@@ -76,7 +76,7 @@ def with_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", min_score: float = 0.5) -> DataFrame:
-    """``docs`` with each secret replaced by ``mask``. Other texts, null included, stay as they are."""
+    """``docs`` with each secret replaced by ``mask``. Other texts, and null, stay as they are."""
     redacted = per_text(partial(_redact, mask, min_score), "string")
     return docs.withColumn("text", F.coalesce(redacted, "text"))
 

@@ -20,7 +20,7 @@ class BitVotes:
     """Running counts of each bit of some word hashes, which make any window one subtraction."""
 
     def __init__(self, hashes: np.ndarray):
-        # Eight counts share a 64-bit number. What they carry into each other cancels in differences.
+        # Eight counts share a 64-bit number. Their carries into each other cancel in differences.
         bits = np.unpackbits(hashes.view(np.uint8)).view(np.uint64).reshape(-1, 8)
         self._totals = np.zeros((len(hashes) + 1, 8), np.uint64)
         np.cumsum(bits, axis=0, out=self._totals[1:])
@@ -46,14 +46,15 @@ class HammingIndex:
             self._tables.append((counts > 0, bounds_of(counts).astype(np.int32), members))
 
     def close_pairs(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places of probes and of stored fingerprints; a pair appears once per block it meets in."""
+        """Places of probes and of stored fingerprints, once for each block in which they meet."""
         found = []
         for block, (filled, bounds, members) in zip(_blocks(probes), self._tables):
             hits = np.flatnonzero(filled.take(block))
             keys = block[hits].astype(np.intp)
             counts = bounds[keys + 1] - bounds[keys]
             probe, stored = np.repeat(hits, counts), members[ranges(bounds[keys], counts)]
-            close = np.bitwise_count(probes[probe] ^ self._fingerprints.take(stored)) <= self._radius
+            distances = np.bitwise_count(probes[probe] ^ self._fingerprints.take(stored))
+            close = distances <= self._radius
             found.append((probe[close], stored[close]))
         return tuple(map(np.concatenate, zip(*found)))
 

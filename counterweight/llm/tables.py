@@ -49,6 +49,16 @@ def broadcast_if_few(staged: DataFrame, row_bytes: Column | None = None) -> Data
     return broadcast_if_small(staged, staged.agg(F.sum(row_bytes)).first()[0] or 0)
 
 
+def per_key(frame: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """``groupBy(key).agg(...)``, for a result that is joined back to rows with a hot ``key``.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, which a result that
+    is already partitioned by the key would not.
+    """
+    totals = frame.groupBy(F.struct(key).alias("grouped")).agg(*aggregates)
+    return totals.select("grouped.*", *totals.columns[1:])
+
+
 def unused_name(frame: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``frame`` has it."""
     taken = {column.lower() for column in frame.columns}

@@ -30,7 +30,8 @@ def folder(spark, tmp_path_factory):
         (key, text, "en", ["a", "b", None][(key or 0) % 3], len(text or ""))
         for key, text in [*texts.items(), (1, texts[1])]
     ]
-    docs = local_frame(spark, rows, "doc_id long, text string, lang string, source string, n_chars long")
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    docs = local_frame(spark, rows, schema)
     marks = [(n, int(n % 4 == 0)) for n in range(60)]
     tables = {
         "documents": with_clashing_columns(docs, "kept", "digest", "taken", "toxicity"),

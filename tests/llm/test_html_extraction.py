@@ -62,7 +62,7 @@ def model(spark):
         ("<p>&amp;lt; &#233;&#x1F600;&nbsp;&copy 1 < 2", ["&lt; é😀 © 1 < 2"]),
         ('<script>x="</p><p>"</script><style>p{}</STYLE><!-- <p>x --><title>x</title>a', ["a"]),
         ("<p title='>' data-x=\"<p>\">a</div></span><li>b<li>c", ["a", "b", "c"]),
-        ('a<span hidden>x<span>x</span>x</span>b<div style="display: none"><p>x</div>c', ["ab", "c"]),
+        ('a<i hidden>x<i>x</i>x</i>b<div style="display: none"><p>x</div>c', ["ab", "c"]),
         ("<p>a<button>x</button><select><option>x</select><svg/>b<script>x", ["ab"]),
         ("a<!-- never closed", ["a"]),
         (f"a&#{'9' * 5000};", ["a\N{REPLACEMENT CHARACTER}"]),

@@ -54,7 +54,7 @@ def test_reworded_notices_are_found_across_diagonals(spark, as_if_large):
 
 
 def test_each_notice_earns_its_own_label_and_no_similar_one(spark):
-    docs = documents(spark, [f"{prose(1, 9)}\n# {notice.text}.\n{prose(2, 9)}" for notice in NOTICES])
+    docs = documents(spark, [f"{prose(1, 9)}\n# {own.text}.\n{prose(2, 9)}" for own in NOTICES])
     found = by_id(with_licenses(docs))
     for doc_id, notice in enumerate(NOTICES):
         assert {span.label for span in found[doc_id].licenses} == {notice.label}
@@ -64,7 +64,8 @@ def test_odd_rows_columns_and_templates(spark):
     rows = [(1, "CC BY-NC"), (1, "CC BY-NC"), (1, "none"), (None, "cc by nc"), (2, None)]
     docs = with_clashing_columns(documents(spark, rows), "licenses", "voted", "spans", "fields")
     found = with_licenses(docs).collect()
-    assert sorted((row.n_words, len(row.licenses)) for row in found) == [(0, 0), (1, 0), *[(3, 1)] * 3]
+    counts = sorted((row.n_words, len(row.licenses)) for row in found)
+    assert counts == [(0, 0), (1, 0), *[(3, 1)] * 3]
     assert {(row.voted, row.spans, row.fields) for row in found} == {("mine",) * 3}
     assert with_licenses(docs.limit(0)).count() == 0
     with pytest.raises(ValueError, match="fewer than 3 words"):

@@ -30,9 +30,10 @@ def brute_force(texts, queries, k):
         for doc_id, bag in bags.items():
             norm = 1.2 * (0.25 + 0.75 * bag.total() / mean_length)
             if shared := sorted(asked.keys() & bag):
-                scores[doc_id] = sum(asked[t] * idf[t] * bag[t] * 2.2 / (bag[t] + norm) for t in shared)
+                gains = (asked[t] * idf[t] * bag[t] * 2.2 / (bag[t] + norm) for t in shared)
+                scores[doc_id] = sum(gains)
         best = sorted(scores, key=lambda doc_id: (-scores[doc_id], doc_id))[:k]
-        rows += [(query_id, rank, key, pytest.approx(scores[key])) for rank, key in enumerate(best, 1)]
+        rows += [(query_id, n, key, pytest.approx(scores[key])) for n, key in enumerate(best, 1)]
     return rows
 
 
@@ -42,14 +43,16 @@ def ask(spark, texts):
 
 def test_many_shards_and_query_blocks_match_brute_force(spark):
     vocabulary, odds = words("vocabulary", 3000), [1 / rank for rank in range(1, 3001)]
-    texts = [" ".join(random.Random(n).choices(vocabulary, odds, k=3 + n % 200)) for n in range(900)]
+    drawn = (random.Random(n).choices(vocabulary, odds, k=3 + n % 200) for n in range(900))
+    texts = list(map(" ".join, drawn))
     texts += [texts[40]] * 30 + [None, "", prose("long", 40_000)]
     random.Random(0).shuffle(texts)
     queries = [*texts[::25], vocabulary[0].upper(), "unheard-of", "", None, prose("long", 3000)]
     index = build_index(documents(spark, texts, partitions=2), shard_words=10_000)
     assert index.shards.count() > 2
     found = search(index, ask(spark, queries), k=7, block_terms=2000)
-    assert sorted(found.collect()) == brute_force(dict(enumerate(texts)), dict(enumerate(queries)), 7)
+    expected = brute_force(dict(enumerate(texts)), dict(enumerate(queries)), 7)
+    assert sorted(found.collect()) == expected
 
 
 def test_most_documents_are_never_scored():
@@ -58,7 +61,8 @@ def test_most_documents_are_never_scored():
     asked = np.unique(terms[:50])
     having = np.array([(terms.reshape(-1, 50) == term).any(axis=1).sum() for term in asked])
     ones, idf = np.ones(len(asked), int), np.log1p((4000.5 - having) / (having + 0.5))
-    query = Queries(np.array([0, len(asked)]), np.arange(len(asked)), ones, asked, idf, 50, 1.2, 0.75)
+    bounds, places = np.array([0, len(asked)]), np.arange(len(asked))
+    query = Queries(bounds, places, ones, asked, idf, mean_length=50, k1=1.2, b=0.75)
     searcher = ShardSearch(shard, query)
     [(ids, _)] = searcher.top(5, np.zeros(1))
     assert ids[0] == 0 and searcher.n_scored < 1000
