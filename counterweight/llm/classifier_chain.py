@@ -20,7 +20,12 @@ from counterweight.llm.arrays import bounds_of, lookup, run_bounds, sigmoid
 _MAX_FEATURES = 2048
 # The G statistic that a feature unrelated to the category exceeds once in a thousand.
 _MIN_EVIDENCE = 10.83
-_L1, _L2 = 0.5, 0.02
+# An adaptive lasso: a feature's penalty is this over its G statistic. A telling word thus gets its
+# full weight even where it always comes with others, and a chance companion gets none.
+_LASSO = 20.0
+# Ridge penalties. Left free, the bias would sink until one telling word could not outweigh it.
+_CHAIN_RIDGE, _BIAS_RIDGE = 0.002, 1.0
+_DAMPING = 0.02
 _SWEEPS, _FULL_SWEEP_EVERY = 40, 13
 
 
@@ -86,25 +91,26 @@ class _ByFeature:
         self, earlier: np.ndarray, label: np.ndarray, seen: np.ndarray
     ) -> tuple[Link, np.ndarray]:
         """Fit on the ``seen`` rows by coordinate descent; also give every row's probability."""
-        chosen = self._most_telling(label, seen)
+        chosen, evidence = self._most_telling(label, seen)
         holders = [self._rows[self._bounds[at] : self._bounds[at + 1]] for at in chosen]
         dense = np.column_stack([earlier, np.ones(len(label))])
         weights, dense_weights = np.zeros(len(chosen)), np.zeros(dense.shape[1])
         dense_weights[-1] = np.log(((label & seen).sum() + 0.01) / ((~label & seen).sum() + 1))
+        ridges = np.array([_CHAIN_RIDGE] * earlier.shape[1] + [_BIAS_RIDGE])
         odds = dense @ dense_weights
         for sweep in range(_SWEEPS if (label & seen).any() else 0):
             active = np.flatnonzero(weights) if sweep % _FULL_SWEEP_EVERY else range(len(chosen))
             for at in active:
                 rows = holders[at]
                 chance, counted = sigmoid(odds[rows]), seen[rows]
-                slope = (chance - label[rows]) @ counted + _L1 + _L2 * weights[at]
-                curve = (chance * (1 - chance)) @ counted + _L2
+                slope = (chance - label[rows]) @ counted + _LASSO / evidence[at]
+                curve = (chance * (1 - chance)) @ counted + _DAMPING
                 step = max(min(-slope / curve, 2.0), -1.0, -weights[at])
                 weights[at] += step
                 odds[rows] += step
             chance = sigmoid(odds)
-            slopes = ((chance - label) * seen) @ dense + _L2 * dense_weights
-            curves = (dense.T * chance * (1 - chance) * seen) @ dense + _L2 * np.eye(len(slopes))
+            slopes = ((chance - label) * seen) @ dense + ridges * dense_weights
+            curves = (dense.T * chance * (1 - chance) * seen) @ dense + np.diag(ridges)
             steps = np.linalg.solve(curves, -slopes)
             steps /= max(np.abs(steps).max(), 1.0)
             dense_weights += steps
@@ -114,10 +120,10 @@ class _ByFeature:
         features = self._features[chosen[used]]
         return Link(features, weights[used], dense_weights[:-1], dense_weights[-1]), sigmoid(odds)
 
-    def _most_telling(self, label: np.ndarray, seen: np.ndarray) -> np.ndarray:
-        """The features that go with the label beyond chance, by a G-test, strongest first."""
+    def _most_telling(self, label: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The features that go with the label beyond chance, strongest first, and their G."""
         if not len(self._features):
-            return np.zeros(0, np.int64)
+            return np.zeros(0, np.int64), np.zeros(0)
         classes = (label & seen, ~label & seen)
         sizes = np.array([[members.sum()] for members in classes])
         starts = self._bounds[:-1]
@@ -130,4 +136,5 @@ class _ByFeature:
             evidence += 2 * (observed * np.log((observed + 1e-9) / (expected + 1e-9))).sum(axis=0)
         evidence[having[0] * sizes[1] <= having[1] * sizes[0]] = 0
         telling = np.flatnonzero(evidence >= _MIN_EVIDENCE)
-        return telling[np.argsort(-evidence[telling], kind="stable")[:_MAX_FEATURES]]
+        chosen = telling[np.argsort(-evidence[telling], kind="stable")[:_MAX_FEATURES]]
+        return chosen, evidence[chosen]

@@ -1,7 +1,8 @@
 """Score documents for toxicity with a chain of linear models, one for each category.
 
-A text's features are its distinct words and their stems, so that a word is also recognised in
-forms that the labelled documents lack. Scoring is one pass over the corpus without a shuffle.
+A text's features tell which words and stems it has, and which of them more than once. The stems
+let a word be recognised in forms that the labelled documents lack. Scoring is one pass over the
+corpus without a shuffle.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ SEED_WORDS = {
     "threat": ("kill", "murder", "shoot", "stab", "strangle", "hurt"),
 }
 _STEM_BYTES = (4, 6)
+# The bit that marks the feature of a word or stem that a text has more than once.
+_AGAIN = 1 << 31
 _SIEVE_SIZE = 1 << 18
 
 
@@ -54,7 +57,7 @@ def fit_toxicity(
     derived = {}
     for category in (name for name in seed_words if name not in given):
         seeds = Words.normalised([word.encode() for word in seed_words[category]]).hashes()
-        places = np.flatnonzero(np.isin(features, seeds.astype(np.int32)))
+        places = np.flatnonzero(np.isin(features, _feature_of(seeds)))
         derived[category] = given[categories[-1]] * np.diff(np.searchsorted(places, bounds))
     return ClassifierChain.fit(features, bounds, derived | given, folds)
 
@@ -80,15 +83,21 @@ def _probabilities(chain: ClassifierChain) -> Column:
     return per_text(partial(_score, chain, sieve), kind)
 
 
+def _feature_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & (_AGAIN - 1)).astype(np.int32)
+
+
 def _row_features(texts: list[bytes], sieve: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a row and a feature. A ``sieve`` spares sorting unused features."""
     words, keys = Words.normalised(texts), []
     rows = owners(words.bounds) << 32
     for max_bytes in (None, *_STEM_BYTES):
-        key = rows | words.hashes(max_bytes).view(np.int64) & 0xFFFFFFFF
+        key = rows | _feature_of(words.hashes(max_bytes))
+        key = key[words.lengths > (max_bytes or 0)]
         keys.append(key if sieve is None else key[sieve[key & (_SIEVE_SIZE - 1)]])
-    distinct = tally(np.concatenate(keys))[0]
-    return distinct >> 32, distinct.astype(np.int32)
+    distinct, counts = tally(np.concatenate(keys))
+    pairs = np.sort(np.append(distinct, distinct[counts > 1] | _AGAIN))
+    return pairs >> 32, pairs.astype(np.int32)
 
 
 def _features(texts: list[bytes]) -> pa.Array:
