@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterweight.llm.tables import stage
+from counterweight.llm.tables import per_key, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    return per_key(edges, "node", F.min("root").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from counterweight.llm.arrays import from_lists
 from counterweight.llm.batches import per_text, whole_groups
 from counterweight.llm.components import connected_components
 from counterweight.llm.minhash import Similarity, least_difference, parity_sketch
-from counterweight.llm.tables import broadcast_if_few, one_row_per_id, stage
+from counterweight.llm.tables import broadcast_if_few, one_row_per_id, per_key, stage
 from counterweight.runtime import union_all
 
 _SIGNED = "n_shingles bigint, digest binary, signature array<int>"
@@ -68,7 +68,7 @@ def _groups(docs: DataFrame, similarity: Similarity, tile_rows: int) -> DataFram
     signed = stage(signed.select("doc_id", "set.*"), "signatures")
 
     filled = signed.where("n_shingles > 0")
-    earliest = filled.groupBy("digest").agg(F.min("doc_id").alias("twin"))
+    earliest = per_key(filled, "digest", F.min("doc_id").alias("twin"))
     twins = filled.join(earliest, "digest").where("doc_id > twin").select("doc_id", "twin")
     twins = broadcast_if_few(stage(twins, "equal-sets"))
     prefixes = stage(_prefixes(filled.join(twins, "doc_id", "anti"), similarity), "prefixes")
@@ -100,7 +100,7 @@ def _prefixes(signed: DataFrame, similarity: Similarity) -> DataFrame:
     postings = signed.selectExpr("doc_id", "posexplode(signature)").selectExpr(
         "doc_id", "shiftleft(bigint(pos), 32) | (col & 4294967295) AS token"
     )
-    shared = postings.groupBy("token").count().where("count > 1")
+    shared = stage(postings.groupBy("token").count().where("count > 1"), "shared-lists")
     n_spare = F.size("lists") - similarity.min_collisions
     return (
         postings.join(shared, "token")
@@ -117,7 +117,7 @@ def _hub_links(prefixes: DataFrame, profiles: DataFrame, similarity: Similarity)
     found = []
     while True:
         postings = prefixes.select("doc_id", "reach", F.explode("prefix").alias("token"))
-        hubs = postings.groupBy("token").agg(F.max(F.struct("reach", "doc_id")).alias("hub"))
+        hubs = per_key(postings, "token", F.max(F.struct("reach", "doc_id")).alias("hub"))
         chosen = postings.join(hubs, "token").groupBy("doc_id").agg(F.max("hub").alias("hub"))
         pairs = chosen.selectExpr("doc_id", "hub.doc_id AS partner").where("doc_id != partner")
         links = stage(_confirmed(pairs, profiles, similarity), "hub-links")
@@ -137,11 +137,10 @@ def _tiles(prefixes: DataFrame, hub_links: DataFrame, tile_rows: int) -> DataFra
     postings = prefixes.join(hub_links, "doc_id", "left").selectExpr(
         "doc_id", "nvl(partner, doc_id) AS family", "prefix", "posexplode(prefix) AS (place, token)"
     )
+    families = postings.groupBy("token", "family").count()
+    largest = F.max(F.struct("count", "family")).alias("largest")
     grids = (
-        postings.groupBy("token", "family")
-        .count()
-        .groupBy("token")
-        .agg(F.max(F.struct("count", "family")).alias("largest"), F.sum("count").alias("length"))
+        per_key(families, "token", largest, F.sum("count").alias("length"))
         .where("length > largest.count")
         .selectExpr(
             "token",
@@ -239,10 +238,14 @@ def _confirmed(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) ->
                 linked[row] = similarity.holds(*[np.frombuffer(data, np.uint64) for data in sets])
             yield batch.select(["doc_id", "partner"]).filter(linked)
 
-    sides = profiles.select("doc_id", F.struct("signature", "shingles"))
+    def side(end: str, name: str) -> DataFrame:
+        sets = profiles.select("doc_id", F.struct("signature", "shingles")).toDF(end, name)
+        return sets.join(broadcast_if_few(pairs.select(end)), end, "semi")
+
+    pairs = stage(pairs, "pairs")
     return (
-        pairs.join(sides.toDF("doc_id", "ours"), "doc_id")
-        .join(sides.toDF("partner", "theirs"), "partner")
+        pairs.join(side("doc_id", "ours"), "doc_id")
+        .join(side("partner", "theirs"), "partner")
         .mapInArrow(confirm, "doc_id bigint, partner bigint")
     )
 
