@@ -64,7 +64,10 @@ class Vocabulary:
     def encode(
         self, frame: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES
     ) -> DataFrame:
-        """Replace categories by their codes. Others become 0 and are counted in ``n_unseen``."""
+        """Replace categories by their codes. Others become 0 and are counted in ``n_unseen``.
+
+        Null gets the code after the last, which no text can have.
+        """
         features = present(frame, self.summaries)
         codes, joined = {}, frame
         for feature in features:
@@ -82,6 +85,8 @@ class Vocabulary:
             else:
                 joined = _salted_lookup(joined, frame, entries, feature, key)
 
+        for feature, code in codes.items():
+            codes[feature] = F.nvl2(feature, code, F.lit(self.summaries[feature].n_entries))
         zero = F.lit(0)
         encoded = {feature: F.coalesce(code, zero) for feature, code in codes.items()}
         encoded["n_unseen"] = total([zero, *[F.nvl2(c, zero, F.lit(1)) for c in codes.values()]])
@@ -126,10 +131,10 @@ def _salted_lookup(
     """Left-join a vocabulary too large to broadcast, spreading common categories over all tasks.
 
     Rows are salted by their key, and an entry is copied only for the salts under which ``source``
-    uses it. A micro-batch cannot be scanned ahead like that, but is small enough to join as it is.
+    uses it. A stream cannot be scanned ahead like that, so it has to be encoded batch by batch.
     """
     if rows.isStreaming:
-        return rows.join(entries, feature, "left")
+        raise ValueError(f"The vocabulary of {feature} is large; encode the stream in foreachBatch")
     salt = F.pmod(F.xxhash64(key), F.lit(shuffle_partitions(rows.sparkSession)))
     used = source.select(feature, salt.alias("_salt")).distinct().join(entries, feature)
     return rows.withColumn("_salt", salt).join(used, [feature, "_salt"], "left").drop("_salt")

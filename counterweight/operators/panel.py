@@ -47,12 +47,9 @@ class Panel:
         classes: Classes,
         ids: DataFrame | None = None,
     ) -> Panel:
-        """The panel of the records to label, or of those among ``ids``.
-
-        A model's folds are averaged, and ``n_vectors`` counts them over all the models.
-        """
+        """The panel of the records to label, or of those among ``ids``, with folds averaged."""
         vectors = distinct_fold_vectors(scores.where(F.col("model").isin(*models)), classes)
-        pivoted = _pivot(vectors, models, classes, F.avg, F.count("*").alias("n_vectors"))
+        pivoted = _pivot(vectors, models, classes, F.avg)
         if ids is not None:
             pivoted = pivoted.join(ids.toDF("id"), "id", "left_semi")
         return cls(pivoted, tuple(models), classes)
@@ -93,7 +90,7 @@ def _pivot(
     models: Sequence[str],
     classes: Classes,
     aggregate: Callable[[Column], Column],
-    extra: Column,
+    *extra: Column,
 ) -> DataFrame:
     probs, of_model = probabilities(classes), [F.col("model") == model for model in models]
     cells = [
@@ -101,5 +98,5 @@ def _pivot(
         for index, chosen in enumerate(of_model)
         for code, p in enumerate(probs)
     ]
-    pivoted = vectors.groupBy("id").agg(*cells, extra)
+    pivoted = vectors.groupBy("id").agg(*cells, *extra)
     return pivoted.dropna(subset=[panel_column(index, 0) for index in range(len(models))])

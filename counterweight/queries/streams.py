@@ -1,4 +1,7 @@
-"""The streaming jobs, each backfilled from a stored table and read once it has caught up."""
+"""The streaming jobs, each backfilled from a stored table and read once it has caught up.
+
+Given the ``output_dir`` of an earlier run, a job resumes where that one stopped.
+"""
 
 from __future__ import annotations
 
@@ -18,56 +21,73 @@ from counterweight.lifestyle import (
 from counterweight.plans.single_model import train_model
 from counterweight.runtime import new_work_folder
 from counterweight.sources.inputs import INTAKE_LINES, OOF_PROBS, SCORE_PROBS, InputTable
+from counterweight.sources.tables import VersionedFolder
 from counterweight.streaming import deliveries, probabilities, scoring
 from counterweight.streaming.control import StreamRun, backfill
 
 
-def stream_intake_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_intake_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The current version of every delivered record, however late or often its lines came."""
-    lines, run = _backfill(spark, INTAKE_LINES, data_dir)
+    lines, run = _backfill(spark, INTAKE_LINES, data_dir, output_dir)
     deliveries.start_upsert(lines, RECORDS, run).awaitTermination()
     records = deliveries.current_records(spark, RECORDS, run.output_dir).read()
     return records.select(*RECORDS.labelled_schema.names, "exported_at", "file_name", "n_versions")
 
 
-def stream_daily_intake_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_intake_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The quality of each day's deliveries: rejects, lateness, class balance and gaps."""
-    lines, run = _backfill(spark, INTAKE_LINES, data_dir)
+    lines, run = _backfill(spark, INTAKE_LINES, data_dir, output_dir)
     deliveries.start_daily_profile(lines, RECORDS, RULE_FEATURE_NAMES, run).awaitTermination()
     return deliveries.daily_table(spark, run.output_dir).read()
 
 
-def stream_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feature_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Arriving records as matrix rows, under preprocessing fitted once on the training table."""
     train = TRAIN_ROWS.read(spark, data_dir)
-    records, run = _backfill(spark, SCORE_ROWS, data_dir)
+    records, run = _backfill(spark, SCORE_ROWS, data_dir, output_dir)
     scoring.start_feature_matrix(records, train, RECORDS, run).awaitTermination()
     return scoring.appended_rows(spark, run.output_dir)
 
 
-def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Arriving records as labelled by a forest that was trained, saved and loaded beforehand."""
-    records, run = _backfill(spark, SCORE_ROWS, data_dir)
-    model_dir = f"{run.output_dir}/model"
-    train_model(TRAIN_ROWS.read(spark, data_dir), RECORDS, RandomForest()).save(spark, model_dir)
-    scoring.start_scoring(records, TrainedModel.load(spark, model_dir), run).awaitTermination()
+    records, run = _backfill(spark, SCORE_ROWS, data_dir, output_dir)
+    saved = VersionedFolder(spark, f"{run.output_dir}/trained")
+    if not saved.versions():
+        with saved.new_version() as path:
+            train_model(TRAIN_ROWS.read(spark, data_dir), RECORDS, RandomForest()).save(spark, path)
+    scoring.start_scoring(records, TrainedModel.load(spark, saved.latest()), run).awaitTermination()
     return scoring.appended_rows(spark, run.output_dir)
 
 
-def stream_model_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_recall(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A scoreboard of all models, kept up to date while their held-out predictions arrive."""
-    oof, run = _backfill(spark, OOF_PROBS, data_dir)
+    oof, run = _backfill(spark, OOF_PROBS, data_dir, output_dir)
     truth = training_truth(spark, data_dir)
     probabilities.start_scoreboard(oof, truth, CLASSES, run).awaitTermination()
     return probabilities.scoreboard_table(spark, run.output_dir).read()
 
 
-def stream_blend_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_blend_predict(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The released blend's label for each record, given as soon as its last vector arrives."""
-    scores, run = _backfill(spark, SCORE_PROBS, data_dir)
+    scores, run = _backfill(spark, SCORE_PROBS, data_dir, output_dir)
     probabilities.start_blending(scores, RELEASED_BLEND, RECORDS, run).awaitTermination()
     return probabilities.blended_labels(spark, run.output_dir).read()
 
 
-def _backfill(spark: SparkSession, table: InputTable, data_dir: str) -> tuple[DataFrame, StreamRun]:
-    return backfill(spark, table, data_dir, new_work_folder(spark, "stream"))
+def _backfill(
+    spark: SparkSession, table: InputTable, data_dir: str, output_dir: str | None
+) -> tuple[DataFrame, StreamRun]:
+    return backfill(spark, table, data_dir, output_dir or new_work_folder(spark, "stream"))

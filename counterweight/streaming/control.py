@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from counterweight.runtime import shuffle_partitions
+from counterweight.runtime import session_settings, shuffle_partitions
 from counterweight.sources.inputs import InputTable
+from counterweight.sources.tables import VersionedFolder
 
 # Repeats may arrive however late, so state is never evicted and has to live on disk, not the heap.
 _STATE_ON_DISK = {
@@ -25,6 +25,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _ROWS_WORTH_A_STATE_STORE = 100_000
+_BATCH_BYTES_PER_CORE = 64 * 1024 * 1024
+# By default Spark ignores a file stamped a week before the newest; moved files keep their stamp.
+_ANY_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -45,36 +48,47 @@ class StreamRun:
         if self.state_partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         trigger = {"availableNow": True} if self.every is None else {"processingTime": self.every}
-        with _while_starting(spark, settings):
+        # A stream copies the session's settings as it starts, so they can be restored right after.
+        with session_settings(spark, settings):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.output_dir}/progress")
 
 
 def watch_folder(
-    spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, schema: T.StructType, batch_bytes: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    """The Parquet files that arrive in ``folder``, however old their time stamps, as a stream.
+
+    A batch is one file, or as many as fit into ``batch_bytes``: by default 64 MB for each core.
+    """
+    limit = batch_bytes or _default_batch_bytes(spark)
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=limit, maxFileAge=_ANY_AGE)
     return reader.parquet(folder)
 
 
 def backfill(
-    spark: SparkSession, table: InputTable, data_dir: str, output_dir: str, n_batches: int = 3
+    spark: SparkSession, table: InputTable, data_dir: str, output_dir: str, min_batches: int = 3
 ) -> tuple[DataFrame, StreamRun]:
-    """A stored table as a stream of about ``n_batches`` batches, and a run sized for it.
+    """A stored table as a stream of bounded batches, and a run sized for it.
 
-    A folder of Parquet files is streamed where it lies. Batches consist of whole files, so any
-    other table is first copied unchanged into several files in ``<output_dir>/landing``.
+    Even a small table takes about ``min_batches``. A folder of Parquet files is streamed where it
+    lies. Batches consist of whole files, so any other table is first copied unchanged into several
+    files in ``<output_dir>/landing``, which a restart reuses.
     """
     rows, folder = table.read(spark, data_dir), table.locate(spark, data_dir)
     n_rows = rows.count()
-    if not folder.endswith(".parquet") or len(rows.inputFiles()) < n_batches:
-        folder = f"{output_dir}/landing"
-        rows.write.option("maxRecordsPerFile", math.ceil(n_rows / n_batches)).parquet(folder)
+    if not folder.endswith(".parquet") or len(rows.inputFiles()) < min_batches:
+        landing = VersionedFolder(spark, f"{output_dir}/landing")
+        if not landing.versions():
+            with landing.new_version() as path:
+                rows.write.option("maxRecordsPerFile", -(-n_rows // min_batches)).parquet(path)
+        folder = landing.latest()
         rows = spark.read.schema(table.schema).parquet(folder)
 
-    files_per_batch = max(1, round(len(rows.inputFiles()) / n_batches))
+    sizes = rows.select("_metadata.file_path", "_metadata.file_size").distinct()
+    # An even share, and half a file more to allow for files of unequal size.
+    [share] = sizes.agg(F.ceil(F.sum("file_size") / min_batches + F.avg("file_size") / 2)).first()
+    stream = watch_folder(spark, folder, table.schema, min(share or 1, _default_batch_bytes(spark)))
     n_stores = min(1 + math.ceil(n_rows / _ROWS_WORTH_A_STATE_STORE), shuffle_partitions(spark))
-    stream = watch_folder(spark, folder, table.schema, files_per_batch)
     return stream, StreamRun(output_dir, state_partitions=n_stores)
 
 
@@ -113,17 +127,5 @@ def for_each_batch(
     return stream.writeStream.outputMode(output_mode).foreachBatch(compute_and_store)
 
 
-@contextmanager
-def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they can be restored right after."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def _default_batch_bytes(spark: SparkSession) -> int:
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from counterweight.functions.probabilities import total
 from counterweight.operators.blending import Blend
 from counterweight.operators.metrics import Confusion
-from counterweight.operators.panel import Panel
+from counterweight.operators.panel import Panel, panel_column
 from counterweight.operators.predictions import align_with_truth
+from counterweight.runtime import checkpoint, session_settings, shuffle_partitions
 from counterweight.sources.tables import StoredTable
 from counterweight.spec import Classes, TableSpec
 from counterweight.streaming.control import StreamRun, for_each_batch, thin_repeats
@@ -37,6 +39,7 @@ def start_scoreboard(
     def store(per_fold: DataFrame, _: int) -> None:
         table.replace(per_fold.groupBy("model").agg(*totals).select(columns))
 
+    truth = _partitioned_by_id(truth, run.state_partitions or shuffle_partitions(oof.sparkSession))
     aligned = align_with_truth(thin_repeats(oof, ["model", "id"]), truth, classes)
     running = confusion.count(aligned, ["model", "fold"])
     writer = running.writeStream.outputMode("complete").foreachBatch(store)
@@ -53,13 +56,41 @@ def start_blending(
 ) -> StreamingQuery:
     """Append a record to :func:`blended_labels` once all fold models of the blend have scored it.
 
-    Repeats are dropped before they reach a record's running means. A complete record is thus
-    never updated again, and is emitted in exactly one batch.
+    A record has one row of state, with a slot for each vector and for the batch that first brought
+    it. A repeat changes no slot and is combined away before the shuffle. The record is emitted by
+    the one batch that fills its last slot.
     """
     table = blended_labels(scores.sparkSession, run.output_dir)
     expected = F.col("fold").between(0, n_folds - 1) & F.col("model").isin(*blend.models)
-    vectors = thin_repeats(scores.where(expected), ["id", "model", "fold"])
-    running = blend.predict(Panel.scoring(vectors, blend.models, spec.classes), spec.target)
-    complete = running.where(F.col("n_vectors") == n_folds * len(blend.models))
-    labels = complete.select("id", *spec.classes.columns("p"), spec.target)
+    own_slot = (F.array_position(F.lit(list(blend.models)), F.col("model")) - 1) * n_folds
+    vectors = scores.where(expected).withColumns(
+        {"slot": own_slot + F.col("fold"), "batch": F.current_timestamp()}
+    )
+    slots, codes = range(n_folds * len(blend.models)), spec.classes.codes
+
+    def in_slot(slot: int, value: Column) -> Column:
+        return F.min(F.when(F.col("slot") == slot, value))
+
+    def fold_mean(model: int, code: int) -> Column:
+        own = slots[model * n_folds : (model + 1) * n_folds]
+        summed = total(in_slot(slot, F.col("proba")[code]).cast("double") for slot in own)
+        return (summed / n_folds).alias(panel_column(model, code))
+
+    running = vectors.groupBy("id").agg(
+        F.array(*[in_slot(slot, F.col("batch")) for slot in slots]).alias("arrivals"),
+        *[fold_mean(model, code) for model in range(len(blend.models)) for code in codes],
+    )
+    completed = running.dropna().where(F.array_contains("arrivals", F.current_timestamp()))
+    labelled = blend.predict(Panel(completed, blend.models, spec.classes), spec.target)
+    labels = labelled.select("id", *spec.classes.columns("p"), spec.target)
     return run.start(scores.sparkSession, for_each_batch(labels, "update", table.append))
+
+
+def _partitioned_by_id(truth: DataFrame, n_partitions: int) -> DataFrame:
+    """Shuffle and sort the truth once, so that no batch has to.
+
+    A checkpoint keeps that layout only if its plan is not adaptive and renames no column.
+    """
+    plain = checkpoint(truth)
+    with session_settings(truth.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return checkpoint(plain.repartition(n_partitions, "id").sortWithinPartitions("id"))

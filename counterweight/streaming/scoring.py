@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from counterweight.learning.model import TrainedModel
 from counterweight.learning.stack import Stack
 from counterweight.operators.features import Preprocessor
-from counterweight.sources.tables import VersionedFolder
+from counterweight.sources.tables import StoredTable, VersionedFolder
 from counterweight.spec import TableSpec
 from counterweight.streaming.control import StreamRun
 
@@ -25,21 +27,25 @@ def start_feature_matrix(
     if not saved.versions():
         with saved.new_version() as path:
             Preprocessor.fit(train, spec).save(path)
-    return _append(Preprocessor.load(records.sparkSession, saved.latest()).matrix(records), run)
+    return _append(records, Preprocessor.load(records.sparkSession, saved.latest()).matrix, run)
 
 
 def start_scoring(
     records: DataFrame, model: TrainedModel | Stack, run: StreamRun
 ) -> StreamingQuery:
     """Append each record's label and probabilities to :func:`appended_rows`."""
-    return _append(model.predict(records), run)
+    return _append(records, model.predict, run)
 
 
 def appended_rows(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The rows of all finished batches. The sink's own log hides files of unfinished ones."""
-    return spark.read.parquet(f"{output_dir}/rows")
+    """The rows of all finished batches."""
+    return StoredTable(spark, f"{output_dir}/rows").read()
 
 
-def _append(rows: DataFrame, run: StreamRun) -> StreamingQuery:
-    writer = rows.writeStream.format("parquet").option("path", f"{run.output_dir}/rows")
-    return run.start(rows.sparkSession, writer)
+def _append(
+    records: DataFrame, transform: Callable[[DataFrame], DataFrame], run: StreamRun
+) -> StreamingQuery:
+    """Each batch is transformed as a table, so a large vocabulary gets the salted join."""
+    table = StoredTable(records.sparkSession, f"{run.output_dir}/rows")
+    writer = records.writeStream.foreachBatch(lambda rows, n: table.append(transform(rows), n))
+    return run.start(records.sparkSession, writer)

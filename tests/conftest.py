@@ -1,10 +1,11 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from counterweight.runtime import session_builder
+from counterweight.runtime import session_builder, session_settings
 from tests.awkward_tables import write_awkward_tables
 
 
@@ -45,15 +46,8 @@ def awkward_data(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Set session options for the length of one test."""
-    before = {}
-
-    def set_option(key, value):
-        before.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
-
-    yield set_option
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(session_settings(spark, {key: value}))
 
 
 @pytest.fixture

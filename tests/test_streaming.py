@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import re
+import time
 from contextlib import contextmanager
+from functools import partialmethod
 from pathlib import Path
 from unittest.mock import patch
 
@@ -20,8 +24,9 @@ from counterweight.lifestyle import (
     TRAIN_ROWS,
     training_truth,
 )
+from counterweight.operators import encoding
 from counterweight.plans.single_model import train_model
-from counterweight.queries import deliveries_sql, streams_sql
+from counterweight.queries import deliveries_sql, streams, streams_sql
 from counterweight.sources import files
 from counterweight.sources.inputs import INTAKE_LINES, OOF_PROBS, SCORE_PROBS
 from counterweight.sources.tables import StoredTable
@@ -37,13 +42,17 @@ def run(tmp_path):
 
 @pytest.fixture
 def deliver(spark, awkward_data, tmp_path):
-    """Put the first or second half of a table into a landing folder, and give its stream."""
+    """Put the first or second half of a table into a landing folder, and give its stream.
+
+    The second half is stamped 20 days back, as a late file that was moved into place would be.
+    """
 
     def deliver_half(table, half):
         rows = pq.read_table(f"{awkward_data}/{table.name}.parquet")
         (tmp_path / "landing").mkdir(exist_ok=True)
         part = rows[len(rows) // 2 :] if half else rows[: len(rows) // 2]
         pq.write_table(part, tmp_path / "landing" / f"{half}.parquet")
+        os.utime(tmp_path / "landing" / f"{half}.parquet", (0, time.time() - half * 20 * 86_400))
         return watch_folder(spark, str(tmp_path / "landing"), table.schema)
 
     return deliver_half
@@ -110,25 +119,82 @@ def test_blending(spark, awkward_data, deliver, run):
     assert_same_rows(labels, run_sql(streams_sql.STREAM_BLEND_PREDICT, awkward_data))
 
 
+def test_the_blend_keeps_one_state_row_per_record(spark, small_data, tmp_path, run, configure):
+    configure("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
+    scores = SCORE_PROBS.read(spark, small_data)
+    for _ in range(2):
+        scores.write.mode("append").parquet(f"{tmp_path}/landing")
+        stream = watch_folder(spark, f"{tmp_path}/landing", scores.schema)
+        query = probabilities.start_blending(stream, RELEASED_BLEND, RECORDS, run)
+        query.awaitTermination()
+
+    [state] = query.lastProgress.stateOperators
+    assert 0 < state.numRowsTotal <= scores.select("id").distinct().count()
+    labels = probabilities.blended_labels(spark, run.output_dir).read()
+    assert_same_rows(labels, run_sql(streams_sql.STREAM_BLEND_PREDICT, small_data))
+
+
+def test_no_batch_shuffles_the_truth(spark, awkward_data, deliver, run, as_if_large, capsys):
+    truth = training_truth(spark, awkward_data)
+    query = probabilities.start_scoreboard(deliver(OOF_PROBS, 0), truth, CLASSES, run)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and len(re.findall(r"hashpartitioning\(id#\w+, \d", plan)) == 1
+
+
 def test_features_keep_the_preprocessing_of_the_first_start(spark, awkward_data, deliver, run):
     train = TRAIN_ROWS.read(spark, awkward_data)
-    for half, current_train in enumerate((train, train.limit(3))):
-        records = deliver(SCORE_ROWS, half)
-        scoring.start_feature_matrix(records, current_train, RECORDS, run).awaitTermination()
+    versions = iter([train])
+
+    def start(records):
+        return scoring.start_feature_matrix(records, next(versions, train.limit(3)), RECORDS, run)
 
+    run_with_stops(deliver, SCORE_ROWS, start)
+    rows = scoring.appended_rows(spark, run.output_dir)
+    assert_same_rows(rows, run_sql(streams_sql.STREAM_FEATURE_MATRIX, awkward_data))
+
+
+def test_a_stream_salts_a_vocabulary_too_large_to_broadcast(spark, awkward_data, deliver, run):
+    train = TRAIN_ROWS.read(spark, awkward_data)
+    never_broadcast = partialmethod(encoding.Vocabulary.encode, broadcast_bytes=0)
+    deliver(SCORE_ROWS, 0)
+    with (
+        patch.object(encoding.Vocabulary, "encode", never_broadcast),
+        patch.object(encoding, "_salted_lookup", wraps=encoding._salted_lookup) as salted,
+    ):
+        scoring.start_feature_matrix(deliver(SCORE_ROWS, 1), train, RECORDS, run).awaitTermination()
+
+    assert salted.called
     rows = scoring.appended_rows(spark, run.output_dir)
     assert_same_rows(rows, run_sql(streams_sql.STREAM_FEATURE_MATRIX, awkward_data))
 
 
 def test_scoring_equals_scoring_the_whole_table(spark, small_data, awkward_data, deliver, run):
     model = train_model(TRAIN_ROWS.read(spark, small_data), RECORDS, BoostedTrees(trees=2))
-    for half in (0, 1):
-        scoring.start_scoring(deliver(SCORE_ROWS, half), model, run).awaitTermination()
+    run_with_stops(deliver, SCORE_ROWS, lambda records: scoring.start_scoring(records, model, run))
 
     at_once = model.predict(SCORE_ROWS.read(spark, awkward_data))
     assert_same_rows(scoring.appended_rows(spark, run.output_dir), at_once)
 
 
+def test_a_backfill_resumes_in_its_output_folder(spark, awkward_data, tmp_path):
+    with stop_before_finishing("rows"), pytest.raises(StreamingQueryException, match="Stopped"):
+        streams.stream_feature_matrix(spark, awkward_data, str(tmp_path))
+    rows = streams.stream_feature_matrix(spark, awkward_data, str(tmp_path))
+    assert_same_rows(rows, run_sql(streams_sql.STREAM_FEATURE_MATRIX, awkward_data))
+
+
+def test_batches_are_bounded_by_bytes(spark, tmp_path, run):
+    rows = spark.range(0, 6000, 1, 6).selectExpr("xxhash64(id) AS id")
+    rows.write.parquet(f"{tmp_path}/landing")
+    largest = max(path.stat().st_size for path in tmp_path.glob("landing/*.parquet"))
+    stream = watch_folder(spark, f"{tmp_path}/landing", rows.schema, batch_bytes=2 * largest)
+    query = run.start(spark, stream.writeStream.format("noop"))
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [2000] * 3
+
+
 def test_copies_are_thinned_before_they_are_shuffled(spark):
     rows = spark.range(0, 3000, 1, 2).selectExpr("if(id % 3 = 0, -1, id) AS id", "'x' AS text")
     thinned = thin_repeats(rows, ["id"])
