@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from enum import Enum, auto
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,13 @@ def self_fitted_features(frame: DataFrame, spec: TableSpec) -> DataFrame:
     return with_interactions(filled, spec.interactions)
 
 
+class NullCategory(Enum):
+    """What a null category becomes: the feature's mode, or a code that no text has."""
+
+    MODE = auto()
+    OWN_CODE = auto()
+
+
 @dataclass(frozen=True)
 class Preprocessor:
     """Preprocessing fitted on one table, to apply to any other, batch or streaming.
@@ -49,20 +57,21 @@ class Preprocessor:
 
     @classmethod
     def fit(
-        cls, frame: DataFrame, spec: TableSpec, null_category: str | None = None
+        cls,
+        frame: DataFrame,
+        spec: TableSpec,
+        null_category: str | NullCategory = NullCategory.MODE,
     ) -> Preprocessor:
-        """Fit exact medians and vocabularies.
-
-        A null category takes the feature's mode or, given ``null_category``, becomes a category
-        of its own under that name.
-        """
-        own = {} if null_category is None else dict.fromkeys(spec.categorical, null_category)
+        """Fit exact medians and vocabularies. ``null_category`` may also be a text to fill in."""
+        text = null_category if isinstance(null_category, str) else None
+        own = dict.fromkeys(spec.categorical, text)
         medians, vocabulary = run_concurrently(
             frame.sparkSession,
             lambda: fit_medians(frame, spec.numeric),
             lambda: Vocabulary.fit(fill_nulls(frame, own), spec.categorical),
         )
-        return cls(spec, {**medians, **vocabulary.modes, **own}, vocabulary)
+        fills = vocabulary.modes if null_category is NullCategory.MODE else own
+        return cls(spec, {**medians, **fills}, vocabulary)
 
     def impute(self, frame: DataFrame) -> DataFrame:
         """Flag the informative gaps, then fill all gaps."""

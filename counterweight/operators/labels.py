@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from counterweight.functions.probabilities import argmax, total
 from counterweight.operators.metrics import Confusion
+from counterweight.runtime import new_work_folder
 from counterweight.spec import Classes, TableSpec
 
 NULL_LABEL = "nan"
@@ -22,17 +23,26 @@ class UnknownLabelsError(ValueError):
 def unknown_labels(frame: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows whose label is not a class, a null label being shown as ``nan``."""
     unknown = frame.where(spec.label_code().isNull())
-    return unknown.withColumn(spec.target, F.coalesce(spec.target, F.lit(NULL_LABEL)))
+    shown = F.coalesce(F.col(spec.target).cast("string"), F.lit(NULL_LABEL))
+    return unknown.withColumn(spec.target, shown)
 
 
 def require_known_labels(frame: DataFrame, spec: TableSpec) -> None:
-    """Raise :class:`UnknownLabelsError`, listing the offenders, unless every label is a class."""
+    """Raise :class:`UnknownLabelsError`, listing the offenders, unless every label is a class.
+
+    A list too long for a message is written in full to a table that the message names.
+    """
     distinct = unknown_labels(frame, spec).select(spec.target).distinct()
     found = distinct.orderBy(spec.target).limit(_LABELS_IN_MESSAGE + 1).collect()
-    if found:
-        listed = [row[0] for row in found[:_LABELS_IN_MESSAGE]]
-        more = " and more" if len(found) > len(listed) else ""
-        raise UnknownLabelsError(f"Labels outside {list(spec.classes.names)}: {listed}{more}")
+    if not found:
+        return
+    listed = [row[0] for row in found[:_LABELS_IN_MESSAGE]]
+    message = f"Labels outside {list(spec.classes.names)}: {listed}"
+    if len(found) > len(listed):
+        folder = new_work_folder(frame.sparkSession, "unknown-labels")
+        distinct.write.parquet(folder)
+        message += f" and more; all are in the Parquet table {folder}"
+    raise UnknownLabelsError(message)
 
 
 def count_by_class(classes: Classes, prefix: str = "n") -> list[Column]:

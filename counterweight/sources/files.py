@@ -57,6 +57,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def starts_with(spark: SparkSession, path: str, prefix: bytes) -> bool:
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readNBytes(len(prefix))) == prefix
+    finally:
+        stream.close()
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     write_text(spark, path, json.dumps(document, indent=2, allow_nan=False) + "\n")
 

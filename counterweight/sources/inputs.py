@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
+def _holds_parquet(spark: SparkSession, path: str) -> bool:
+    first = spark.read.text(path).inputFiles()[:1]
+    return all(files.starts_with(spark, unquote(file), b"PAR1") for file in first)
+
+
 @dataclass(frozen=True)
 class InputTable:
     """A table that a data folder holds as ``<name>.parquet`` or ``<name>.csv``."""
@@ -45,11 +51,12 @@ class InputTable:
         return next((path for path in paths if files.exists(spark, path)), None)
 
     def read_path(self, spark: SparkSession, path: str) -> DataFrame:
+        """A file or folder of any name: Parquet if its content is, else CSV, perhaps compressed."""
         if not files.exists(spark, path):
             raise FileNotFoundError(f"There is no table at {path}")
-        if path.rstrip("/").endswith(_EXTENSIONS[1:]):
-            return read_csv(spark, path, self.schema)
-        return spark.read.schema(self.schema).parquet(path)
+        if path.rstrip("/").endswith(".parquet") or _holds_parquet(spark, path):
+            return spark.read.schema(self.schema).parquet(path)
+        return read_csv(spark, path, self.schema)
 
     def read_if_present(self, spark: SparkSession, data_dir: str) -> DataFrame | None:
         path = self.locate(spark, data_dir)

@@ -39,9 +39,16 @@ class Classes:
         return [f"{prefix}_{suffix}" for suffix in suffixes]
 
     def encode(self, label: Column | str) -> Column:
-        """The code of a label column; null for a label outside the set."""
+        """The code of a label column; null for a label outside the set.
+
+        A column of integers already holds the codes, unless the classes are named by numbers.
+        """
         label = F.col(label) if isinstance(label, str) else label
-        place = F.array_position(F.lit(list(self.names)), label).cast("int")
+        known = F.lit(list(self.names))
+        if not all(name.lstrip("-").isdigit() for name in self.names):
+            is_integer = F.typeof(label).isin("tinyint", "smallint", "int", "bigint")
+            known = F.when(is_integer, F.lit(list(map(str, self.codes)))).otherwise(known)
+        place = F.array_position(known, label.cast("string")).cast("int")
         return F.nullif(place, F.lit(0)) - 1
 
     def decode(self, code: Column | str) -> Column:
@@ -123,7 +130,7 @@ class TableSpec:
         return cls(
             key,
             target,
-            Classes(tuple(sorted(row[0] for row in labels))),
+            Classes(tuple(str(row[0]) for row in sorted(labels))),
             numeric=tuple(f.name for f in features if isinstance(f.dataType, T.NumericType)),
             categorical=tuple(f.name for f in features if isinstance(f.dataType, T.StringType)),
         )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from counterweight import Classes, TableSpec
 from counterweight.lifestyle import CLASSES, RECORDS, TRAIN_ROWS, both_tables
 from counterweight.operators.encoding import Vocabulary
-from counterweight.operators.features import Preprocessor
+from counterweight.operators.features import NullCategory, Preprocessor
 from counterweight.operators.labels import UnknownLabelsError, require_known_labels
 from counterweight.runtime import local_frame
 from tests.helpers import assert_same_rows
@@ -26,6 +26,23 @@ def test_unknown_labels_are_listed_in_the_error(spark):
         require_known_labels(frame, RECORDS)
 
 
+def test_a_long_list_of_unknown_labels_can_be_read_back_in_full(spark):
+    frame = spark.range(150).selectExpr("concat('label ', id) AS health_condition")
+    with pytest.raises(UnknownLabelsError) as error:
+        require_known_labels(frame.union(frame), RECORDS)
+    assert_same_rows(spark.read.parquet(str(error.value).split()[-1]), frame)
+
+
+def test_integer_labels_are_codes_unless_the_classes_are_numbers(spark):
+    frame = local_frame(spark, enumerate([2, 0, 10, None]), "id bigint, label int")
+    inferred = TableSpec.infer(frame, "id", "label").classes
+    assert inferred.names == ("0", "2", "10")
+    codes = frame.select(CLASSES.encode("label"), inferred.encode("label"))
+    assert codes.collect() == [(2, 1), (0, 0), (None, 2), (None, None)]
+    with pytest.raises(UnknownLabelsError, match=r"\['10', 'nan'\]$"):
+        require_known_labels(frame, TableSpec("id", "label", CLASSES))
+
+
 def test_class_columns_are_numbered_where_names_would_clash():
     assert Classes(("at risk", "At-Risk")).columns("p") == ["p_0", "p_1"]
 
@@ -79,3 +96,10 @@ def test_null_can_be_a_category_of_its_own(spark):
 
     assert codes() == [0, 1, 1, 1]
     assert codes(null_category="missing") == [0, 2, 2, 1]
+
+
+def test_a_reserved_code_for_null_is_shared_with_no_text(spark):
+    spec = TableSpec("id", "label", CLASSES, categorical=("kind",))
+    frame = local_frame(spark, enumerate(["", "missing", "nan", None]), "id bigint, kind string")
+    matrix = Preprocessor.fit(frame, spec, NullCategory.OWN_CODE).matrix(frame)
+    assert [row.kind for row in sorted(matrix.collect())] == [0, 1, 2, 3]

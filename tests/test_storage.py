@@ -10,6 +10,7 @@ from counterweight.lifestyle import RECORDS, TRAIN_ROWS
 from counterweight.plans.artifacts import save_model_output
 from counterweight.runtime import local_frame
 from counterweight.sources.artifacts import ArtifactStore
+from counterweight.sources.inputs import InputTable
 from counterweight.sources.submissions import read_submission, write_submission
 from counterweight.sources.tables import StoredTable, UpsertTable
 from tests.helpers import assert_same_rows, read_table
@@ -78,3 +79,14 @@ def test_saving_a_model_again_replaces_all_of_it_and_nothing_else(spark, tmp_pat
     assert dict(store.oof().groupBy("model").count().collect()) == {"a": 3, "b": 1}
     assert dict(store.score().groupBy("model").count().collect()) == {"a": 2}
     assert dict(store.metrics().select("model", "oof_ba").collect()) == {"a": 0.7, "b": 0.9}
+    assert not any("/00000002-" in path for path in store.score().inputFiles() if "/score/" in path)
+
+
+def test_a_table_is_read_by_its_content_whatever_its_name(spark, small_data, tmp_path):
+    rows = TRAIN_ROWS.read(spark, small_data).select("id", "bmi")
+    rows.toPandas().to_csv(tmp_path / "new records.csv.gz", index=False)
+    rows.write.csv(f"{tmp_path}/parts", header=True)
+    rows.write.parquet(f"{tmp_path}/export")
+    for name in ("new records.csv.gz", "parts", "export"):
+        found = InputTable("any", rows.schema).read_path(spark, f"{tmp_path}/{name}")
+        assert_same_rows(found, rows)
