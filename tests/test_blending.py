@@ -13,7 +13,7 @@ from counterweight.lifestyle import CLASSES
 from counterweight.operators import weight_search
 from counterweight.operators.blending import Blend, fit_blend
 from counterweight.operators.thresholds import ThresholdSearch
-from tests.helpers import balanced_accuracy, make_panel, noisy_models, to_pandas
+from tests.helpers import assert_same_rows, balanced_accuracy, make_panel, noisy_models, to_pandas
 
 TIE_PRONE = st.sampled_from([0.0, 0.1, 0.2, 0.3, 1 / 3, 0.5, 1.0])
 
@@ -41,10 +41,10 @@ def test_weights_are_normalised(weights, expected):
     assert normalize_weights(weights) == expected
 
 
-@pytest.mark.parametrize("n_classes", [2, 4])
+@pytest.mark.parametrize("n_classes", [2, 4, 9])
 def test_candidates_beyond_one_pass_are_all_scored(spark, n_classes):
     labels, probs = noisy_models(400, [1.0, 0.7], n_classes)
-    panel = make_panel(spark, labels, probs, Classes(tuple("abcd"[:n_classes])))
+    panel = make_panel(spark, labels, probs, Classes(tuple("abcdefghi"[:n_classes])))
 
     scores = weight_search.score_blends(panel, weight_search.random_draws(spark, 2, 20), per_pass=8)
 
@@ -105,11 +105,11 @@ def test_blending_nothing_is_refused(spark):
         fit_blend(panel, weight_search.random_draws(spark, 2, 5))
 
 
-@pytest.mark.parametrize("n_classes", [2, 4])
+@pytest.mark.parametrize("n_classes", [2, 4, 9])
 def test_tuning_on_a_custom_grid_equals_trying_each_value_in_turn(spark, n_classes):
     labels, probs = noisy_models(500, [1.0], n_classes)
     probs[:, 0, 1] *= 3
-    classes, grid = Classes(tuple("abcd"[:n_classes])), (3.0, 0.0, 0.4, 1.7)
+    classes, grid = Classes(tuple("abcdefghi"[:n_classes])), (3.0, 0.0, 0.4, 1.7)
     scored = make_panel(spark, labels, probs, classes).blend([1])
 
     def score(thresholds):
@@ -125,11 +125,20 @@ def test_tuning_on_a_custom_grid_equals_trying_each_value_in_turn(spark, n_class
     assert tuned_ba > start_ba
 
 
-def test_a_grid_too_fine_for_many_classes_is_refused():
-    classes = Classes(tuple("abcdefgh"))
-    assert ThresholdSearch(classes, grid=(0.5, 2.0))
-    with pytest.raises(ValueError, match="8 classes"):
-        ThresholdSearch(classes)
+def test_tuning_class_by_class_agrees_with_one_pass_in_every_group(spark):
+    labels, probs = noisy_models(600, [1.0], 2)
+    classes = Classes(("a", "b"))
+    scored = make_panel(spark, labels, probs, classes).blend([1])
+    scored = scored.selectExpr("*", "nullif(id % 3, 0) AS part")
+    search = ThresholdSearch(classes, sweeps=2)
+    assert_same_rows(search.tune_class_by_class(scored, ["part"]), search.tune(scored, ["part"]))
+
+
+def test_a_full_grid_report_for_many_classes_is_refused(spark):
+    classes = Classes(tuple("abcdefg"))
+    scored = make_panel(spark, *noisy_models(10, [1.0], 7), classes).blend([1])
+    with pytest.raises(ValueError, match="7 classes"):
+        ThresholdSearch(classes).nested_check(scored)
 
 
 def test_a_zero_threshold_is_tiny_rather_than_a_division_by_zero(spark):
