@@ -69,6 +69,7 @@ TABLE = option("--table", "config file describing other columns than the lifesty
 FOLDS = option("--n-folds", "number of stratified folds", type=int, default=5)
 SEED = option("--seed", "seed of all random choices", type=int, default=DEFAULT_SEED)
 TREES = option("--trees", "number of trees of every forest and booster", type=int)
+MAX_ROWS = option("--max-train-rows", "fit on a stratified sample, but predict all rows", type=int)
 
 
 @command(DATA_DIR, TABLE, option("--output", "path of the JSON file", required=True))
@@ -96,6 +97,7 @@ def profile(spark: SparkSession, args: Namespace) -> None:
     option("--n-folds", "number of stratified folds, instead of the config's", type=int),
     option("--skip", "name of a learner to leave out", action="append", default=[]),
     TREES,
+    MAX_ROWS,
     TABLE,
 )
 def train_ensemble(spark: SparkSession, args: Namespace) -> None:
@@ -106,7 +108,7 @@ def train_ensemble(spark: SparkSession, args: Namespace) -> None:
         if getattr(args, name) is None:
             raise ValueError(f"Give {name} in the config's paths section or as an option")
     settings = ensemble.EnsembleSettings.from_config(config)
-    settings = settings.overridden(args.n_folds, args.trees, args.skip)
+    settings = settings.overridden(args.n_folds, args.trees, args.skip, args.max_train_rows)
     draws = inputs.WEIGHT_DRAWS.read_if_present(spark, args.data_dir)
     run = ensemble.run_ensemble(*_records(spark, args), args.output_dir, settings, draws)
     _print_json(run.fit.summary())
@@ -116,8 +118,10 @@ def train_ensemble(spark: SparkSession, args: Namespace) -> None:
     DATA_DIR,
     OUTPUT_DIR,
     option("--meta", "name of the meta-learner", default="model_weight"),
+    option("--meta-settings", "its settings, as a JSON object", type=json.loads),
     FOLDS,
     TREES,
+    MAX_ROWS,
     SEED,
     TABLE,
 )
@@ -131,6 +135,8 @@ def train_stack(spark: SparkSession, args: Namespace) -> None:
         args.n_folds,
         args.seed,
         inputs.WEIGHT_DRAWS.read_if_present(spark, args.data_dir),
+        args.max_train_rows,
+        args.meta_settings,
     )
     _print_json(run.metrics)
 
@@ -240,6 +246,7 @@ def sample_bar(spark: SparkSession, args: Namespace) -> None:
     option("--time-limit", "seconds of search per fold", type=float, default=600),
     option("--preset", "which learners to try", choices=PRESETS, default="medium"),
     option("--sample-size", "search within a stratified sample of this size", type=int),
+    MAX_ROWS,
     FOLDS,
     SEED,
     TABLE,
@@ -254,6 +261,7 @@ def search_bar(spark: SparkSession, args: Namespace) -> None:
         args.preset,
         args.sample_size,
         args.seed,
+        args.max_train_rows or second_opinions.SEARCH_ROWS,
     )
     _print_json(bar.metrics)
 

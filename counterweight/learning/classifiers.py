@@ -8,7 +8,8 @@ from dataclasses import dataclass, fields
 
 import numpy as np
 from pyspark.ml import Transformer, classification
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +19,9 @@ from counterweight.sources import files
 # The one output column of the Spark ML models inside a classifier.
 PROBABILITY = "_probability"
 
-# A feature's position with a low and a high value; see linear_features.
-Term = tuple[int, float, float]
+# A number's position in the vector with its low and high value, and a code's with their count.
+Range = tuple[int, float, float]
+Coded = tuple[int, int]
 
 
 class Scorer(ABC):
@@ -38,9 +40,8 @@ class Classifier(Scorer):
     stages: tuple[Transformer, ...]
 
     def importances(self) -> np.ndarray:
-        """Each feature's share of the gain of a tree model's splits."""
-        gains = sum(stage.featureImportances.toArray() for stage in self.stages)
-        return gains / (np.sum(gains) or 1.0)
+        """Each feature's share of the gain of a tree's splits, averaged over a forest's trees."""
+        return self.stages[0].featureImportances.toArray()
 
     def save(self, spark: SparkSession, path: str) -> None:
         numbers = range(len(self.stages))
@@ -74,11 +75,12 @@ class MulticlassClassifier(Classifier):
 class LinearClassifier(Classifier):
     """One multiclass model on the :func:`linear_features` of the vector."""
 
-    terms: Sequence[Term]
+    ranges: Sequence[Range]
+    coded: Sequence[Coded]
 
     def with_probabilities(self, rows: DataFrame, output: str = "proba") -> DataFrame:
         kept = rows.withColumn("_original", F.col("features"))
-        scored = _apply(self.stages[0], linear_features(kept, self.terms), output)
+        scored = _apply(self.stages[0], linear_features(kept, self.ranges, self.coded), output)
         return scored.withColumn("features", F.col("_original")).drop("_original")
 
 
@@ -86,10 +88,17 @@ class LinearClassifier(Classifier):
 class ChainedClassifier(Classifier):
     """Binary models in a chain: stage i tells class ``order[i]`` from the classes after it.
 
-    The probabilities sum to 1 by construction. A class that is not in ``order`` gets 0.
+    The probabilities sum to 1 by construction. A class that is not in ``order`` gets 0. Where a
+    stage stopped early, ``losses`` has its set-aside loss after each round that was tried.
     """
 
     order: Sequence[int]
+    losses: Sequence[Sequence[float]] = ()
+
+    def importances(self) -> np.ndarray:
+        """Each feature's share of the gain of all the splits of all stages."""
+        gains = sum(map(_split_gains, self.stages))
+        return gains / (np.sum(gains) or 1.0)
 
     @property
     def n_trees(self) -> int:
@@ -127,23 +136,38 @@ class Committee(Scorer):
         return rows
 
 
-def linear_features(rows: DataFrame, terms: Sequence[Term]) -> DataFrame:
-    """Replace ``features`` by one entry per term, which suits a linear model.
+def linear_features(rows: DataFrame, ranges: Sequence[Range], coded: Sequence[Coded]) -> DataFrame:
+    """Replace ``features`` by a sparse vector that suits a linear model.
 
-    An entry is its feature clipped to the term's range and scaled to 0..1. If the range is a
-    single value, the entry is 1 where the feature has that value and else 0.
+    A number is clipped to its range and scaled to 0..1. Every code has an entry of its own.
     """
-    listed = ", ".join(
-        f"named_struct('at', {position}, 'low', {low!r}D, 'width', {high - low!r}D)"
-        for position, low, high in terms
-    )
-    offset = "(_values[term.at] - term.low)"
-    scaled = f"least(greatest({offset} / term.width, 0), 1)"
-    entry = f"if(term.width = 0, double({offset} = 0), {scaled})"
-    # A loop over a constant array: an expression per term would outgrow what the JVM compiles.
-    vector = array_to_vector(F.expr(f"transform(array({listed}), term -> {entry})"))
-    unpacked = rows.withColumn("_values", vector_to_array("features"))
-    return unpacked.withColumn("features", vector).drop("_values")
+    values, numbers, codes = F.col("_values"), {}, {}
+    for position, low, high in ranges:
+        scaled = (values[position] - low) / (high - low or 1.0)
+        numbers[f"_number_{position}"] = F.least(F.greatest(scaled, F.lit(0.0)), F.lit(1.0))
+    for position, n_codes in coded:
+        name, nominal = f"_code_{position}", {"ml_attr": {"type": "nominal", "num_vals": n_codes}}
+        codes[name] = values[position].alias(name, metadata=nominal)
+    unpacked = rows.withColumn("_values", vector_to_array("features")).drop("features")
+    parts = unpacked.withColumns(numbers).select("*", *codes.values())
+    one_hots = [f"{name}_one_hot" for name in codes]
+    if codes:
+        # The sizes are in the metadata, so fitting the encoder reads no rows.
+        encoder = OneHotEncoder(inputCols=list(codes), outputCols=one_hots, dropLast=False)
+        parts = encoder.fit(parts).transform(parts)
+    assembler = VectorAssembler(inputCols=[*numbers, *one_hots], outputCol="features")
+    return assembler.transform(parts).select(rows.columns)
+
+
+def _split_gains(booster: Transformer) -> np.ndarray:
+    """The drop in impurity of each feature's splits, times the weight of the rows they divide."""
+    gains = np.zeros(booster.numFeatures)
+    nodes = [tree.rootNode() for tree in booster._java_obj.trees()]
+    for node in nodes:
+        if node.numDescendants():
+            gains[node.split().featureIndex()] += node.gain() * node.impurityStats().count()
+            nodes += [node.leftChild(), node.rightChild()]
+    return gains
 
 
 def _apply(stage: Transformer, rows: DataFrame, output: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field, replace
 from threading import Semaphore
@@ -16,33 +15,38 @@ from pyspark.sql import functions as F
 from counterweight.functions.randomness import DEFAULT_SEED, random_fraction
 from counterweight.learning.classifiers import PROBABILITY
 from counterweight.operators.cleaning import present
-from counterweight.operators.features import Preprocessor
+from counterweight.operators.features import NullCategory, Preprocessor
 from counterweight.operators.labels import require_known_labels
-from counterweight.operators.sampling import with_stratified_folds
+from counterweight.operators.sampling import stratified_sample, with_stratified_folds
 from counterweight.runtime import checkpoint, run_concurrently
 from counterweight.spec import Classes, TableSpec
 
 SET_ASIDE_SHARE = 0.1
 
-# Trees split a feature with up to this many codes as unordered categories, and others as numbers.
-_MAX_CATEGORIES = 32
-_LARGEST_FLOAT = 3.4e38
+# The session setting for the number of tasks of each fit. Unset, it is a quarter of the cores,
+# because folds and learners train side by side.
+FIT_TASKS = "spark.counterweight.fit.tasks"
 
-# Training takes hundreds of passes; in smaller tasks, starting them costs more than their work.
-_ROWS_WORTH_A_TASK = 16_000
+_LARGEST_FLOAT = 3.4e38
 
 
 @dataclass(frozen=True)
 class FeatureLayout:
-    """The columns that make up a feature vector, and the number of codes of the coded ones."""
+    """The columns that make up a feature vector, and the number of codes of the coded ones.
+
+    Codes count as plain numbers, however few there are, unless they are declared ``unordered``.
+    """
 
     names: tuple[str, ...]
     n_codes: dict[str, int] = field(default_factory=dict)
+    unordered: bool = False
 
     @classmethod
     def of(cls, preprocessor: Preprocessor) -> FeatureLayout:
-        summaries = preprocessor.vocabulary.summaries
-        n_codes = {feature: summary.n_entries for feature, summary in summaries.items()}
+        n_codes = {
+            feature: summary.n_entries + (preprocessor.fills[feature] is None)
+            for feature, summary in preprocessor.vocabulary.summaries.items()
+        }
         return cls(tuple(preprocessor.spec.matrix_columns), n_codes)
 
     def vector(self) -> Column:
@@ -53,12 +57,12 @@ class FeatureLayout:
         )
         return array_to_vector(F.expr(f"array({', '.join(finite)})")).alias("features")
 
-    def metadata(self, max_categories: int) -> dict[str, Any]:
-        """Spark ML's description of the vector. A feature with more codes counts as a number."""
+    def metadata(self) -> dict[str, Any]:
+        """Spark ML's description of the vector."""
         attributes: dict[str, list[dict[str, Any]]] = {}
         for index, name in enumerate(self.names):
             n_codes = self.n_codes.get(name, 0)
-            if 2 <= n_codes <= max_categories:
+            if self.unordered and n_codes > 1:
                 attributes.setdefault("nominal", []).append({"idx": index, "num_vals": n_codes})
             else:
                 attributes.setdefault("numeric", []).append({"idx": index})
@@ -98,7 +102,8 @@ class Examples:
         """
         fold = F.col("fold") if "fold" in matrix.columns else F.lit(0)
         set_aside = random_fraction("set aside", seed, key) < SET_ASIDE_SHARE
-        ordered = matrix.repartition(key).sortWithinPartitions(key)
+        spark, n_tasks = matrix.sparkSession, _tasks_per_fit(matrix.sparkSession)
+        ordered = matrix.repartition(n_tasks, key).sortWithinPartitions(key)
         rows = checkpoint(
             ordered.select(
                 F.col(key).alias("id"),
@@ -108,16 +113,9 @@ class Examples:
                 layout.vector(),
             )
         )
-        counted = rows.groupBy("fold", "label_code", "set_aside").count().collect()
-        tallies = tuple(Tally(*row) for row in counted)
-        if not tallies:
-            raise ValueError("There are no rows to train on")
-
         # Every running fit caches its own copy of the rows: overlap only enough to fill the cores.
-        n_folds = len({tally.fold for tally in tallies})
-        n_tasks = min(_tasks_per_fit(tallies, n_folds), rows.rdd.getNumPartitions())
-        slots = Semaphore(max(2, 3 * rows.sparkSession.sparkContext.defaultParallelism // n_tasks))
-        return cls(rows, layout, classes, seed, tallies, slots).shared_by(1)
+        slots = Semaphore(max(2, 3 * spark.sparkContext.defaultParallelism // n_tasks))
+        return cls(rows, layout, classes, seed, _count(rows), slots)
 
     @classmethod
     def of(cls, records: DataFrame, preprocessor: Preprocessor, seed: int) -> Examples:
@@ -150,9 +148,15 @@ class Examples:
         """Whether there are rows both set aside and not."""
         return {tally.set_aside for tally in self.tallies} == {True, False}
 
-    def shared_by(self, n_fits: int) -> Examples:
-        """The same examples in no more tasks than pay off while ``n_fits`` run side by side."""
-        return replace(self, rows=self.rows.coalesce(_tasks_per_fit(self.tallies, n_fits)))
+    def at_most(self, max_rows: int | None) -> Examples:
+        """A stratified sample of ``max_rows`` examples, or all if there are no more or no bound."""
+        if max_rows is None or self.n_rows <= max_rows:
+            return self
+        by_code = TableSpec("id", "label_code", Classes(tuple(map(str, self.classes.codes))))
+        sample = stratified_sample(self.rows, by_code, max_rows, self.seed)
+        ordered = sample.repartition(_tasks_per_fit(self.spark), "id").sortWithinPartitions("id")
+        rows = checkpoint(ordered)
+        return replace(self, rows=rows, tallies=_count(rows))
 
     def in_fold(self, fold: int) -> Examples:
         return self._subset("fold", [fold])
@@ -166,32 +170,24 @@ class Examples:
     def where_set_aside(self, set_aside: bool) -> Examples:
         return self._subset("set_aside", [set_aside])
 
-    def fit(self, estimator: Estimator, weight: Column) -> Transformer:
-        """Fit a Spark ML classifier, setting its weight column and seed, for probabilities only."""
-        return self._fit(estimator, F.col("label_code"), len(self.classes), weight)
-
-    def fit_one_against_rest(self, estimator: Estimator, code: int, weight: Column) -> Transformer:
-        """As :meth:`fit`, with label 1 for the class ``code`` and 0 for all others."""
-        return self._fit(estimator, F.col("label_code") == code, 2, weight)
-
-    def _fit(
-        self, estimator: Estimator, label: Column, n_labels: int, weight: Column
-    ) -> Transformer:
+    def labelled(self, weight: Column, code: int | None = None) -> DataFrame:
+        """The rows as Spark ML takes them. Given ``code``, that class is 1 and all others are 0."""
+        label = F.col("label_code") if code is None else F.col("label_code") == code
+        n_labels = len(self.classes) if code is None else 2
         label_metadata = {"ml_attr": {"type": "nominal", "num_vals": n_labels}}
-        # Spark ML refuses a feature with more categories than there are rows or bins.
-        n_bins = estimator.getMaxBins() if estimator.hasParam("maxBins") else _MAX_CATEGORIES
-        vector_metadata = self.layout.metadata(min(_MAX_CATEGORIES, self.n_rows, n_bins))
-        training = self.rows.select(
-            F.col("features").alias("features", metadata=vector_metadata),
+        return self.rows.select(
+            F.col("features").alias("features", metadata=self.layout.metadata()),
             label.cast("double").alias("label", metadata=label_metadata),
             weight.alias("weight"),
-            "set_aside",
         )
+
+    def fit(self, estimator: Estimator, weight: Column, code: int | None = None) -> Transformer:
+        """Fit a Spark ML classifier on the :meth:`labelled` rows, for probabilities only."""
         estimator.setWeightCol("weight")
         if estimator.hasParam("seed"):
             estimator.setSeed(self.seed)
         with self.fit_slots:
-            model = estimator.fit(training)
+            model = estimator.fit(self.labelled(weight, code))
         # Spark ML skips the outputs whose column name is empty.
         return model.setProbabilityCol(PROBABILITY).setRawPredictionCol("").setPredictionCol("")
 
@@ -200,8 +196,16 @@ class Examples:
         return replace(self, rows=self.rows.where(F.col(column).isin(*values)), tallies=tallies)
 
 
-def _tasks_per_fit(tallies: Sequence[Tally], n_fits: int) -> int:
-    return math.ceil(sum(tally.n_rows for tally in tallies) / (_ROWS_WORTH_A_TASK * n_fits))
+def _tasks_per_fit(spark: SparkSession) -> int:
+    cores = spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(FIT_TASKS, None) or max(cores // 4, 2))
+
+
+def _count(rows: DataFrame) -> tuple[Tally, ...]:
+    counted = rows.groupBy("fold", "label_code", "set_aside").count().collect()
+    if not counted:
+        raise ValueError("There are no rows to train on")
+    return tuple(Tally(*row) for row in counted)
 
 
 def prepare_examples(
@@ -209,7 +213,7 @@ def prepare_examples(
     spec: TableSpec,
     n_folds: int | None = None,
     seed: int = DEFAULT_SEED,
-    null_category: str | None = None,
+    null_category: str | NullCategory = NullCategory.MODE,
 ) -> tuple[Preprocessor, Examples]:
     """Check the labels, fit the preprocessing and, given ``n_folds``, assign stratified folds."""
     _, preprocessor, records = run_concurrently(

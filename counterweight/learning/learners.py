@@ -5,17 +5,19 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from itertools import accumulate, pairwise
 from typing import Any
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
+    GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from counterweight.config import from_settings
@@ -31,7 +33,8 @@ from counterweight.operators.labels import balanced_weight
 from counterweight.runtime import map_concurrently
 
 _TREES_PER_CHECKPOINT = 20
-_PERCENTILES = [percent / 100 for percent in range(1, 100)]
+_FIRST_ROUNDS = 20
+_CLIPPED_AT = [0.01, 0.99]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -58,19 +61,26 @@ class Learner(ABC):
 
 @dataclass(frozen=True, kw_only=True)
 class TreeLearner(Learner):
-    """What learners of trees share. ``bins`` is the number of split points tried per feature."""
+    """What learners of trees share. ``bins`` is the number of split points tried per feature.
 
-    depth: int = 7
+    The codes of a category are split like numbers, which works for a vocabulary of any size. With
+    ``unordered_codes`` they are split into any two sets, which takes a bin for every code.
+    """
+
+    depth: int = 8
     bins: int = 100
     min_leaf_rows: int = 20
-
-    @property
-    def _tree_params(self) -> dict[str, int]:
-        return {
-            "maxDepth": self.depth,
-            "maxBins": self.bins,
-            "minInstancesPerNode": self.min_leaf_rows,
-        }
+    unordered_codes: bool = False
+
+    def _fit_trees(
+        self, kind: type[Estimator], examples: Examples, weight: Column, code: int | None, **params
+    ) -> Transformer:
+        layout = replace(examples.layout, unordered=self.unordered_codes)
+        bins = max([self.bins, *layout.n_codes.values()]) if layout.unordered else self.bins
+        trees = kind(
+            maxDepth=self.depth, maxBins=bins, minInstancesPerNode=self.min_leaf_rows, **params
+        )
+        return replace(examples, layout=layout).fit(trees, weight, code)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -78,25 +88,31 @@ class DecisionTree(TreeLearner):
     """A single tree."""
 
     def fit(self, examples: Examples) -> Classifier:
-        return self._fit_multiclass(DecisionTreeClassifier(**self._tree_params), examples)
+        tree = self._fit_trees(DecisionTreeClassifier, examples, self._weight(examples), None)
+        return MulticlassClassifier(len(examples.classes), (tree,))
 
 
 @dataclass(frozen=True, kw_only=True)
 class RandomForest(TreeLearner):
     """Bagged trees. All grow in the same passes, so more trees cost work but no more jobs."""
 
-    trees: int = 10
+    trees: int = 30
     row_share: float = 1.0
     feature_share: float = 0.7
+    impurity: str = "gini"
 
     def fit(self, examples: Examples) -> Classifier:
-        forest = RandomForestClassifier(
+        forest = self._fit_trees(
+            RandomForestClassifier,
+            examples,
+            self._weight(examples),
+            None,
             numTrees=self.trees,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
-            **self._tree_params,
+            impurity=self.impurity,
         )
-        return self._fit_multiclass(forest, examples)
+        return MulticlassClassifier(len(examples.classes), (forest,))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -105,35 +121,80 @@ class BoostedTrees(TreeLearner):
 
     Spark ML boosts two classes only, so the classes are split off one at a time, largest first.
     That takes one model fewer than one-versus-rest, and on imbalanced data only the first model
-    sees many rows. With ``early_stop``, boosting ends when the loss on the set-aside rows no longer
-    improves by ``min_improvement`` of itself, and ``trees`` is the limit.
+    sees many rows. Each tree sees ``row_share`` of the rows, and each split ``feature_share`` of
+    the features.
+
+    With ``early_stop``, ``trees`` is only a limit. Boosting goes on until ``patience`` rounds in a
+    row have not lowered the log loss on the set-aside rows, and the round with the lowest loss is
+    kept. A drop of ``min_improvement`` or less does not count, because the loss of classes that are
+    already told apart without error creeps towards zero for ever.
     """
 
-    trees: int = 10
+    trees: int = 20
     depth: int = 5
     learning_rate: float = 0.3
+    row_share: float = 1.0
+    feature_share: float = 1.0
     early_stop: bool = False
-    min_improvement: float = 0.01
+    patience: int = 3
+    min_improvement: float = 0.001
 
     def fit(self, examples: Examples) -> ChainedClassifier:
         sizes, weight = examples.class_sizes, self._weight(examples)
         order = sorted((code for code, size in enumerate(sizes) if size), key=lambda c: -sizes[c])
 
-        def fit_link(link: int) -> Transformer:
+        def fit_link(link: int) -> tuple[Transformer, list[float]]:
             remaining = examples.of_classes(order[link:])
-            booster = GBTClassifier(
-                maxIter=self.trees,
-                stepSize=self.learning_rate,
-                validationTol=self.min_improvement,
-                checkpointInterval=_TREES_PER_CHECKPOINT,
-                **self._tree_params,
-            )
             if self.early_stop and remaining.can_validate:
-                booster.setValidationIndicatorCol("set_aside")
-            return remaining.fit_one_against_rest(booster, order[link], weight)
+                return self._boost_while_it_pays(remaining, weight, order[link])
+            rounds = min(self.trees, _FIRST_ROUNDS) if self.early_stop else self.trees
+            return self._boost(remaining, weight, order[link], rounds), []
 
         links = map_concurrently(examples.spark, fit_link, range(len(order) - 1))
-        return ChainedClassifier(len(sizes), tuple(links), order)
+        stages, losses = zip(*links) if links else ((), ())
+        return ChainedClassifier(len(sizes), stages, order, losses)
+
+    def _boost(self, examples: Examples, weight: Column, code: int, rounds: int) -> Transformer:
+        return self._fit_trees(
+            GBTClassifier,
+            examples,
+            weight,
+            code,
+            maxIter=rounds,
+            stepSize=self.learning_rate,
+            subsamplingRate=self.row_share,
+            featureSubsetStrategy=str(float(self.feature_share)),
+            checkpointInterval=_TREES_PER_CHECKPOINT,
+        )
+
+    def _boost_while_it_pays(
+        self, examples: Examples, weight: Column, code: int
+    ) -> tuple[Transformer, list[float]]:
+        """Spark ML cannot resume a booster, so one that is still improving is refitted, doubled."""
+        set_aside = examples.where_set_aside(True).labelled(weight, code)
+        rounds = min(max(_FIRST_ROUNDS, 2 * self.patience), self.trees)
+        while True:
+            booster = self._boost(examples.where_set_aside(False), weight, code, rounds)
+            # Spark ML reports twice the log loss.
+            losses = [loss / 2 for loss in booster.evaluateEachIteration(set_aside)]
+            drops = [before - after for before, after in pairwise(accumulate(losses, min))]
+            if rounds == self.trees or max(drops[-self.patience :]) <= self.min_improvement:
+                return _first_trees(booster, losses.index(min(losses)) + 1, examples.spark), losses
+            rounds = min(2 * rounds, self.trees)
+
+
+def _first_trees(booster: Transformer, n_trees: int, spark: SparkSession) -> Transformer:
+    """The booster as it was after ``n_trees`` rounds."""
+    whole, gateway = booster._java_obj, spark.sparkContext._gateway
+    ml = gateway.jvm.org.apache.spark.ml
+    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, n_trees)
+    weights = gateway.new_array(gateway.jvm.double, n_trees)
+    for at, weight in enumerate(booster.treeWeights[:n_trees]):
+        trees[at], weights[at] = whole.trees()[at], weight
+    cut = ml.classification.GBTClassificationModel(
+        booster.uid, trees, weights, booster.numFeatures, booster.numClasses
+    )
+    return booster._copyValues(GBTClassificationModel(cut))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -160,26 +221,23 @@ class Logistic(Learner):
 
 @dataclass(frozen=True, kw_only=True)
 class OneHotLogistic(Logistic):
-    """Logistic regression for a raw matrix: common codes one-hot, numbers clipped and scaled."""
+    """Logistic regression for a raw matrix: every code one-hot, numbers clipped and scaled."""
 
-    max_iterations: int = 25
+    tolerance: float = 1e-4
 
-    def fit(self, examples: Examples) -> Classifier:
-        layout = examples.layout
+    def fit(self, examples: Examples) -> LinearClassifier:
+        names, n_codes = examples.layout.names, examples.layout.n_codes
+        coded = [(at, max(n_codes[name], 2)) for at, name in enumerate(names) if name in n_codes]
+        numeric = [at for at, name in enumerate(names) if name not in n_codes]
         unpacked = examples.rows.select(vector_to_array("features").alias("values"))
-        columns = unpacked.selectExpr(*[f"values[{i}] AS _{i}" for i in range(len(layout.names))])
-        percentiles = columns.approxQuantile(columns.columns, _PERCENTILES, 0.005)
-
-        terms = []
-        for position, (name, found) in enumerate(zip(layout.names, percentiles)):
-            if name in layout.n_codes:
-                terms += [(position, code, code) for code in sorted(set(found))]
-            else:
-                terms.append((position, found[0], found[-1]))
-
-        rows = linear_features(examples.rows, terms)
-        expanded = replace(examples, rows=rows, layout=FeatureLayout(tuple(map(str, terms))))
-        return LinearClassifier(len(examples.classes), super().fit(expanded).stages, terms)
+        columns = unpacked.selectExpr(*[f"values[{at}] AS _{at}" for at in numeric])
+        limits = columns.approxQuantile(columns.columns, _CLIPPED_AT, 0.005)
+        ranges = [(at, low, high) for at, (low, high) in zip(numeric, limits)]
+
+        width = len(ranges) + sum(size for _, size in coded)
+        rows = linear_features(examples.rows, ranges, coded)
+        expanded = replace(examples, rows=rows, layout=FeatureLayout(tuple(map(str, range(width)))))
+        return LinearClassifier(len(examples.classes), super().fit(expanded).stages, ranges, coded)
 
 
 @dataclass(frozen=True)

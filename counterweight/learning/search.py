@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor, wait
+from dataclasses import dataclass, replace
+from threading import Semaphore
 
-from counterweight.learning.classifiers import Committee
+from pyspark import inheritable_thread_target
+
+from counterweight.learning.classifiers import Classifier, Committee
 from counterweight.learning.cross_validation import score_side_by_side
 from counterweight.learning.examples import Examples
 from counterweight.learning.learners import (
@@ -22,22 +27,26 @@ _QUICK = {"shallow_tree": DecisionTree(depth=5), "deep_tree": DecisionTree(depth
 _MEDIUM = {**_QUICK, "forest": RandomForest(), "boosted": BoostedTrees()}
 _THOROUGH = {
     **_MEDIUM,
-    "logistic": OneHotLogistic(max_iterations=100),
+    "logistic": OneHotLogistic(),
     "large_forest": RandomForest(trees=100, depth=10, bins=255),
-    "long_boosted": BoostedTrees(trees=100, learning_rate=0.1, bins=255),
+    "long_boosted": BoostedTrees(trees=800, learning_rate=0.1, bins=255, early_stop=True),
 }
 
 # Candidate learners by effort, each list starting with its cheapest.
 PRESETS: dict[str, dict[str, Learner]] = {"quick": _QUICK, "medium": _MEDIUM, "thorough": _THOROUGH}
 
 _WEIGHT_DRAWS = 200
+# The rest of the time limit is kept for weighting the candidates.
+_FITTING_SHARE = 0.85
+_CANCEL_EVERY_SECONDS = 0.01
 
 
 @dataclass(frozen=True)
 class SearchResult(Committee):
-    """The committee that a search settled on, and the weight of every candidate it tried."""
+    """The committee that a search settled on, every fitted candidate's weight, and the others."""
 
     tried: dict[str, float]
+    skipped: list[str]
 
 
 def search_models(
@@ -45,21 +54,43 @@ def search_models(
 ) -> SearchResult:
     """Fit candidates in turn and weight them for balanced accuracy on the set-aside examples.
 
-    After the first, no candidate is started once ``time_limit`` seconds have passed.
+    The ``time_limit``, in seconds, runs from the moment the search has its turn on the cluster.
+    The first candidate is always fitted; any other is cancelled or skipped when time runs out.
     """
-    deadline = time.monotonic() + time_limit
-    training = validation = examples
-    if examples.can_validate:
-        training, validation = examples.where_set_aside(False), examples.where_set_aside(True)
-
-    fitted = {}
-    for name, learner in candidates.items():
-        fitted[name] = learner.fit(training)
-        if time.monotonic() >= deadline:
-            break
+    with examples.fit_slots:
+        deadline = time.monotonic() + _FITTING_SHARE * time_limit
+        training = validation = replace(examples, fit_slots=Semaphore(len(examples.classes)))
+        if examples.can_validate:
+            training, validation = training.where_set_aside(False), training.where_set_aside(True)
+        first, *others = candidates
+        fitted = {first: candidates[first].fit(training)}
+        for name in others:
+            if classifier := _fit_before(deadline, candidates[name], training):
+                fitted[name] = classifier
 
     panel = score_side_by_side(validation.rows, fitted, examples.classes)
     draws = random_draws(examples.spark, len(fitted), _WEIGHT_DRAWS, examples.seed)
     tried = dict(zip(fitted, best_blend(score_blends(panel, draws)).first().weights))
     used = [name for name, weight in tried.items() if weight > 0]
-    return SearchResult(tuple(map(fitted.get, used)), tuple(map(tried.get, used)), tried)
+    skipped = [name for name in candidates if name not in fitted]
+    return SearchResult(tuple(map(fitted.get, used)), tuple(map(tried.get, used)), tried, skipped)
+
+
+def _fit_before(deadline: float, learner: Learner, examples: Examples) -> Classifier | None:
+    """The fitted learner, or None if its jobs had to be cancelled at the deadline."""
+    if time.monotonic() >= deadline:
+        return None
+    context, tag = examples.spark.sparkContext, f"candidate-{uuid.uuid4().hex}"
+
+    def fit() -> Classifier:
+        context.addJobTag(tag)
+        return learner.fit(examples)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(examples.spark)(fit))
+        if wait([running], deadline - time.monotonic()).done:
+            return running.result()
+        # A fit is a series of jobs, and a cancellation that falls between two of them hits none.
+        while not wait([running], _CANCEL_EVERY_SECONDS).done:
+            context.cancelJobsWithTag(tag)
+    return None

@@ -16,14 +16,14 @@ from counterweight.learning.model import TrainedModel
 from counterweight.operators.predictions import with_prediction
 from counterweight.operators.sampling import with_stratified_split
 from counterweight.plans.single_model import train_model
-from counterweight.runtime import checkpoint, local_frame, map_concurrently
+from counterweight.runtime import checkpoint, collect_bounded, local_frame, map_concurrently
 from counterweight.sources import files
-from counterweight.spec import Classes, TableSpec
+from counterweight.spec import MAX_CLASSES, Classes, TableSpec
 
 log = logging.getLogger(__name__)
 
-UNWEIGHTED_FOREST = RandomForest(balanced=False)
-_MAX_OWN_CLASSES = 32
+# Entropy favours even splits, so that trees of bounded depth can tell many values apart.
+UNWEIGHTED_FOREST = RandomForest(balanced=False, impurity="entropy")
 
 
 def run_predictability(
@@ -38,7 +38,8 @@ def run_predictability(
     """Per named set of features: how well a tree learner predicts the feature ``target`` from it.
 
     Scores come from a stratified quarter of the rows, and stand beside what guessing would score.
-    Each model's sorted importances go to ``<output_dir>/<set name>/importances.json``.
+    Each model's sorted importances go to ``<output_dir>/<set name>/importances.json``. Every value
+    of the target is a class of its own; a target with more than ``MAX_CLASSES`` is refused.
     """
     spark = frame.sparkSession
     split = checkpoint(with_stratified_split(frame, spec.key, target, 0.25, seed))
@@ -66,7 +67,7 @@ def run_predictability(
         importances = ranked_importances(model.classifier, task.features)
         log.info("Importances for %s among the %s features: %s", target, name, importances)
         files.write_json(spark, f"{output_dir}/{name}/importances.json", importances)
-        return (target, name, *guessing, *_scores(model, labelled.where(~is_training), target))
+        return (target, name, *guessing, *_scores(model, labelled.where(~is_training)))
 
     return local_frame(
         spark,
@@ -79,21 +80,20 @@ def run_predictability(
 def _with_target_classes(
     rows: DataFrame, counts: DataFrame, target: str
 ) -> tuple[DataFrame, Classes]:
-    """Add ``_class``: a number from 1 for each of the commonest values, and 0 for all the rest."""
-    commonest = counts.orderBy(F.desc("n"), target).limit(_MAX_OWN_CLASSES).collect()
-    values = [row[0] for row in commonest] or [""]
-    number = F.array_position(F.lit(values), F.col(target)).cast("string")
-    return rows.withColumn("_class", number), Classes(tuple(map(str, range(len(values) + 1))))
+    """Add ``_class``, the number of each value."""
+    values = sorted(row[0] for row in collect_bounded(counts, MAX_CLASSES, f"values of {target}"))
+    number = F.array_position(F.lit(values or [""]), F.col(target)) - 1
+    classes = Classes(tuple(map(str, range(max(len(values), 2)))))
+    return rows.withColumn("_class", number.cast("string")), classes
 
 
-def _scores(model: TrainedModel, validation: DataFrame, target: str) -> Row:
-    """Accuracy and mean recall over all the target's values. Class 0 names none, so is wrong."""
+def _scores(model: TrainedModel, validation: DataFrame) -> Row:
+    """Accuracy, and mean recall over all the target's values."""
     task = model.preprocessor.spec
-    coded = validation.withColumns({"label_code": task.label_code(), "_value": F.col(target)})
-    vectors = feature_vectors(coded, model.preprocessor, ["label_code", "_value"])
+    coded = validation.withColumn("label_code", task.label_code())
+    vectors = feature_vectors(coded, model.preprocessor, ["label_code"])
     predicted = with_prediction(model.classifier.with_probabilities(vectors), task.classes)
-    per_value = predicted.groupBy("_value").agg(
-        F.count("*").alias("n"),
-        F.expr("count_if(predicted_code = label_code AND label_code > 0)").alias("hits"),
+    per_value = predicted.groupBy("label_code").agg(
+        F.count("*").alias("n"), F.expr("count_if(predicted_code = label_code)").alias("hits")
     )
     return per_value.selectExpr("sum(hits) / sum(n)", "avg(hits / n)").first()

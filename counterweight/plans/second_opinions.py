@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from counterweight.learning.examples import Examples, feature_vectors, prepare_e
 from counterweight.learning.learners import Learner, RandomForest
 from counterweight.learning.model import predict
 from counterweight.learning.search import PRESETS, search_models
-from counterweight.operators.features import Preprocessor
+from counterweight.operators.features import NullCategory, Preprocessor
 from counterweight.operators.labels import require_known_labels
 from counterweight.operators.sampling import stratified_sample
 from counterweight.plans.artifacts import save_model_output
@@ -24,8 +25,8 @@ from counterweight.sources import files
 from counterweight.sources.artifacts import ArtifactStore
 from counterweight.spec import TableSpec
 
-SAMPLE_LEARNER = RandomForest(trees=20, min_leaf_rows=5, balanced=False)
-_NULL_CATEGORY = "nan"
+SAMPLE_LEARNER = RandomForest(min_leaf_rows=5, balanced=False)
+SEARCH_ROWS = 1_000_000
 
 
 class ScoreBar(NamedTuple):
@@ -84,22 +85,27 @@ def run_search_bar(
     preset: str = "medium",
     sample_size: int | None = None,
     seed: int = DEFAULT_SEED,
+    max_train_rows: int | None = SEARCH_ROWS,
 ) -> ScoreBar:
     """Search models anew for each fold, ``time_limit`` seconds each, and publish the score.
 
     The held-out fold plays no part in its own search, so the bar is not inflated by selection.
+    Searching on at most ``max_train_rows`` rows lets the same candidates fit into the time limit
+    on a table of any size; the score is still taken on every row.
     """
     if preset not in PRESETS:
         raise ValueError(f"Unknown preset {preset!r}; choose from {list(PRESETS)}")
     if sample_size is not None:
         train = _checked_sample(train, spec, sample_size, seed)
     preprocessor, examples = _plain_examples(train, spec, n_folds, seed)
-    models = FoldModels.fit(examples, lambda rest: search_models(rest, PRESETS[preset], time_limit))
+    search = partial(search_models, candidates=PRESETS[preset], time_limit=time_limit)
+    models = FoldModels.fit(examples, search, examples.at_most(max_train_rows))
     details = {
         "n_rows": examples.n_rows,
         "preset": preset,
         "time_limit": time_limit,
         "fold_weights": [result.tried for result in models.by_fold.values()],
+        "fold_skipped": [result.skipped for result in models.by_fold.values()],
     }
     scored = models.with_probabilities(feature_vectors(score, preprocessor))
     return _publish_bar("search", models, examples, scored, output_dir, details)
@@ -117,7 +123,7 @@ def _checked_sample(train: DataFrame, spec: TableSpec, size: int, seed: int) ->
 def _plain_examples(
     train: DataFrame, spec: TableSpec, n_folds: int | None, seed: int
 ) -> tuple[Preprocessor, Examples]:
-    return prepare_examples(train, spec.raw_features_only(), n_folds, seed, _NULL_CATEGORY)
+    return prepare_examples(train, spec.raw_features_only(), n_folds, seed, NullCategory.OWN_CODE)
 
 
 def _publish_bar(

@@ -1,13 +1,17 @@
 from __future__ import annotations
 
+import time
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import functions as F
 
+from counterweight import TableSpec
 from counterweight.learning.classifiers import Classifier
 from counterweight.learning.cross_validation import FoldModels, report_fold_scores
-from counterweight.learning.examples import Examples, prepare_examples
+from counterweight.learning.examples import FIT_TASKS, Examples, prepare_examples
 from counterweight.learning.learners import (
     LEARNER_KINDS,
     BoostedTrees,
@@ -100,6 +104,77 @@ def test_a_search_out_of_time_keeps_its_first_candidate(examples):
     assert search_models(examples, candidates, time_limit=0).tried == {"first": 1.0}
 
 
+def test_a_search_cancels_a_candidate_that_overruns(examples):
+    candidates = {"first": DecisionTree(depth=1), "slow": BoostedTrees(trees=5000)}
+    began = time.monotonic()
+    result = search_models(examples, candidates | {"last": DecisionTree()}, time_limit=6)
+    assert time.monotonic() - began < 30
+    assert (list(result.tried), result.skipped) == (["first"], ["slow", "last"])
+
+
+def test_boosting_keeps_the_round_with_the_lowest_set_aside_loss(examples):
+    two_classes = examples.of_classes([1, 2])
+    learner = BoostedTrees(trees=800, depth=3, early_stop=True, balanced=False, row_share=0.8)
+    fitted = learner.fit(two_classes)
+    [losses] = fitted.losses
+    assert fitted.n_trees == np.argmin(losses) + 1
+    for last in range(len(losses) - learner.patience, len(losses)):
+        assert losses[last] >= min(losses[:last]) - learner.min_improvement
+
+    set_aside = to_pandas(fitted.with_probabilities(two_classes.where_set_aside(True).rows))
+    of_truth = np.stack(set_aside.proba)[range(len(set_aside)), set_aside.label_code]
+    assert -np.log(of_truth).mean() == pytest.approx(min(losses))
+
+
+def test_boosting_goes_on_to_its_limit_while_the_loss_falls(examples):
+    slow = BoostedTrees(trees=24, depth=1, learning_rate=0.01, early_stop=True, min_improvement=0)
+    assert slow.fit(examples.of_classes([0, 2])).n_trees == 24
+
+
+def test_importances_are_the_gains_summed_from_the_saved_trees(spark, examples, tmp_path):
+    fitted = BoostedTrees(trees=2, depth=3).fit(examples)
+    fitted.save(spark, str(tmp_path))
+    gains = np.zeros(len(examples.layout.names))
+    for folder in tmp_path.glob("stage_*/data"):
+        for node in pq.read_table(folder)["nodeData"].to_pylist():
+            if node["leftChild"] >= 0:
+                gains[node["split"]["featureIndex"]] += node["gain"] * node["impurityStats"][0]
+    np.testing.assert_allclose(fitted.importances(), gains / gains.sum())
+
+
+@pytest.mark.parametrize("n_categories", [30, 300])
+def test_categories_are_treated_alike_however_many(spark, n_categories):
+    rows = spark.range(3000).selectExpr(
+        "id", f"string(id % {n_categories}) AS kind", "if(id % 3 = 0, 'fit', 'at-risk') AS label"
+    )
+    _, examples = prepare_examples(rows, TableSpec("id", "label", CLASSES, categorical=("kind",)))
+    for unordered in (False, True):
+        learner = DecisionTree(depth=2, min_leaf_rows=1, unordered_codes=unordered)
+        [tree] = learner.fit(examples).stages
+        assert ("feature 0 in {" if unordered else "feature 0 <=") in tree.toDebugString
+
+    regression = LEARNERS["one_hot_logistic"].fit(examples)
+    assert regression.stages[0].numFeatures == n_categories
+    found = to_pandas(regression.with_probabilities(examples.rows))
+    assert (np.stack(found.proba).argmax(axis=1) == found.label_code).all()
+
+
+def test_a_bound_on_fitted_rows_leaves_every_row_predicted(examples, configure):
+    configure(FIT_TASKS, "3")
+    sample, fitted_on = examples.at_most(100), []
+    assert sample.n_rows == 100 and sample.rows.rdd.getNumPartitions() == 3
+    shares = 100 * np.divide(examples.class_sizes, examples.n_rows)
+    assert sample.class_sizes == pytest.approx(shares, abs=1)
+
+    def train(rest):
+        fitted_on.append(rest.rows.count())
+        return DecisionTree(depth=2).fit(rest)
+
+    held_out = FoldModels.fit(examples, train, sample).out_of_fold(examples)
+    assert sum(fitted_on) == 100
+    assert_same_rows(held_out.select("id", "fold"), examples.rows.select("id", "fold"))
+
+
 def test_a_tree_may_have_fewer_bins_than_a_feature_has_categories(examples):
     assert DecisionTree(bins=2).fit(examples).importances().sum() == pytest.approx(1)
 

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
@@ -125,3 +127,26 @@ def test_meta_learners_go_by_name():
     assert meta.meta_learner("average") is meta.meta_learner("simple_average")
     with pytest.raises(ValueError, match="Unknown meta-learner 'vote'"):
         meta.meta_learner("vote")
+
+
+def test_meta_learners_take_settings():
+    booster = meta.meta_learner("stacking", trees=7, learning_rate=0.05).learner
+    assert (booster.trees, booster.learning_rate, booster.early_stop) == (7, 0.05, True)
+    assert meta.meta_learner("model_weight", n_trials=9).n_trials == 9
+    with pytest.raises(ValueError, match=r"Unknown settings \['trees'\]"):
+        meta.meta_learner("average", trees=7)
+
+
+def test_combined_moves_save_passes_over_the_panel(spark):
+    labels, probs = noisy_models(3000, [2.0, 0.2, 0.2, 0.2])
+    panel = make_panel(spark, labels, probs * [1, 3, 0.5])
+
+    def fit(n_combined):
+        with (
+            patch.object(meta, "_COMBINED_MOVES", n_combined),
+            patch.object(meta, "score_weightings", wraps=meta.score_weightings) as passes,
+        ):
+            return meta.fit_class_weights(panel, min_gain=0.002)[2], passes.call_count
+
+    (combined_score, combined_passes), (single_score, single_passes) = fit(7), fit(1)
+    assert combined_passes < single_passes and combined_score >= single_score - 0.005

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from counterweight import Classes, TableSpec
+from counterweight.learning.learners import DecisionTree
 from counterweight.lifestyle import RECORDS
+from counterweight.plans.ensemble import EnsembleSettings, run_ensemble
+from counterweight.plans.predictability import run_predictability
 from counterweight.queries import streams, training
 from tests.helpers import (
     LABELS,
@@ -22,7 +28,7 @@ from tests.helpers import (
 
 @pytest.fixture
 def run(spark, medium_data):
-    return lambda job: to_pandas(job(spark, medium_data))
+    return lambda job, **options: to_pandas(job(spark, medium_data, **options))
 
 
 @pytest.fixture(scope="module")
@@ -108,8 +114,13 @@ def test_search_bar(run):
     assert found.oof_ba[0] >= 0.89
 
 
-def test_early_stopping(run, truth):
-    found = run(training.oof_boosted_early_stop).sort_values("id")
+def test_early_stopping(run, truth, tmp_path):
+    found = run(training.oof_boosted_early_stop, output_dir=str(tmp_path)).sort_values("id")
+    report = json.loads((tmp_path / "metrics.json").read_text())
+    scores = [balanced_accuracy(own.actual, most_probable(own)) for _, own in found.groupby("fold")]
+    assert report["fold_scores"] == pytest.approx(scores)
+    assert [report["mean_ba"], report["std_ba"]] == pytest.approx([np.mean(scores), np.std(scores)])
+    assert report["oof_ba"] == pytest.approx(balanced_accuracy(found.actual, most_probable(found)))
     assert list(found.actual) == list(truth)
     assert_stratified(found, 5)
     assert_proper_probabilities(found)
@@ -155,11 +166,36 @@ def test_missing_flags_are_worth_having(run, truth):
     assert found.oof_ba["with_flags"] > found.oof_ba["without_flags"] >= 0.83
 
 
-def test_activity_can_be_recovered_but_stress_cannot(run):
-    found = run(training.feature_predictability).set_index("target")
+def test_activity_can_be_recovered_but_stress_cannot(run, medium_data, tmp_path):
+    found = run(training.feature_predictability, output_dir=str(tmp_path)).set_index("target")
     stress, activity = found.loc["stress_level"], found.loc["physical_activity_level"]
 
     assert (found.n_val == np.ceil((found.n_train + found.n_val) / 4)).all()
     assert sorted(stress.feature_set) == sorted(activity.feature_set) == ["extended", "shared"]
     assert ((stress.balanced_accuracy - stress.chance_ba).abs() <= 0.08).all()
     assert (activity.balanced_accuracy >= 0.7).all()
+    shares = read_table(medium_data, "source_rows").stress_level.value_counts(normalize=True)
+    assert list(stress.majority_share) == pytest.approx([shares.max()] * 2)
+    importances = json.loads((tmp_path / "stress_level/extended/importances.json").read_text())
+    assert len(importances) == 18 and pd.Series(importances).is_monotonic_decreasing
+
+
+def test_every_value_of_a_target_can_be_predicted(spark, tmp_path):
+    def score(n_values):
+        rows = spark.range(4000).selectExpr("id", f"double(id % {n_values}) AS clue")
+        rows = rows.selectExpr("*", "string(clue) AS kind")
+        spec = TableSpec("id", "label", RECORDS.classes, ("clue",), ("kind",))
+        return run_predictability(rows, spec, "kind", {"all": ["clue"]}, str(tmp_path)).first()
+
+    assert score(40).balanced_accuracy == 1.0
+    with pytest.raises(ValueError, match="at most 100 values of kind"):
+        score(101)
+
+
+def test_an_ensemble_of_seven_classes(spark, tmp_path):
+    rows = spark.range(1400).selectExpr("id", "double(id % 7) AS clue", "chr(97 + id % 7) AS label")
+    spec = TableSpec("id", "label", Classes(tuple("abcdefg")), ("clue",))
+    settings = EnsembleSettings({"tree": DecisionTree()}, n_folds=2, n_draws=1, max_train_rows=700)
+    predictions, fit = run_ensemble(rows, rows.drop("label"), spec, str(tmp_path), settings)
+    assert (fit.n_rows, fit.tuned_ba, fit.blend.thresholds) == (1400, 1.0, (1.0,) * 7)
+    assert predictions.join(rows, ["id", "label"]).count() == 1400
