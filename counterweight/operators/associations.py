@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterweight.functions.probabilities import total
@@ -103,12 +103,14 @@ def correlation_matrix(frame: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def target_correlations(frame: DataFrame, spec: TableSpec) -> DataFrame:
-    """Each numeric feature's correlation with the coded label, the most positive first."""
+    """Each numeric feature's correlation with the coded label; ``place`` 1 is the most positive."""
     values = melt(frame.select(spec.label_code(), *spec.numeric), spec.numeric, ["label_code"])
     correlation = pearson(F.col("value"), F.col("label_code")).alias("target_correlation")
+    # This window holds one row per feature.
+    place = F.row_number().over(Window.orderBy(F.desc("target_correlation"), "feature"))
     return (
         values.groupBy("position")
         .agg(correlation)
         .select(feature_name(spec.numeric), "target_correlation")
-        .orderBy(F.desc("target_correlation"), "feature")
+        .withColumn("place", place)
     )

@@ -65,10 +65,13 @@ def fold_means(scores: DataFrame, classes: Classes) -> DataFrame:
     return per_record.agg(F.count("*").cast("int").alias("n_folds"), *means)
 
 
-def predicted_distribution(scores: DataFrame, classes: Classes) -> DataFrame:
-    """Per model: how many of the records it scored go to each class, its folds averaged."""
-    predicted = fold_means(scores, classes).withColumn("label_code", predicted_code(classes))
-    return predicted.groupBy("model").agg(*count_by_class(classes))
+def predicted_distribution(scores: DataFrame, ids: DataFrame, classes: Classes) -> DataFrame:
+    """Per model: how many of the ``ids`` go to each class, its folds averaged, and to none."""
+    wanted = ids.toDF("id").distinct().withColumn("wanted", F.lit(True))
+    predicted = fold_means(scores, classes).join(wanted, "id", "left")
+    coded = predicted.withColumn("label_code", F.when(F.col("wanted"), predicted_code(classes)))
+    n_unscored = (wanted.count() - F.count("label_code")).alias("n_unscored")
+    return coded.groupBy("model").agg(*count_by_class(classes), n_unscored)
 
 
 def coverage_audit(oof: DataFrame, truth: DataFrame, classes: Classes) -> DataFrame:

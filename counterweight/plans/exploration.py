@@ -74,7 +74,7 @@ def _feature_summary(
         [
             missing.select("feature", *percentages),
             profile["class_medians"].selectExpr("feature", "overall_median AS median_value"),
-            profile["label_correlations"],
+            profile["label_correlations"].drop("place"),
             profile["category_association"].select("feature", "n_categories", "cramers_v"),
         ]
     )

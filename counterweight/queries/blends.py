@@ -10,6 +10,7 @@ from counterweight.lifestyle import (
     CLASSES,
     RECORDS,
     RELEASED_BLEND,
+    SCORE_ROWS,
     both_tables,
     held_out_panel,
     scoring_panel,
@@ -31,8 +32,9 @@ def fold_mean_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predicted_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each model would divide the unlabelled records among the classes, as a sanity check."""
-    return predictions.predicted_distribution(SCORE_PROBS.read(spark, data_dir), CLASSES)
+    """How each model would divide the unlabelled records among the classes, and what it skips."""
+    ids = SCORE_ROWS.read(spark, data_dir).select(RECORDS.key)
+    return predictions.predicted_distribution(SCORE_PROBS.read(spark, data_dir), ids, CLASSES)
 
 
 def blend_predict_frozen(

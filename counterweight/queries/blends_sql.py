@@ -56,8 +56,10 @@ WITH {FOLD_MEANS}
 SELECT model, id, n_folds, p[1] AS p_fit, p[2] AS p_at_risk, p[3] AS p_unhealthy FROM fold_means"""
 
 PREDICTED_CLASS_COUNTS = f"""
-SELECT model, {CLASS_COUNTS}
-FROM (SELECT model, {PLAIN_LABEL} AS health_condition FROM ({FOLD_MEAN_PROBABILITIES}))
+SELECT model, {CLASS_COUNTS},
+       (SELECT count(DISTINCT id) FROM score_rows) - count(health_condition) AS n_unscored
+FROM (SELECT model, if(id IN (SELECT id FROM score_rows), {PLAIN_LABEL}, NULL) AS health_condition
+      FROM ({FOLD_MEAN_PROBABILITIES}))
 GROUP BY model"""
 
 BLEND_PREDICT_FROZEN = f"""

@@ -89,7 +89,9 @@ def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return derived.select(RECORDS.key, *RECORDS.derived)
 
 
-def train_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_feature_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The matrix and label codes that learners train on. The fitted preprocessing is saved."""
     train = TRAIN_ROWS.read(spark, data_dir)
     _, preprocessor = run_concurrently(
@@ -97,7 +99,8 @@ def train_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: require_known_labels(train, RECORDS),
         lambda: Preprocessor.fit(train, RECORDS),
     )
-    preprocessor.save(new_work_folder(spark, "preprocessor"))
+    output_dir = output_dir or new_work_folder(spark, "preprocessor")
+    preprocessor.save(output_dir)
     return preprocessor.labelled_matrix(train)
 
 

@@ -20,10 +20,13 @@ def dataset_stats(spark: SparkSession, data_dir: str, output_path: str | None =
     return exploration.write_table_statistics(tables, RECORDS, output_path)
 
 
-def feature_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_profile_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the whole exploratory profile, and sum it up in one line per feature."""
     train, score = both_tables(spark, data_dir).values()
-    return exploration.write_profile(train, score, RECORDS, new_work_folder(spark, "profile"))
+    output_dir = output_dir or new_work_folder(spark, "profile")
+    return exploration.write_profile(train, score, RECORDS, output_dir)
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,7 +143,9 @@ SELECT a.name AS variable_a, b.name AS variable_b, count(a.value + b.value) AS n
 FROM variables a JOIN variables b USING (id) GROUP BY a.name, b.name"""
 
 LABEL_CORRELATIONS = f"""
-SELECT variable_a AS feature, correlation AS target_correlation FROM ({CORRELATION_MATRIX})
+SELECT variable_a AS feature, correlation AS target_correlation,
+       row_number() OVER (ORDER BY correlation DESC NULLS LAST, variable_a)::INT AS place
+FROM ({CORRELATION_MATRIX})
 WHERE variable_b = 'health_condition' AND variable_a <> variable_b"""
 
 _MISSING_PCT = "max(100 * n_missing / nullif(n_rows, 0)) FILTER (dataset = '@') AS @_missing_pct"

@@ -46,11 +46,13 @@ def score_ceiling_report(
     data_dir: str,
     best_known: float = BEST_KNOWN_SCORE,
     own_score: float = BASELINE_SCORE,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """How high balanced accuracy can get, and what label noise and missing values each cost."""
     train, source = TRAIN_ROWS.read(spark, data_dir), SOURCE_ROWS.read_if_present(spark, data_dir)
+    output_dir = output_dir or new_work_folder(spark, "ceiling")
     return exploration.report_ceiling(
-        train, source, RECORDS, HAND_RULE, best_known, own_score, new_work_folder(spark, "ceiling")
+        train, source, RECORDS, HAND_RULE, best_known, own_score, output_dir
     )
 
 

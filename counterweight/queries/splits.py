@@ -12,11 +12,16 @@ from counterweight.runtime import new_work_folder
 
 
 def stratified_folds(
-    spark: SparkSession, data_dir: str, n_folds: int = 5, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    n_folds: int = 5,
+    seed: int = DEFAULT_SEED,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Each record's class-balanced fold, saved by id and read back."""
     train = TRAIN_ROWS.read(spark, data_dir)
-    return saved_folds(train, RECORDS, new_work_folder(spark, "folds"), n_folds, seed)
+    output_dir = output_dir or new_work_folder(spark, "folds")
+    return saved_folds(train, RECORDS, output_dir, n_folds, seed)
 
 
 def stratified_sample(

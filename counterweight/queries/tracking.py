@@ -14,10 +14,13 @@ from counterweight.sources.artifacts import ArtifactStore
 from counterweight.sources.inputs import OOF_PROBS, RUN_FILES, SCORE_PROBS
 
 
-def baseline_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_leaderboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every run's base models, blend and outside bars in one list. Bad files are reported."""
     run_files = RUN_FILES.read(spark, data_dir)
-    report_malformed_files(run_files, new_work_folder(spark, "malformed-files"))
+    output_dir = output_dir or new_work_folder(spark, "malformed-files")
+    report_malformed_files(run_files, output_dir)
     return runs.leaderboard(run_files)
 
 
@@ -44,10 +47,14 @@ def run_metrics_upsert(
 
 
 def artifact_store_roundtrip(
-    spark: SparkSession, data_dir: str, resaved: str = STACKED_MODELS[1]
+    spark: SparkSession,
+    data_dir: str,
+    resaved: str = STACKED_MODELS[1],
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Store all models' artifacts, replace one model's, and take stock of what loads back."""
-    store = ArtifactStore(spark, new_work_folder(spark, "artifacts"))
+    output_dir = output_dir or new_work_folder(spark, "artifacts")
+    store = ArtifactStore(spark, output_dir)
     oof, scores = OOF_PROBS.read(spark, data_dir), SCORE_PROBS.read_if_present(spark, data_dir)
     truth = training_truth(spark, data_dir)
     import_models(store, oof, scores, truth, CLASSES)
