@@ -122,7 +122,8 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     cut = F.array_join(F.slice(words, 1, n_words.cast("int")), "")
     text = F.when(n_words < F.col("size"), cut).otherwise(F.col("text"))
     made = {"text": text, "epoch": F.col("epoch"), "n_words": n_words}
-    columns = {name: F.col("rest")[name] for name in docs.columns} | made
+    names = [name.lower() if name.lower() in made else name for name in docs.columns]
+    columns = {name: F.col("rest")[name] for name in names} | made
     return copies.select(*[column.alias(name) for name, column in columns.items()])
 
 

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterweight.operators.ordering import with_running_totals
-from counterweight.runtime import BYTES_PER_FIELD, broadcast_if_small, new_work_folder
+from counterweight.runtime import (
+    BYTES_PER_FIELD,
+    broadcast_if_small,
+    new_work_folder,
+    session_settings,
+)
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def stage(frame: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
@@ -23,23 +27,13 @@ def stage(frame: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = new_work_folder(spark, name)
-    with _setting(spark, _DROP_SHUFFLE_FILES, "true"):
+    with session_settings(spark, _DROP_SHUFFLE_FILES):
         frame.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, compression="zstd")
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-@contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def broadcast_if_few(staged: DataFrame, row_bytes: Column | None = None) -> DataFrame:
     """Mark a staged table for broadcast if it is small.
 

@@ -69,13 +69,14 @@ def test_the_mixed_texts_hold_the_allocated_words(docs):
 def test_odd_rows_and_columns(spark):
     rows = [(1, " a\tb\x0bc\xa0d ", "x")] * 3 + [(None, "e f", "x"), (2, None, None)]
     rows += [(3, "", "empty"), (4, prose(4, 50_000), "long")]
-    docs = with_clashing_columns(local_frame(spark, rows, SCHEMA), "size", "own", "rest", "epoch")
+    docs = with_clashing_columns(local_frame(spark, rows, SCHEMA), "size", "own", "rest", "Epoch")
     allocated = allocate(docs, TRAINING_MIXTURE).collect()
     assert sorted(row.size for row in allocated) == [0, 0, 2, 3, 3, 3, 50_000]
     assert_exact_budgets(allocated)
     mixed = mix_sources(docs, TRAINING_MIXTURE).collect()
     assert sum(row.n_words for row in mixed) == sum(row.taken for row in allocated)
     assert {(row.size, row.own, row.rest, row["odd.name"]) for row in mixed} == {("mine",) * 4}
+    assert "Epoch" not in mixed[0]
     assert mix_sources(docs.limit(0), TRAINING_MIXTURE).count() == 0
 
 
