@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterweight.llm.arrays import from_lists, lookup, mix, run_bounds, tally
+from counterweight.llm.arrays import bounds_of, from_lists, lookup, mix, ranges, run_bounds, tally
 from counterweight.llm.batches import per_text, text_digest
 from counterweight.llm.simhash import MAX_WINDOW, BitVotes, HammingIndex
 from counterweight.llm.tables import bounded_blocks, broadcast_if_few, per_key, stage
@@ -34,7 +34,7 @@ from counterweight.runtime import union_all
 _LEAKS = "array<struct<item_id: bigint, similarity: double, first_word: bigint>>"
 _DIGEST_BYTES = 64
 _LADDER_STEP = 1.25
-_WORDS_PER_STEP = 1 << 14
+_WINDOWS_PER_STEP = 1 << 13
 _TOLERANCE = 1e-9
 
 
@@ -42,15 +42,16 @@ _TOLERANCE = 1e-9
 class LeakRule:
     """What counts as a leak, and how widely candidates are sought.
 
-    Words are compared without case and punctuation. Each window gets ``n_fingerprints``
-    independent fingerprints of 64 bits, any of which may fall within ``radius``. The corpus is
-    read once for every ``block_words`` words of the benchmark.
+    Words are compared without case and punctuation. Fingerprints have 64 bits and are close within
+    ``radius``. Under one hash, neighbouring windows would hit or miss together, so they take turns
+    among ``n_hashes`` independent ones. The corpus is read once for every ``block_words`` words of
+    the benchmark.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 7
-    n_fingerprints: int = 2
+    n_hashes: int = 3
     block_words: int = 200_000
 
     def window_size(self, n_words: int) -> int:
@@ -139,9 +140,16 @@ class _Items:
     def leaks(self, texts: list[bytes]) -> list[list[tuple]]:
         words = Words.normalised(texts)
         hashes = words.hashes()
-        starts, items = np.hstack([np.zeros((2, 0), np.int64), *self._candidates(hashes)])
-        rows = np.searchsorted(words.bounds, starts, side="right") - 1
+        # Gaps let every text start on the first hash's turn, whatever texts come before it.
+        firsts = bounds_of(words.counts + -words.counts % self._rule.n_hashes)
+        spaced = np.zeros(firsts[-1], np.uint64)
+        spaced[ranges(firsts[:-1], words.counts)] = hashes
+        starts, ends, items = np.hstack([np.zeros((3, 0), np.int64), *self._candidates(spaced)])
+        rows = np.searchsorted(firsts, starts, side="right") - 1
+        inside = ends <= firsts[rows] + words.counts[rows]
+        starts += words.bounds[rows] - firsts[rows]
         order = np.lexsort((starts, items, rows))
+        order = order[inside[order]]
         starts, items, rows = starts[order], items[order], rows[order]
         found = [[] for _ in texts]
         for first, end in pairwise(run_bounds(rows, items)):
@@ -156,7 +164,7 @@ class _Items:
 
     @cached_property
     def _indexes(self) -> list[list[tuple[int, np.ndarray, HammingIndex]]]:
-        """For each fingerprint and window size: the item of each window, and their index."""
+        """For each hash and window size: the item of each window, and their index."""
         windows = defaultdict(list)
         for item, (start, end) in enumerate(pairwise(self._word_bounds.tolist())):
             size = self._rule.window_size(end - start)
@@ -171,16 +179,19 @@ class _Items:
         ]
 
     def _votes(self, hashes: np.ndarray) -> Iterator[BitVotes]:
-        return (BitVotes(mix(hashes + salt)) for salt in range(self._rule.n_fingerprints))
+        return (BitVotes(mix(hashes + salt)) for salt in range(self._rule.n_hashes))
 
     def _candidates(self, hashes: np.ndarray) -> Iterator[np.ndarray]:
-        """The first words of windows, above the items that have a window close to them."""
-        for base in range(0, len(hashes), _WORDS_PER_STEP):
-            part = hashes[base : base + _WORDS_PER_STEP + MAX_WINDOW]
-            for votes, indexes in zip(self._votes(part), self._indexes):
-                for size, items, index in indexes:
-                    starts, windows = index.close_pairs(votes.fingerprints(size))
-                    yield np.array([base + starts, items[windows]])
+        """Rows with the starts and ends of windows, and the items that have one close to them."""
+        n_hashes = self._rule.n_hashes
+        step = _WINDOWS_PER_STEP * n_hashes
+        for base in range(0, len(hashes), step):
+            for turn, votes in enumerate(self._votes(hashes[base : base + step + MAX_WINDOW])):
+                for size, items, index in self._indexes[turn]:
+                    fingerprints = votes.fingerprints(size, slice(turn, None, n_hashes))
+                    places, windows = index.close_pairs(fingerprints)
+                    starts = base + turn + places * n_hashes
+                    yield np.array([starts, starts + size, items[windows]])
 
     def _closest_stretch(self, hashes: np.ndarray, item: int, length: int) -> tuple[float, int]:
         """The best similarity of any ``length`` neighbouring words, and where the match begins."""

@@ -14,6 +14,7 @@ from counterweight.llm.arrays import bounds_of, ranges
 MAX_WINDOW = 255
 _BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
+_OWN_BITS = np.array([1 << block for block in range(_BLOCKS)], np.uint8).view(np.uint32)[0]
 
 
 class BitVotes:
@@ -21,14 +22,15 @@ class BitVotes:
 
     def __init__(self, hashes: np.ndarray):
         # Eight counts share a 64-bit number. Their carries into each other cancel in differences.
-        bits = np.unpackbits(hashes.view(np.uint8)).view(np.uint64).reshape(-1, 8)
-        self._totals = np.zeros((len(hashes) + 1, 8), np.uint64)
-        np.cumsum(bits, axis=0, out=self._totals[1:])
+        bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8).T.ravel())
+        self._totals = np.zeros((8, len(hashes) + 1), np.uint64)
+        np.cumsum(bits.view(np.uint64).reshape(8, -1), axis=1, out=self._totals[:, 1:])
 
-    def fingerprints(self, size: int) -> np.ndarray:
-        """For each window of ``size`` words, the bits that most of its words have."""
-        votes = (self._totals[size:] - self._totals[:-size]).view(np.uint8)
-        return np.packbits(votes.ravel() > size // 2).view(np.uint64)
+    def fingerprints(self, size: int, windows: slice = slice(None)) -> np.ndarray:
+        """For each of the ``windows`` of ``size`` words, the bits that most of its words have."""
+        votes = self._totals[:, size:][:, windows] - self._totals[:, :-size][:, windows]
+        majorities = np.packbits(votes.ravel().view(np.uint8) > size // 2)
+        return majorities.reshape(8, -1).T.ravel().view(np.uint64)
 
 
 class HammingIndex:
@@ -36,28 +38,24 @@ class HammingIndex:
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
-        flips = np.arange(_BLOCK_VALUES, dtype=np.uint16)
-        flips = flips[np.bitwise_count(flips) <= radius // _BLOCKS]
-        self._tables = []
-        for block in _blocks(fingerprints):
-            keys = (block[:, None] ^ flips).ravel()
-            counts = np.bincount(keys, minlength=_BLOCK_VALUES)
-            members = (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)
-            self._tables.append((counts > 0, bounds_of(counts).astype(np.int32), members))
+        flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _BLOCKS)
+        values = fingerprints.view(np.uint16).reshape(-1, _BLOCKS, 1) ^ flips
+        keys = (values * _BLOCKS + np.arange(_BLOCKS)[:, None]).ravel()
+        counts = np.bincount(keys, minlength=_BLOCK_VALUES * _BLOCKS)
+        self._bounds = bounds_of(counts).astype(np.int32)
+        self._members = (np.argsort(keys) // (_BLOCKS * len(flips))).astype(np.int32)
+        # For each value, a bit for each block in which it has members. Most lookups end here.
+        self._filled = np.packbits(counts.reshape(-1, _BLOCKS) > 0, 1, bitorder="little").ravel()
 
     def close_pairs(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places of probes and of stored fingerprints, once for each block in which they meet."""
-        found = []
-        for block, (filled, bounds, members) in zip(_blocks(probes), self._tables):
-            hits = np.flatnonzero(filled.take(block))
-            keys = block[hits].astype(np.intp)
-            counts = bounds[keys + 1] - bounds[keys]
-            probe, stored = np.repeat(hits, counts), members[ranges(bounds[keys], counts)]
-            distances = np.bitwise_count(probes[probe] ^ self._fingerprints.take(stored))
-            close = distances <= self._radius
-            found.append((probe[close], stored[close]))
-        return tuple(map(np.concatenate, zip(*found)))
-
-
-def _blocks(fingerprints: np.ndarray) -> np.ndarray:
-    return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
+        values = probes.view(np.uint16)
+        flags = self._filled.take(values, mode="clip").view(np.uint32) & _OWN_BITS
+        hits = np.flatnonzero(flags.view(np.uint8) > 0)
+        keys = values.take(hits).astype(np.intp) * _BLOCKS + (hits & (_BLOCKS - 1))
+        firsts = self._bounds.take(keys)
+        counts = self._bounds[1:].take(keys) - firsts
+        probe, stored = (hits // _BLOCKS).repeat(counts), self._members.take(ranges(firsts, counts))
+        distances = np.bitwise_count(probes.take(probe) ^ self._fingerprints.take(stored))
+        close = np.flatnonzero(distances <= self._radius)
+        return probe[close], stored[close]
