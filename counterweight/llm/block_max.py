@@ -2,17 +2,16 @@
 
 Ding and Suel, "Faster top-k document retrieval using block-max indexes", 2011. A document is scored
 only if the upper bounds of the query's lists at that document add up to the threshold, the k-th
-best score so far. Here the test is made for many documents at once, not by moving one cursor per
+best score so far. Here the test is made for all documents at once, not by moving one cursor per
 list. A long list is bounded by its maximum over each block of documents and is read only for the
-documents that pass; a short list has a block for each posting. Documents are scored best bound
-first, so that the threshold rises early.
+documents that pass; a short list has a block for each posting. Where many pass, the most promising
+are scored first, so that the threshold rises before the others are tested again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +19,18 @@ import pyarrow as pa
 from counterweight.llm.arrays import bounds_of, lookup, owners, run_bounds, tally
 
 MAX_SHARD_DOCS = 1 << 14
-# A whole document as a query adds up hundreds of maxima, so only very small blocks prune for it.
-_BLOCK_DOCS = 2
+# A block's bound grows with its words. For queries as long as documents, it prunes only up to
+# about this many times the mean length of a document.
+_BLOCK_SIZE = 1.4
 _LONG_LISTS = 512
-_QUERIES_PER_STEP = 128
-_LISTS_PER_STEP = 1024
-_STEP_GROWTH = 8
-_POSTING = np.dtype([("doc", np.int32), ("gain", np.float32)])
+_QUERIES_PER_STEP, _LISTS_PER_STEP = 512, 256
+_PROMISING_PER_PLACE = 3
+# A posting is a double: a gain of single precision, with its document in the bits that leaves free.
+_DOC_BITS = MAX_SHARD_DOCS - 1
 # Gains are whole multiples of this, so their sums are exact and equal texts tie in every shard.
 _GAIN_UNIT = 2.0**-30
-# Pruning sums in single precision, against a threshold lowered by more than that can be off.
-_ROUNDING_ALLOWANCE = 0.9999
+# Bounds are summed in single precision, and raised by more than that can be off.
+_BOUND_MARGIN = np.float32(1.0001)
 
 
 @dataclass(frozen=True)
@@ -86,94 +86,121 @@ class Queries:
     b: float
 
 
+class BestSoFar:
+    """The ``k`` best documents of each query, best first. An empty place has score 0."""
+
+    def __init__(self, n_queries: int, k: int):
+        self.k = k
+        self.scores, self.doc_ids = np.zeros((n_queries, k)), np.zeros((n_queries, k), np.int64)
+
+    def thresholds(self, queries: np.ndarray) -> np.ndarray:
+        """The least score with which a document could still get in."""
+        return np.maximum(self.scores[queries, -1], _GAIN_UNIT)
+
+    def offer(self, queries: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in scored documents, each new to its query. Ties go to the smaller id."""
+        good = scores >= self.thresholds(queries)
+        touched = tally(queries[good])[0]
+        queries = np.append(queries[good], np.repeat(touched, self.k))
+        doc_ids = np.append(doc_ids[good], self.doc_ids[touched])
+        scores = np.append(scores[good], self.scores[touched])
+        order = np.lexsort((doc_ids, -scores, queries))
+        best = order[np.searchsorted(queries[order], touched)[:, None] + np.arange(self.k)]
+        self.scores[touched], self.doc_ids[touched] = scores[best], doc_ids[best]
+
+
 class ShardSearch:
     """Searches one shard for one block of queries. ``n_scored`` counts the documents scored."""
 
     def __init__(self, shard: Shard, queries: Queries):
         self._doc_ids, self._queries, self.n_scored = shard.doc_ids, queries, 0
         known = lookup(queries.vocabulary, shard.terms)
-        postings = np.empty(len(shard.docs), _POSTING)
-        postings["doc"] = shard.docs
-        postings["gain"] = _gains(shard, queries, np.append(queries.idf, 0.0)[known])
+        gains = _gains(shard, queries, np.append(queries.idf, 0.0)[known])
+        postings = (gains.astype(np.float64).view(np.int64) | shard.docs).tobytes()
 
         # The lists that some query needs are numbered from the longest down.
-        needed, sizes = np.flatnonzero(known >= 0), np.diff(shard.bounds)
-        needed = needed[np.argsort(-sizes[needed], kind="stable")]
+        needed, ends = np.flatnonzero(known >= 0), 8 * shard.bounds.astype(np.int64)
+        needed = needed[np.argsort(ends[needed] - ends[needed + 1], kind="stable")]
+        spans = zip(ends[needed].tolist(), ends[needed + 1].tolist())
+        self._lists = np.array([postings[start:end] for start, end in spans], object)
         self._list_of_term = np.full(len(queries.vocabulary), -1, np.int32)
         self._list_of_term[known[needed]] = np.arange(len(needed))
-        packed, ends = postings.tobytes(), shard.bounds.astype(np.int64) * _POSTING.itemsize
-        spans = zip(ends[needed].tolist(), ends[needed + 1].tolist())
-        self._lists = np.array([packed[start:end] for start, end in spans], object)
-        self._sizes = sizes[needed]
-
-        n_blocks = -(-len(shard.doc_ids) // _BLOCK_DOCS)
-        self._long_gains = np.zeros((n_blocks * _BLOCK_DOCS, _LONG_LISTS), np.float32)
-        for column, data in enumerate(self._lists[:_LONG_LISTS]):
-            long_list = np.frombuffer(data, _POSTING)
-            self._long_gains[long_list["doc"], column] = long_list["gain"]
-        self._block_maxima = self._long_gains.reshape(n_blocks, _BLOCK_DOCS, -1).max(axis=1).T
 
-    def top(self, k: int, floors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query in turn, the ids and scores of its ``k`` best documents.
-
-        Scores under the query's entry in ``floors`` are not wanted. The entries are raised to the
-        k-th best score, so that the next shard starts from there.
-        """
+        blocks = _blocks(shard.lengths, _BLOCK_SIZE * queries.mean_length)
+        self._block_of_doc, self._block_sizes = owners(blocks), np.diff(blocks)
+        self._long_gains = np.zeros((len(shard.doc_ids), _LONG_LISTS), np.float32)
+        self._block_maxima = np.zeros((_LONG_LISTS, len(blocks) - 1), np.float32)
+        for number, (docs, gains) in enumerate(map(_unpack, self._lists[:_LONG_LISTS])):
+            self._long_gains[docs, number] = gains
+            maxima = self._block_maxima[number]
+            np.maximum.at(maxima, self._block_of_doc[docs], gains.astype(np.float32))
+
+    def improve(self, best: BestSoFar) -> None:
+        """Offer ``best`` every document of the shard that could get in."""
         queries = self._queries
-        for first in range(0, len(floors), _QUERIES_PER_STEP):
+        for first in range(0, len(queries.bounds) - 1, _QUERIES_PER_STEP):
             bounds = queries.bounds[first : first + _QUERIES_PER_STEP + 1]
             lists = self._list_of_term[queries.terms[bounds[0] : bounds[-1]]]
             counts, rows = queries.counts[bounds[0] : bounds[-1]], owners(bounds)
-            long, short = (lists >= 0) & (lists < _LONG_LISTS), lists >= _LONG_LISTS
+            long = (lists >= 0) & (lists < _LONG_LISTS)
             weights = np.zeros((len(bounds) - 1, _LONG_LISTS), np.float32)
             weights[rows[long], lists[long]] = counts[long]
-            block_bounds = weights @ self._block_maxima
-            short_lists, short_counts = lists[short], counts[short].astype(np.float64)
-            cuts = bounds_of(short)[bounds - bounds[0]].tolist()
-            for row, (start, end) in enumerate(pairwise(cuts)):
-                known = self._sum_lists(short_lists[start:end], short_counts[start:end])
-                ceilings = known + np.repeat(block_bounds[row], _BLOCK_DOCS)
-                ids, scores = self._best(known, ceilings, weights[row], k, floors[first + row])
-                if len(scores) == k:
-                    floors[first + row] = scores[-1]
-                yield ids, scores
-
-    def _sum_lists(self, lists: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        sums = np.zeros(len(self._long_gains))
-        for start in range(0, len(lists), _LISTS_PER_STEP):
-            part = slice(start, start + _LISTS_PER_STEP)
-            postings = np.frombuffer(b"".join(self._lists[lists[part]].tolist()), _POSTING)
-            gains = np.repeat(counts[part], self._sizes[lists[part]])
-            gains *= postings["gain"]
-            np.add.at(sums, postings["doc"].astype(np.intp), gains)
-        return sums
-
-    def _best(
-        self, known: np.ndarray, ceilings: np.ndarray, weights: np.ndarray, k: int, floor: float
+            block_bounds = weights * _BOUND_MARGIN @ self._block_maxima
+
+            repeats = counts * (lists >= _LONG_LISTS)
+            cuts = bounds_of(repeats)[bounds[1:-1] - bounds[0]]
+            short_lists = np.split(np.repeat(lists, repeats), cuts)
+            asked = first + np.arange(len(weights))
+            search = partial(self._contenders, best.k)
+            found = map(search, short_lists, weights, block_bounds, best.thresholds(asked))
+            docs, scores = zip(*found)
+            asked = np.repeat(asked, list(map(len, docs)))
+            best.offer(asked, self._doc_ids[np.concatenate(docs)], np.concatenate(scores))
+
+    def _contenders(
+        self, k: int, lists: np.ndarray, weights: np.ndarray, bounds: np.ndarray, threshold: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        floor = max(floor, _GAIN_UNIT)
-        threshold = floor * _ROUNDING_ALLOWANCE
-        waiting = (ceilings >= threshold).nonzero()[0]
-        docs, scores, step = waiting[:0], known[:0], _STEP_GROWTH * k
-        while len(waiting):
-            if len(waiting) > step:
-                waiting = waiting[ceilings[waiting].argpartition(-step)]
-            pivots, waiting = waiting[-step:], waiting[:-step]
-            docs = np.concatenate([docs, pivots])
-            scores = np.concatenate([scores, self._scores(known, weights, pivots)])
-            if len(scores) >= k:
-                threshold = max(threshold, np.partition(scores, -k)[-k] * _ROUNDING_ALLOWANCE)
-            waiting, step = waiting[ceilings[waiting] >= threshold], _STEP_GROWTH * step
+        """The documents that could be among one query's best, and their exact scores."""
+        known = self._sum_lists(lists)
+        docs = (known >= (threshold - bounds).take(self._block_of_doc, mode="clip")).nonzero()[0]
+        if not len(docs):
+            return docs, known[docs]
+
+        def raised(scores: np.ndarray) -> float:
+            return max(threshold, np.partition(scores, -k)[-k] / _BOUND_MARGIN)
+
+        if len(docs) > (n_promising := _PROMISING_PER_PLACE * k):
+            blocks = self._block_of_doc[docs]
+            estimates = known[docs] + (bounds / self._block_sizes)[blocks]
+            promising = docs[np.argpartition(-estimates, n_promising)[:n_promising]]
+            threshold = raised(self._scores(known, weights, promising))
+            docs = docs[known[docs] + bounds[blocks] >= threshold]
         self.n_scored += len(docs)
-        docs = docs[scores >= threshold]
-        ids, scores = self._doc_ids[docs], self._scores(known, weights.astype(np.float64), docs)
-        best = np.lexsort((ids, -scores))[: min(k, np.count_nonzero(scores >= floor))]
-        return ids[best], scores[best]
+        if len(docs) > k:
+            rough = self._scores(known, weights, docs)
+            docs = docs[rough * _BOUND_MARGIN >= raised(rough)]
+        return docs, self._scores(known, weights.astype(np.float64), docs)
+
+    def _sum_lists(self, lists: np.ndarray) -> np.ndarray:
+        packed, starts = self._lists[lists].tolist(), range(0, len(lists) or 1, _LISTS_PER_STEP)
+        joined = (b"".join(packed[start : start + _LISTS_PER_STEP]) for start in starts)
+        return reduce(np.add, (np.bincount(*_unpack(data), len(self._doc_ids)) for data in joined))
 
     def _scores(self, known: np.ndarray, weights: np.ndarray, docs: np.ndarray) -> np.ndarray:
         return known[docs] + self._long_gains.take(docs, axis=0) @ weights
 
 
+def _unpack(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    postings = np.frombuffer(data, np.int64)
+    return postings & _DOC_BITS, (postings & ~_DOC_BITS).view(np.float64)
+
+
+def _blocks(lengths: np.ndarray, n_words: float) -> np.ndarray:
+    """The bounds of blocks of about ``n_words``. A document of over half that has its own."""
+    own = np.arange(1, len(lengths) + 1) * (lengths > n_words / 2)
+    return run_bounds(np.cumsum(lengths) // n_words, own)
+
+
 def _gains(shard: Shard, queries: Queries, idf: np.ndarray) -> np.ndarray:
     """What each posting adds to the BM25 score for each time the query has its term."""
     norms = queries.k1 * (1 - queries.b + queries.b * shard.lengths / queries.mean_length)

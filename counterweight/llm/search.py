@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from counterweight.llm.arrays import from_lists, tally
 from counterweight.llm.batches import per_text, text_portions, utf8
-from counterweight.llm.block_max import MAX_SHARD_DOCS, Queries, Shard, ShardSearch
+from counterweight.llm.block_max import MAX_SHARD_DOCS, BestSoFar, Queries, Shard, ShardSearch
 from counterweight.llm.tables import bounded_blocks, one_row_per_id, stage
 from counterweight.llm.words import Words
 from counterweight.runtime import union_all
@@ -71,23 +71,28 @@ def search(
     k1: float = 1.2,
     b: float = 0.75,
     block_terms: int = 2_000_000,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``doc_id`` and ``score`` of each query's ``k`` best documents.
 
     ``queries`` has ``query_id`` and ``text``, and its ids are treated as those of documents are.
     A query word counts as often as it occurs, with the weight ln(1 + (N - n + 0.5) / (n + 0.5)).
     Ties go to the smaller ``doc_id``. Only documents that share a word with the query are found,
-    so a null or empty query has no rows. The index is read once per ``block_terms`` query terms.
+    so a null or empty query has no rows. The index is read once per ``block_terms`` query terms,
+    in ``n_tasks`` tasks: by default one for each core.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     texts = one_row_per_id(queries.selectExpr("bigint(query_id) AS doc_id", "text").dropna())
     counted = per_text(_term_counts, "terms array<bigint>, counts array<int>").alias("counted")
     counted = stage(texts.select("doc_id", counted).select("doc_id", "counted.*"), "queries")
+    # A task carries its thresholds from shard to shard and reports only its own best, so the more
+    # shards it has, the more it prunes and the less there is to merge.
+    shards = index.shards.coalesce(n_tasks or queries.sparkSession.sparkContext.defaultParallelism)
     hits = []
     for block in bounded_blocks(counted, "doc_id", F.size("terms") + 1, block_terms):
         search_block = partial(_search, *_fetch(block, index, k1, b), k)
-        hits.append(stage(_ranked(index.shards.mapInArrow(search_block, _HITS), k), "hits"))
+        hits.append(stage(_ranked(shards.mapInArrow(search_block, _HITS), k), "hits"))
     return union_all(hits)
 
 
@@ -158,10 +163,9 @@ def _term_counts(texts: list[bytes]) -> list[tuple]:
 def _search(
     query_ids: np.ndarray, queries: Queries, k: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    floors = np.zeros(len(query_ids))
+    best = BestSoFar(len(query_ids), k)
     for arrays in _stored_arrays(batches):
-        if found := list(ShardSearch(Shard(**arrays), queries).top(k, floors)):
-            doc_ids, scores = zip(*found)
-            asked = np.repeat(query_ids, list(map(len, scores)))
-            columns = [asked, np.concatenate(doc_ids), np.concatenate(scores)]
-            yield pa.record_batch(columns, ["query_id", "doc_id", "score"])
+        ShardSearch(Shard(**arrays), queries).improve(best)
+    found = np.nonzero(best.scores)
+    columns = [query_ids[found[0]], best.doc_ids[found], best.scores[found]]
+    yield pa.record_batch(columns, ["query_id", "doc_id", "score"])

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from counterweight.llm.block_max import Queries, Shard, ShardSearch
+from counterweight.llm.block_max import BestSoFar, Queries, Shard, ShardSearch
 from counterweight.llm.queries import read_table, similar_documents
 from counterweight.llm.search import build_index, search
 from tests.llm.corpora import documents, prose, with_clashing_columns, words
@@ -63,9 +63,9 @@ def test_most_documents_are_never_scored():
     ones, idf = np.ones(len(asked), int), np.log1p((4000.5 - having) / (having + 0.5))
     bounds, places = np.array([0, len(asked)]), np.arange(len(asked))
     query = Queries(bounds, places, ones, asked, idf, mean_length=50, k1=1.2, b=0.75)
-    searcher = ShardSearch(shard, query)
-    [(ids, _)] = searcher.top(5, np.zeros(1))
-    assert ids[0] == 0 and searcher.n_scored < 1000
+    searcher, best = ShardSearch(shard, query), BestSoFar(1, 5)
+    searcher.improve(best)
+    assert best.doc_ids[0, 0] == 0 and searcher.n_scored < 1000
 
 
 def test_odd_ids_columns_and_empty_tables(spark):
