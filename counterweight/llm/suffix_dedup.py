@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from counterweight.llm.arrays import GOLDEN, bounds_of, mix, octets, owners, ranges, run_bounds
 from counterweight.llm.batches import text_digest, text_portions, utf8, whole_groups
 from counterweight.llm.difference_cover import MIN_DEPTH, SuffixSorter
-from counterweight.llm.tables import broadcast_if_few, one_row_per_id, stage
+from counterweight.llm.tables import broadcast_if_few, one_row_per_id, per_key, stage
 from counterweight.runtime import union_all
 
 # ``n`` neighbouring suffixes from ``start`` on, whose anchor lies ``lead`` bytes into the first.
@@ -95,14 +95,14 @@ def _later_copies(texts: DataFrame, min_bytes: int) -> DataFrame:
     """All suffixes of the texts that an earlier document holds in full; they need no sorting."""
     n_windows = (F.length("text") - (min_bytes - 1)).alias("n")
     digests = stage(texts.select("doc_id", text_digest().alias("digest"), n_windows), "digests")
-    earliest = digests.groupBy("digest").agg(F.min("doc_id").alias("earliest"))
+    earliest = per_key(digests, "digest", F.min("doc_id").alias("earliest"))
     later = digests.join(earliest, "digest").where("doc_id > earliest")
     return later.selectExpr("doc_id", "0 AS start", "n")
 
 
 def _stretches_in_shared_buckets(texts: DataFrame, min_bytes: int) -> DataFrame:
     stretches = texts.mapInArrow(partial(_find_stretches, min_bytes), _STRETCH)
-    shared = stretches.groupBy("bucket").count().where("count > 1")
+    shared = per_key(stretches, "bucket", F.count("*").alias("count")).where("count > 1")
     return (
         stretches.join(shared, "bucket", "semi")
         .groupBy("doc_id")
