@@ -16,7 +16,11 @@ from counterweight.runtime import (
     session_settings,
 )
 
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STAGING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and Python keep the memory of their largest batch, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+}
 
 
 def stage(frame: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
@@ -27,7 +31,7 @@ def stage(frame: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = new_work_folder(spark, name)
-    with session_settings(spark, _DROP_SHUFFLE_FILES):
+    with session_settings(spark, _WHILE_STAGING):
         frame.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, compression="zstd")
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
