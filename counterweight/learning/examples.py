@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field, replace
 from threading import Semaphore
@@ -24,9 +25,15 @@ from counterweight.spec import Classes, TableSpec
 SET_ASIDE_SHARE = 0.1
 
 # The session setting for the number of tasks of each fit. Unset, it is a quarter of the cores,
-# because folds and learners train side by side.
+# because folds and learners train side by side, or as many more as the size of the rows needs.
 FIT_TASKS = "spark.counterweight.fit.tasks"
 
+# The session setting for the most bytes of examples that one task of a fit should read and cache.
+FIT_TASK_BYTES = "spark.counterweight.fit.taskBytes"
+
+_DEFAULT_TASK_BYTES = 128 << 20
+_CACHED_BYTES_PER_CORE = 1 << 30
+_BYTES_PER_ROW, _BYTES_PER_FEATURE = 256, 8
 _LARGEST_FLOAT = 3.4e38
 
 
@@ -49,6 +56,11 @@ class FeatureLayout:
         }
         return cls(tuple(preprocessor.spec.matrix_columns), n_codes)
 
+    @property
+    def row_bytes(self) -> int:
+        """A generous estimate of what one example takes while Spark ML trains on it."""
+        return _BYTES_PER_ROW + _BYTES_PER_FEATURE * len(self.names)
+
     def vector(self) -> Column:
         """The ``features`` vector. Spark ML takes only finite numbers, so null becomes 0."""
         finite = (
@@ -102,8 +114,8 @@ class Examples:
         """
         fold = F.col("fold") if "fold" in matrix.columns else F.lit(0)
         set_aside = random_fraction("set aside", seed, key) < SET_ASIDE_SHARE
-        spark, n_tasks = matrix.sparkSession, _tasks_per_fit(matrix.sparkSession)
-        ordered = matrix.repartition(n_tasks, key).sortWithinPartitions(key)
+        spark, n_bytes = matrix.sparkSession, matrix.count() * layout.row_bytes
+        ordered = matrix.repartition(_tasks_per_fit(spark, n_bytes), key).sortWithinPartitions(key)
         rows = checkpoint(
             ordered.select(
                 F.col(key).alias("id"),
@@ -113,8 +125,7 @@ class Examples:
                 layout.vector(),
             )
         )
-        # Every running fit caches its own copy of the rows: overlap only enough to fill the cores.
-        slots = Semaphore(max(2, 3 * spark.sparkContext.defaultParallelism // n_tasks))
+        slots = Semaphore(_overlapping_fits(spark, n_bytes))
         return cls(rows, layout, classes, seed, _count(rows), slots)
 
     @classmethod
@@ -154,8 +165,8 @@ class Examples:
             return self
         by_code = TableSpec("id", "label_code", Classes(tuple(map(str, self.classes.codes))))
         sample = stratified_sample(self.rows, by_code, max_rows, self.seed)
-        ordered = sample.repartition(_tasks_per_fit(self.spark), "id").sortWithinPartitions("id")
-        rows = checkpoint(ordered)
+        n_tasks = _tasks_per_fit(self.spark, max_rows * self.layout.row_bytes)
+        rows = checkpoint(sample.repartition(n_tasks, "id").sortWithinPartitions("id"))
         return replace(self, rows=rows, tallies=_count(rows))
 
     def in_fold(self, fold: int) -> Examples:
@@ -196,9 +207,22 @@ class Examples:
         return replace(self, rows=self.rows.where(F.col(column).isin(*values)), tallies=tallies)
 
 
-def _tasks_per_fit(spark: SparkSession) -> int:
+def _tasks_per_fit(spark: SparkSession, n_bytes: int) -> int:
+    if configured := spark.conf.get(FIT_TASKS, None):
+        return int(configured)
+    cores = spark.sparkContext.defaultParallelism
+    needed = math.ceil(n_bytes / int(spark.conf.get(FIT_TASK_BYTES, None) or _DEFAULT_TASK_BYTES))
+    if needed > cores:
+        # Whole waves of tasks leave no core idle at the end of a pass.
+        needed += -needed % cores
+    return max(cores // 4, 2, needed)
+
+
+def _overlapping_fits(spark: SparkSession, n_bytes: int) -> int:
+    """Enough fits to fill the cores, but fewer of large ones: each caches its own copy of rows."""
     cores = spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(FIT_TASKS, None) or max(cores // 4, 2))
+    to_fill_cores = 3 * cores // _tasks_per_fit(spark, n_bytes=0)
+    return max(2, min(to_fill_cores, cores * _CACHED_BYTES_PER_CORE // max(n_bytes, 1)))
 
 
 def _count(rows: DataFrame) -> tuple[Tally, ...]:
