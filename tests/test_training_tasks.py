@@ -13,6 +13,7 @@ from tests.helpers import Stopped
 TRAINING_JOBS = [
     training.baseline_cv_submit,
     training.stack_rescore_saved,
+    training.oof_boosted_early_stop,
 ]
 
 
