@@ -14,6 +14,7 @@ TRAINING_JOBS = [
     training.baseline_cv_submit,
     training.stack_rescore_saved,
     training.oof_boosted_early_stop,
+    training.ensemble_train_submit,
 ]
 
 
