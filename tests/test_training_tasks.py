@@ -15,6 +15,7 @@ TRAINING_JOBS = [
     training.stack_rescore_saved,
     training.oof_boosted_early_stop,
     training.ensemble_train_submit,
+    training.oof_learner_panel,
 ]
 
 
