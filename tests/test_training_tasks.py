@@ -16,6 +16,7 @@ TRAINING_JOBS = [
     training.oof_boosted_early_stop,
     training.ensemble_train_submit,
     training.oof_learner_panel,
+    training.stack_train_submit,
 ]
 
 
