@@ -17,6 +17,7 @@ TRAINING_JOBS = [
     training.ensemble_train_submit,
     training.oof_learner_panel,
     training.stack_train_submit,
+    training.tree_importance,
 ]
 
 
