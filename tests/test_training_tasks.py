@@ -18,6 +18,7 @@ TRAINING_JOBS = [
     training.oof_learner_panel,
     training.stack_train_submit,
     training.tree_importance,
+    training.batch_predict_saved_model,
 ]
 
 
