@@ -19,6 +19,7 @@ TRAINING_JOBS = [
     training.stack_train_submit,
     training.tree_importance,
     training.batch_predict_saved_model,
+    training.holdout_train_evaluate,
 ]
 
 
