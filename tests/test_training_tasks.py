@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from counterweight.learning.examples import FIT_TASK_BYTES, Examples, FeatureLayout
 from counterweight.lifestyle import CLASSES
-from counterweight.queries import training
+from counterweight.queries import stacks, training
 from tests.helpers import Stopped
 
 TRAINING_JOBS = [
@@ -20,6 +20,7 @@ TRAINING_JOBS = [
     training.tree_importance,
     training.batch_predict_saved_model,
     training.holdout_train_evaluate,
+    stacks.meta_boosted,
 ]
 
 
