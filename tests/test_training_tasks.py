@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from counterweight.learning.examples import FIT_TASK_BYTES, Examples, FeatureLayout
 from counterweight.lifestyle import CLASSES
-from counterweight.queries import stacks, training
+from counterweight.queries import stacks, streams, training
 from tests.helpers import Stopped
 
 TRAINING_JOBS = [
@@ -21,6 +21,7 @@ TRAINING_JOBS = [
     training.batch_predict_saved_model,
     training.holdout_train_evaluate,
     stacks.meta_boosted,
+    streams.stream_model_scoring,
 ]
 
 
