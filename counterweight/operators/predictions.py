@@ -12,11 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterweight.functions.probabilities import predicted_code, probabilities, total, unpack
+from counterweight.functions.randomness import DEFAULT_SEED
 from counterweight.operators.labels import count_by_class
+from counterweight.runtime import tasks_for_rows
 from counterweight.spec import Classes, TableSpec
 
 SUM_TOLERANCE = 1e-5
 
+# An id is frequent if its rows would fill a quarter of a task.
+_PROBES_PER_TASK, _PROBES_IF_FREQUENT = 200, 50
+
 
 def truth_of(records: DataFrame, spec: TableSpec, extra: Sequence[Column | str] = ()) -> DataFrame:
     """The labelled records as ``id``, ``label_code`` and the ``extra`` columns."""
@@ -32,10 +37,29 @@ def with_prediction(vectors: DataFrame, classes: Classes) -> DataFrame:
 def align_with_truth(oof: DataFrame, truth: DataFrame, classes: Classes) -> DataFrame:
     """One row per model and id of ``truth``, with fold, probabilities, prediction and truth.
 
-    The prediction is made before the shuffle, so callers that use only it shuffle no vectors.
+    The prediction is made before the shuffle, so callers that use only it shuffle no vectors. A
+    table is dealt by id to tasks of bounded size, which drop the repeats and serve the join too.
     """
-    predicted = with_prediction(oof, classes).drop("proba")
-    return predicted.dropDuplicates(["model", "id"]).join(truth, "id")
+    predicted, key = with_prediction(oof, classes).drop("proba"), ["model", "id"]
+    if not oof.isStreaming:
+        n_rows = oof.count()
+        n_tasks = tasks_for_rows(oof.sparkSession, n_rows)
+        if frequent_ids := _frequent_ids(oof, n_rows / n_tasks):
+            frequent = F.col("id").isin(frequent_ids)
+            thinned = predicted.where(frequent).dropDuplicates(key)
+            predicted = predicted.where(~frequent).unionByName(thinned)
+        predicted = predicted.repartition(n_tasks, "id")
+        # Labels compress so well that Spark would broadcast millions of them to every task.
+        truth = truth.hint("merge")
+    return predicted.dropDuplicates(key).join(truth, "id")
+
+
+def _frequent_ids(rows: DataFrame, rows_per_task: float) -> list:
+    """The ids that would overload a task, a few per task at most. One missed only costs time."""
+    share = _PROBES_PER_TASK / max(rows_per_task, _PROBES_PER_TASK)
+    probes = rows.select("id").dropna().sample(fraction=share, seed=DEFAULT_SEED)
+    frequent = probes.groupBy("id").count().where(F.col("count") >= _PROBES_IF_FREQUENT)
+    return [row.id for row in frequent.collect()]
 
 
 def describe_predictions(aligned: DataFrame, classes: Classes) -> DataFrame:

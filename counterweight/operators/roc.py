@@ -14,54 +14,87 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterweight.functions.probabilities import probabilities, total
-from counterweight.runtime import broadcast_if_small, checkpoint
+from counterweight.runtime import (
+    broadcast_if_small,
+    checkpoint,
+    session_settings,
+    shuffle_partitions,
+    tasks_for_rows,
+)
 from counterweight.spec import Classes
 
 # 32 buckets per unit of log-odds: under 4,000 buckets, each of under 530,000 distinct floats.
 _BUCKETS_PER_LOG_ODDS = 32
 _ZERO_BUCKET, _ONE_BUCKET = -10_000, 10_000
 
+# Spark merges small shuffle partitions up to this compressed size, about a million scores.
+_MERGED_BYTES = "16m"
 
-def exact_auc(scored: DataFrame, classes: Classes, keys: Sequence[str] = ()) -> DataFrame:
+
+def exact_auc(
+    scored: DataFrame, classes: Classes, keys: Sequence[str] = (), n_rows: int | None = None
+) -> DataFrame:
     """Per group: ``n_rows``, ``auc_<class>`` (null without a pair) and their mean ``macro_auc``.
 
     ``scored`` has ``label_code`` and ``p_<class>`` columns, which are compared as 32-bit floats.
+    Its rows are counted to size the tasks, unless ``n_rows`` gives their rough number.
     """
-    group = [*keys, "class_code"]
-    areas = _areas(_exact_buckets(_class_scores(scored, classes, keys), group), group)
+    group, n_rows = [*keys, "class_code"], scored.count() if n_rows is None else n_rows
+    buckets = _exact_buckets(_class_scores(scored, classes, keys), group)
+    areas = _in_bounded_tasks(_areas(buckets, group), n_rows)
     names = classes.columns("auc")
     per_class = [
         F.max(F.when(F.col("class_code") == code, F.col("auc"))).alias(name)
         for code, name in enumerate(names)
     ]
-    n_rows = F.max(F.col("n_positive") + F.col("n_negative")).alias("n_rows")
-    wide = areas.groupBy(*keys).agg(n_rows, *per_class)
+    size = F.max(F.col("n_positive") + F.col("n_negative")).alias("n_rows")
+    wide = areas.groupBy(*keys).agg(size, *per_class)
     return wide.withColumn("macro_auc", total(map(F.col, names)) / len(names))
 
 
 def approximate_auc(
-    scored: DataFrame, classes: Classes, keys: Sequence[str] = (), max_error: float = 0.002
+    scored: DataFrame,
+    classes: Classes,
+    keys: Sequence[str] = (),
+    max_error: float = 0.002,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Per group and ``class_code``: exact class counts and an ``auc`` within ``max_error``.
 
     Only a histogram is shuffled, and pairs within a bucket count half. Where a bucket's scores
     differ, those pairs bound the error; a group whose bound is too wide is ranked exactly instead.
+    For ``n_rows``, see :func:`exact_auc`.
     """
-    group = [*keys, "class_code"]
+    group, n_rows = [*keys, "class_code"], scored.count() if n_rows is None else n_rows
     scores = _class_scores(scored, classes, keys)
     mixed = (F.min("score") < F.max("score")).alias("mixed")
     histogram = scores.groupBy(*group, "bucket").agg(*_class_counts(), mixed)
     guessed = {"wins_inside": _pairs() / 2, "in_doubt": F.when(F.col("mixed"), _pairs() / 2)}
-    estimates = checkpoint(_areas(histogram.withColumns(guessed), group))
+    estimates = _in_bounded_tasks(_areas(histogram.withColumns(guessed), group), n_rows)
     too_rough = F.coalesce(F.col("error_bound") > max_error, F.lit(False))
     rough = estimates.where(too_rough).select(*group)
     if not rough.isEmpty():
         to_rank = scores.join(broadcast_if_small(rough), group, "left_semi")
-        ranked = _areas(_exact_buckets(to_rank, group), group)
+        ranked = _in_bounded_tasks(_areas(_exact_buckets(to_rank, group), group), n_rows)
         estimates = estimates.where(~too_rough).unionByName(ranked)
     return estimates.drop("error_bound")
 
 
+def _in_bounded_tasks(areas: DataFrame, n_rows: int) -> DataFrame:
+    """Compute the areas with shuffles as wide as ``n_rows`` scored rows need.
+
+    Repartitioning instead would shuffle equal scores before they are counted together.
+    """
+    spark = areas.sparkSession
+    width = max(tasks_for_rows(spark, n_rows), shuffle_partitions(spark))
+    settings = {
+        "spark.sql.shuffle.partitions": str(width),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _MERGED_BYTES,
+    }
+    with session_settings(spark, settings):
+        return checkpoint(areas)
+
+
 def _class_scores(scored: DataFrame, classes: Classes, keys: Sequence[str]) -> DataFrame:
     vector = F.array(*[p.cast("float") for p in probabilities(classes)])
     rows = scored.select(*keys, "label_code", F.posexplode(vector).alias("class_code", "score"))

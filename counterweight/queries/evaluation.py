@@ -66,11 +66,13 @@ def recall_by_missing_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC area of every model for each class against the others."""
-    return roc.exact_auc(stored_predictions(spark, data_dir), CLASSES, ["model"])
+    n_rows = OOF_PROBS.read(spark, data_dir).count()
+    return roc.exact_auc(stored_predictions(spark, data_dir), CLASSES, ["model"], n_rows)
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same areas to within 0.002, from histograms instead of a ranking."""
-    areas = roc.approximate_auc(stored_predictions(spark, data_dir), CLASSES, ["model"])
+    scored, n_rows = stored_predictions(spark, data_dir), OOF_PROBS.read(spark, data_dir).count()
+    areas = roc.approximate_auc(scored, CLASSES, ["model"], n_rows=n_rows)
     label = CLASSES.decode("class_code").alias(RECORDS.target)
     return areas.select("model", label, "n_positive", "n_negative", "auc")

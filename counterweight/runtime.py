@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -22,6 +23,7 @@ Result = TypeVar("Result")
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 BYTES_PER_FIELD = 16
+ROWS_PER_TASK = 500_000
 
 
 def session_builder(app_name: str = "counterweight") -> SparkSession.Builder:
@@ -93,6 +95,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(int(configured), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for_rows(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks that none gets much over ``ROWS_PER_TASK`` rows, and at least one per core.
+
+    Spark sizes tasks by compressed bytes, and narrow rows take twenty times that to sort or group.
+    """
+    return max(math.ceil(n_rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+
+
 def size_in_bytes(frame: DataFrame) -> Column:
     """Aggregate: a generous estimate of the memory that a frame of scalar columns takes."""
     texts = [f"nvl(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string"]
