@@ -16,6 +16,7 @@ from tests.helpers import assert_same_rows, read_table
 # Each job, and how many of its stages hold about a row or score for each input row.
 EVALUATION_JOBS = [
     (evaluation.roc_auc_one_vs_rest, 3),
+    (evaluation.class_report, 1),
 ]
 
 
