@@ -17,6 +17,7 @@ from tests.helpers import assert_same_rows, read_table
 EVALUATION_JOBS = [
     (evaluation.roc_auc_one_vs_rest, 3),
     (evaluation.class_report, 1),
+    (evaluation.confusion_matrices, 1),
 ]
 
 
