@@ -18,6 +18,7 @@ EVALUATION_JOBS = [
     (evaluation.roc_auc_one_vs_rest, 3),
     (evaluation.class_report, 1),
     (evaluation.confusion_matrices, 1),
+    (evaluation.model_metrics, 1),
 ]
 
 
