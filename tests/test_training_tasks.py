@@ -22,6 +22,7 @@ TRAINING_JOBS = [
     training.holdout_train_evaluate,
     stacks.meta_boosted,
     streams.stream_model_scoring,
+    training.shuffle_importance,
 ]
 
 
