@@ -23,6 +23,7 @@ TRAINING_JOBS = [
     stacks.meta_boosted,
     streams.stream_model_scoring,
     training.shuffle_importance,
+    training.missing_flag_ablation,
 ]
 
 
