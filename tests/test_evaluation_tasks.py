@@ -19,6 +19,7 @@ EVALUATION_JOBS = [
     (evaluation.class_report, 1),
     (evaluation.confusion_matrices, 1),
     (evaluation.model_metrics, 1),
+    (evaluation.fold_class_balance, 1),
 ]
 
 
