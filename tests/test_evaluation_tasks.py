@@ -20,6 +20,7 @@ EVALUATION_JOBS = [
     (evaluation.confusion_matrices, 1),
     (evaluation.model_metrics, 1),
     (evaluation.fold_class_balance, 1),
+    (evaluation.approx_roc_auc, 2),
 ]
 
 
