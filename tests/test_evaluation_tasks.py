@@ -21,6 +21,7 @@ EVALUATION_JOBS = [
     (evaluation.model_metrics, 1),
     (evaluation.fold_class_balance, 1),
     (evaluation.approx_roc_auc, 2),
+    (evaluation.fold_score_summary, 1),
 ]
 
 
