@@ -109,8 +109,9 @@ def _weighted_items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         return [(item.view(np.int64), tally(_shingles(item, rule))[0]) for item in items]
 
     hashed = per_text(describe, "words array<bigint>, shingles array<bigint>").alias("hashed")
-    items = benchmark.select("item_id", "text").distinct().select("item_id", hashed)
-    items = items.select("item_id", F.monotonically_increasing_id().alias("item"), "hashed.*")
+    item = F.struct("item_id", text_digest().alias("digest")).alias("item")
+    items = benchmark.select("item_id", "text").distinct().select("item_id", item, hashed)
+    items = items.select("item_id", "item", "hashed.*")
     items = stage(items.where(F.size("shingles") > 0), "items")
     uses = items.select("item", F.explode("shingles").alias("shingle"))
     weights = per_key(uses, "shingle", F.log1p(items.count() / F.count("*")).alias("weight"))
