@@ -8,12 +8,14 @@ import re
 import pytest
 
 from counterweight.learning.cross_validation import FoldModels
-from counterweight.learning.examples import FeatureLayout, prepare_examples
+from counterweight.learning.examples import FIT_TASKS, FeatureLayout, prepare_examples
 from counterweight.learning.learners import BoostedTrees, OneHotLogistic
 from counterweight.learning.meta import ModelWeights
 from counterweight.learning.stack import Stack
 from counterweight.lifestyle import RECORDS, both_tables
+from counterweight.queries import training
 from counterweight.runtime import local_frame
+from tests.helpers import Stopped
 
 LONGEST_COMPILED_METHOD = 8000
 
@@ -47,3 +49,20 @@ def test_a_vector_holds_only_finite_numbers(spark):
     vectors = rows.select(FeatureLayout(tuple(rows.columns)).vector())
     expected = [[x, 2**24 + 1, 0.5] for x in (1.5, 0, 3.4e38, 3.4e38, -3.4e38, 3.4e38)]
     assert [list(row.features) for row in vectors.collect()] == expected
+
+
+@pytest.mark.parametrize("job", [training.ensemble_train_submit])
+def test_examples_made_in_the_tasks_of_the_fold_join_use_compiled_code(
+    spark, awkward_data, as_if_large, configure, longest_method, monkeypatch, job
+):
+    found = []
+
+    def note_size_and_stop(rows):
+        found.append(longest_method(rows))
+        raise Stopped
+
+    configure(FIT_TASKS, spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr("counterweight.learning.examples.checkpoint", note_size_and_stop)
+    with pytest.raises(Stopped):
+        job(spark, awkward_data)
+    assert max(found) <= LONGEST_COMPILED_METHOD
