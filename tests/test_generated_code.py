@@ -51,7 +51,7 @@ def test_a_vector_holds_only_finite_numbers(spark):
     assert [list(row.features) for row in vectors.collect()] == expected
 
 
-@pytest.mark.parametrize("job", [training.ensemble_train_submit])
+@pytest.mark.parametrize("job", [training.ensemble_train_submit, training.oof_learner_panel])
 def test_examples_made_in_the_tasks_of_the_fold_join_use_compiled_code(
     spark, awkward_data, as_if_large, configure, longest_method, monkeypatch, job
 ):
